@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import sys
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,8 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from twinarm.session import get_session
-from twinarm.sources.inputs import SCHEMAS, input_path
+from twinarm.operators.populations import one_row_per_user
+from twinarm.plans.registry import PLANS
+from twinarm.session import get_session, local_frame
+from twinarm.sources.files import Files
+from twinarm.sources.inputs import EXPOSURE_SCHEMA, LOOKUP_SCHEMA, SCHEMAS, input_path
+
+STATEMENTS = {
+    name: statement
+    for name, plan in PLANS.items()
+    if (statement := getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None))
+}
+
+# A test of realistic size. Per country: control users and conversions, then the treatment's.
+LARGE_TEST = {
+    "CA": (7_198, 855, 7_299, 817),
+    "UK": (36_360, 4_364, 36_106, 4_375),
+    "US": (101_716, 12_270, 101_906, 12_072),
+}
 
 
 def start_spark(folder: Path) -> SparkSession:
@@ -33,17 +53,90 @@ def start_spark(folder: Path) -> SparkSession:
     )
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    previous = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
+    """Stop a job just before, or just after, the given one of its table commits."""
+    publish, commits = Files.publish, count(1)
+
+    def publish_or_stop(files: Files, path: str, line: str) -> None:
+        stop = next(commits) == number
+        if after or not stop:
+            publish(files, path, line)
+        if stop:
+            raise Stopped
+
+    with mock.patch.object(Files, "publish", publish_or_stop):
+        yield
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a frame and return the physical plan that it ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def users_from_cells(spark: SparkSession, cells: Mapping[str, tuple[int, int, int, int]]) -> DataFrame:
+    """One row per user from counts laid out like `LARGE_TEST`."""
+    arms = [(country, "control", *counts[:2]) for country, counts in cells.items()]
+    arms += [(country, "treatment", *counts[2:]) for country, counts in cells.items()]
+    return (
+        local_frame(spark, arms, "country string, group string, users bigint, conversions bigint")
+        .where("users > 0")
+        .selectExpr("*", "explode(sequence(1, users)) AS user_id")
+        .selectExpr("user_id", "country", "group", "bigint(user_id <= conversions) AS converted")
+    )
+
+
+def users_with_lengths(spark: SparkSession, **seconds: Sequence[float | None]) -> DataFrame:
+    """Users who did not convert, from each arm's session lengths."""
+    visits = [(arm, length) for arm, lengths in seconds.items() for length in lengths]
+    rows = [
+        (user_id, None if length is None else f"0:{length:f}", arm, None, 0)
+        for user_id, (arm, length) in enumerate(visits)
+    ]
+    return one_row_per_user(local_frame(spark, rows, EXPOSURE_SCHEMA), local_frame(spark, [], LOOKUP_SCHEMA))
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> None:
+    """Write text files at paths relative to a folder."""
+    for path, text in texts.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+
+
 def shared_tables(scale: str) -> str:
     """The folder of generated tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def write_rows(path: Path | str, rows: Iterable[Sequence], schema: str) -> None:
-    """Write rows to one Parquet file."""
+    """Write rows to one Parquet file, which a running stream sees only when it is complete."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(struct)), path)
+    draft = Path(path).with_name("_draft")
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(struct)), draft)
+    draft.rename(path)
 
 
 def write_inputs(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from twinarm.operators import audits, charts, independence, models, significance, summaries
 from twinarm.operators.populations import one_row_per_user
-from twinarm.scratch import staged
+from twinarm.scratch import staged, temporary_path
 from twinarm.sources.catalog import save_table, save_tables
 
 # The tables that are computed from the stored users, slowest first so that they start first.
@@ -56,6 +56,7 @@ def run_user_level_analysis(clean: DataFrame, countries: DataFrame, schema: str)
 
 def train_and_score(users: DataFrame, schema: str) -> DataFrame:
     """Store the `conversion_model`, score all users with the stored copy, and store `conversion_scores`."""
-    users = staged(users.select("user_id", "group", "country", "converted"))
-    model = save_table(models.train_conversion_model(users), schema, "conversion_model")
-    return save_table(models.score_users(users, model), schema, "conversion_scores")
+    with temporary_path(users.sparkSession, "users") as path:
+        users = staged(users.select("user_id", "group", "country", "converted"), path)
+        model = save_table(models.train_conversion_model(users), schema, "conversion_model")
+        return save_table(models.score_users(users, model), schema, "conversion_scores")

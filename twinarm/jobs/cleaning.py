@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from twinarm.operators.cleaning import clean_exposures, rejected_exposures
 from twinarm.operators.csv_lines import with_header, with_verdict
 from twinarm.operators.joins import join_dimension
 from twinarm.operators.populations import weighted_exposures
-from twinarm.scratch import checkpointed, scratch_path
+from twinarm.scratch import checkpointed, temporary_path
 from twinarm.sources.catalog import FAIL, save_table, save_tables
 from twinarm.sources.ordered import write_ordered
 
@@ -40,10 +42,10 @@ def quarantine_exposures(exposures: DataFrame, schema: str) -> DataFrame:
     return save_table(rejected_exposures(exposures), schema, "ab_data_rejected")
 
 
-def _with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each chosen line's number in its file, the header being line 1. Only ids are sorted."""
+def _with_line_numbers(chosen: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Add each chosen line's number in its file, the header being line 1. Only ids are sorted, into `path`."""
     place = ["file_path", "line_id"]
-    numbered = write_ordered(lines.select(*place), place, scratch_path(lines.sparkSession, "line-numbers"))
+    numbered = write_ordered(lines.select(*place), place, path)
     starts = checkpointed(numbered.groupBy("file_path").agg(F.min("row_no").alias("first_row_no")))
     located = chosen.join(numbered.select("line_id", "row_no"), "line_id")
     return join_dimension(located, starts, ["file_path"]).withColumn(
@@ -56,14 +58,15 @@ def quarantine_lines(lines: DataFrame, files: DataFrame, schema: str) -> DataFra
 
     Returns the rejected ones, each with its place and the reason why a load would fail on it.
     """
-    judged = with_verdict(with_header(lines, files))
+    spark, judged = lines.sparkSession, with_verdict(with_header(lines, files))
 
-    def rejected() -> DataFrame:
-        bad = _with_line_numbers(judged.where(F.isnotnull("reason")), lines)
+    def rejected(path: str) -> DataFrame:
+        bad = _with_line_numbers(judged.where(F.isnotnull("reason")), lines, path)
         return bad.select("line_id", "file_path", "line_number", "reason", "line_text")
 
     def accepted() -> DataFrame:
         return judged.where(F.isnull("reason")).select(*lines.columns)
 
-    tables = save_tables(lines.sparkSession, schema, {"csv_lines_rejected": rejected, "csv_lines_accepted": accepted})
-    return tables["csv_lines_rejected"]
+    with temporary_path(spark, "line-numbers") as path:
+        builders = {"csv_lines_rejected": partial(rejected, path), "csv_lines_accepted": accepted}
+        return save_tables(spark, schema, builders)["csv_lines_rejected"]

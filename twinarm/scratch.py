@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,15 +30,29 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new `scratch_path` that is removed, with what the block wrote there, when the block ends."""
+    path = scratch_path(spark, purpose)
+    try:
+        yield path
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute an aggregate once, so that the steps which share it do not rescan its input."""
     _shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame) -> DataFrame:
-    """Compute a large frame once. Unlike a checkpoint, the Parquet copy can be read by column."""
+def staged(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute a large frame once. Unlike a checkpoint, the Parquet copy can be read by column.
+
+    Give it a `temporary_path` unless a result that is handed on still reads the copy.
+    """
     spark = frame.sparkSession
-    path = scratch_path(spark, "staged")
+    path = path or scratch_path(spark, "staged")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

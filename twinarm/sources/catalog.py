@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +20,6 @@ APPEND = "append"
 FAIL = "fail"
 MODES = (REPLACE, APPEND, FAIL)
 
-_DOUBLE_QUOTED_IDENTIFIERS = "spark.sql.ansi.doubleQuotedIdentifiers"
-
 
 class TableExistsError(Exception):
     """A table that was to be created is already there."""
@@ -111,26 +108,18 @@ def read_table(
     return frame if limit is None else frame.limit(limit)
 
 
-@contextmanager
-def _analyst_dialect(spark: SparkSession, schema: str | None) -> Iterator[None]:
-    previous_quoting, previous_schema = spark.conf.get(_DOUBLE_QUOTED_IDENTIFIERS), spark.catalog.currentDatabase()
-    try:
-        spark.conf.set(_DOUBLE_QUOTED_IDENTIFIERS, "true")
-        spark.catalog.setCurrentDatabase(quoted(schema or previous_schema))
-        yield
-    finally:
-        spark.conf.set(_DOUBLE_QUOTED_IDENTIFIERS, previous_quoting)
-        spark.catalog.setCurrentDatabase(quoted(previous_schema))
-
-
 def read_sql(
     spark: SparkSession, query: str, parameters: Mapping[str, object] | None = None, *, schema: str | None = None
 ) -> DataFrame:
     """Run Spark SQL with `:name` parameters, which are bound as values and never become SQL.
 
     As in standard SQL, `"group"` names a column; by default Spark would take it for a string and
-    silently match nothing. Unqualified tables are looked up in `schema`. Both settings hold for the
-    whole session while the query is being resolved, so do not call this from several threads.
+    silently match nothing. Unqualified tables are looked up in `schema`. Both are settings of a
+    session, so the query gets a copy of the caller's.
     """
-    with _analyst_dialect(spark, schema):
-        return spark.sql(query, args=dict(parameters or {}))
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.ansi.enabled", "true")
+    session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
+    if schema:
+        session.catalog.setCurrentDatabase(quoted(schema))
+    return session.sql(query, args=dict(parameters or {}))

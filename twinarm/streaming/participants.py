@@ -13,7 +13,7 @@ from twinarm.operators.cleaning import clean_exposures
 from twinarm.operators.follow_up import PARTICIPANT_KEY, VISIT_ORDER, attributable, first_visits
 from twinarm.operators.populations import home_countries
 from twinarm.operators.significance import count_arms, with_z_test
-from twinarm.scratch import staged
+from twinarm.scratch import staged, temporary_path
 from twinarm.streaming.job import FeedJob
 
 _VISIT_COLUMNS = (*PARTICIPANT_KEY, *VISIT_ORDER, "group", "converted")
@@ -69,7 +69,13 @@ class LiveReadout(FeedJob):
 
     def process(self, batch: str, rows: DataFrame) -> None:
         homes = home_countries(self._countries).join(rows.select("user_id").distinct(), "user_id", "left_semi")
-        arrivals = staged(first_visits(rows).join(homes, "user_id", "left"))
+        with temporary_path(self.spark, "arrivals") as path:
+            arrivals = staged(first_visits(rows).join(homes, "user_id", "left"), path)
+            # The readout comes first: a replay can only compute it while the participants lack this batch.
+            self.readout.replace(batch, self._readout_with(arrivals))
+            self.participants.upsert(batch, arrivals)
+
+    def _readout_with(self, arrivals: DataFrame) -> DataFrame:
         before = self.participants.read().join(arrivals.select(*PARTICIPANT_KEY), list(PARTICIPANT_KEY), "left_semi")
         after = self._earliest(before.unionByName(arrivals))
 
@@ -82,9 +88,7 @@ class LiveReadout(FeedJob):
             .groupBy(*self._KEY)
             .agg(*summed_arm_totals())
         )
-        # The readout comes first: a replay can only compute it while the participants lack this batch.
-        self.readout.replace(batch, with_z_test(totals.where(pooled_size() > 0)))
-        self.participants.upsert(batch, arrivals)
+        return with_z_test(totals.where(pooled_size() > 0))
 
     def result(self) -> DataFrame:
         return self.readout.read()
