@@ -86,6 +86,14 @@ def test_bad_files_change_nothing_and_stop_no_other(spark, schema, load, caplog)
     assert "loaded 2 of 6 files, 1 rows" in caplog.text
 
 
+def test_a_folder_of_parts_is_one_export_if_their_headers_agree(spark, schema, load):
+    header = "a.b,`c`\n"
+    parts = {"data/t.csv/1": f"{header}1,2\n", "data/t.csv/2": f"{header}3,4\n", "data/t.csv/_SUCCESS": ""}
+    loaded, mismatch = load("fail", {**parts, "data/u.csv/1": "a,b\n1,2\n", "data/u.csv/2": "b,a\n3,4\n"})
+    assert loaded == 2 and "u.csv/2" in mismatch
+    assert_rows(read_table(spark, "t", schema=schema, columns=["`c`", "a.b"]), [(2, 1), (4, 3)])
+
+
 def test_bad_arguments_abort_before_any_load(spark, schema, tmp_path):
     write_files(tmp_path, {"data/t.csv": "a\n1\n", "other/t.txt": "a\n1\n"})
     with pytest.raises(ValueError, match="mode must be"):

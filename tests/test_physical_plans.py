@@ -15,11 +15,11 @@ SCANS = {
     "approx_distinct_users": (1, 1),
     "bar_series": (1, 1),
     "cleaning_sensitivity": (1, 0),
+    "conversion_by_country": (1, 1),
     "country_adjusted_lift": (1, 1),
     "dedup_sensitivity": (1, 1),
     "population_counts": (1, 1),
     "session_mean_test": (1, 0),
-    "session_stats_by_country": (1, 1),
     "stratified_user_sample": (1, 1),
 }
 

@@ -11,7 +11,7 @@ from twinarm.operators import audits
 from twinarm.operators.cleaning import clean_exposures, rejected_exposures
 from twinarm.operators.csv_lines import with_header, with_verdict
 from twinarm.operators.joins import join_dimension
-from twinarm.operators.populations import weighted_exposures
+from twinarm.operators.populations import weighted_outcomes
 from twinarm.scratch import checkpointed, temporary_path
 from twinarm.sources.catalog import FAIL, save_table, save_tables
 from twinarm.sources.ordered import write_ordered
@@ -30,7 +30,7 @@ def audit_and_clean(exposures: DataFrame, countries: DataFrame, schema: str) ->
     saved_audits = {
         "assignment_audit": lambda: audits.assignment_audit(exposures),
         "arm_split": lambda: audits.arm_split(clean),
-        "arm_split_by_country": lambda: audits.arm_split(weighted_exposures(clean, countries, by), by, weight="weight"),
+        "arm_split_by_country": lambda: audits.arm_split(weighted_outcomes(clean, countries, by), by, weight="weight"),
         "country_counts": lambda: audits.country_counts(countries),
     }
     save_tables(exposures.sparkSession, schema, saved_audits)
@@ -58,14 +58,14 @@ def quarantine_lines(lines: DataFrame, files: DataFrame, schema: str) -> DataFra
 
     Returns the rejected ones, each with its place and the reason why a load would fail on it.
     """
-    spark, judged = lines.sparkSession, with_verdict(with_header(lines, files))
+    spark, checked = lines.sparkSession, with_verdict(with_header(lines, files))
 
     def rejected(path: str) -> DataFrame:
-        bad = _with_line_numbers(judged.where(F.isnotnull("reason")), lines, path)
+        bad = _with_line_numbers(checked.where(F.isnotnull("reason")), lines, path)
         return bad.select("line_id", "file_path", "line_number", "reason", "line_text")
 
     def accepted() -> DataFrame:
-        return judged.where(F.isnull("reason")).select(*lines.columns)
+        return checked.where(F.isnull("reason")).select(*lines.columns)
 
     with temporary_path(spark, "line-numbers") as path:
         builders = {"csv_lines_rejected": partial(rejected, path), "csv_lines_accepted": accepted}

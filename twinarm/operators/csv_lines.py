@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,9 +24,10 @@ def with_header(lines: DataFrame, files: DataFrame) -> DataFrame:
     return join_dimension(lines, headers, ["file_path"], "left")
 
 
-def _field(name: str) -> Column:
-    """The line's unquoted field under the first header column of that name; null if there is none."""
-    return unquoted(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
+def _with_texts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the unquoted field under the first header column of each name; null if there is none."""
+    fields = {name: F.get("fields", (F.array_position("header", name) - 1).cast("int")) for name in names}
+    return lines.withColumns(fields).withColumns({name: unquoted(F.col(name)) for name in names})
 
 
 def with_verdict(lines: DataFrame) -> DataFrame:
@@ -36,18 +39,18 @@ def with_verdict(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") > F.size("header"), "surplus_fields")
     )
     for name in INTEGER_COLUMNS:
-        reason = reason.when(is_unfit(_field(name), "bigint"), f"bad_{name}")
-    # Behind a generator the line is split once; otherwise a filter splits it again for every field it reads.
-    return lines.withColumn("fields", F.explode(F.array(split_fields(text)))).withColumn("reason", reason)
-
-
-def typed_records(judged: DataFrame, schema: str) -> DataFrame:
-    """The good records among judged lines, with their place and the columns of `schema`."""
-    values = [
-        typed_value(_field(column.name), column.dataType.simpleString()).alias(column.name)
-        for column in StructType.fromDDL(schema)
-    ]
-    return judged.where(F.isnull("reason") & ~is_blank(F.col("line_text"))).select("line_id", "file_path", *values)
+        reason = reason.when(is_unfit(F.col(name), "bigint"), f"bad_{name}")
+    texts = _with_texts(lines.withColumn("fields", split_fields(text)), INTEGER_COLUMNS)
+    # A filter on a plain column would be pushed down and split the line anew for every field it reads.
+    return texts.withColumn("reason", F.explode(F.array(reason))).drop(*INTEGER_COLUMNS)
+
+
+def typed_records(checked: DataFrame, schema: str) -> DataFrame:
+    """The good records among lines with a verdict, with their place and the columns of `schema`."""
+    columns = StructType.fromDDL(schema)
+    good = checked.where(F.isnull("reason") & ~is_blank(F.col("line_text")))
+    values = [typed_value(F.col(column.name), column.dataType.simpleString()).alias(column.name) for column in columns]
+    return _with_texts(good, columns.names).select("line_id", "file_path", *values)
 
 
 def _loadable(files: DataFrame, data_folder: str) -> DataFrame:

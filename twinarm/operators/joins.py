@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -15,45 +17,50 @@ ROWS_PER_SALT = 20_000
 # Keys are counted at the rate that sees this many rows of one salt's worth.
 _PROBED_ROWS_PER_SALT = 20
 
+# The number of salts of each hot key, under the key's hash.
+Salts = dict[int, int]
 
-def _hot_keys(
-    left: DataFrame, right: DataFrame | None, on: Sequence[str], rows_per_salt: int
-) -> DataFrame | None:
-    """The heaviest keys, each with its number of salts and its heavier side; None if none is heavy."""
+
+def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str], rows_per_salt: int) -> tuple[Salts, Salts]:
+    """The heaviest keys of the left and of the right side. A key goes to the side where it is heavier."""
     probe_rate = min(1.0, _PROBED_ROWS_PER_SALT / rows_per_salt)
-    keys = left.select(*on, F.lit(True).alias("_is_left"))
-    if right is not None:
-        keys = keys.unionByName(right.select(*on, F.lit(False).alias("_is_left")))
-    on_left, on_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
-    salts = F.ceil(F.greatest(on_left, on_right) / (probe_rate * rows_per_salt))
-    hot = (
-        keys.sample(probe_rate, seed=0)
-        .groupBy(*on)
-        .agg(F.least(salts, F.lit(MAX_SALTS)).alias("_salts"), (on_left >= on_right).alias("_split_left"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
-        .withColumnsRenamed({key: f"_hot_{key}" for key in on})
-        .toArrow()
+    probes = (
+        side.select(*on).sample(probe_rate, seed=0).select(F.xxhash64(*on).alias("digest"), F.lit(place).alias("side"))
+        for place, side in enumerate(sides)
+    )
+    on_left, on_right = (F.count_if(F.col("side") == place) for place in (0, 1))
+    needed = F.ceil(F.greatest(on_left, on_right) / (probe_rate * rows_per_salt))
+    heaviest = (
+        reduce(DataFrame.union, probes)
+        .groupBy("digest")
+        .agg(needed.alias("salts"), (on_right > on_left).cast("int").alias("side"))
+        .where(F.col("salts") > 1)
+        .orderBy(F.desc("salts"))
+        .take(MAX_HOT_KEYS)
     )
-    return left.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    hot = ({}, {})
+    for digest, salts, side in heaviest:
+        hot[side][digest] = min(salts, MAX_SALTS)
+    return hot
+
 
+def _salt_count(on: Sequence[str], hot: Salts) -> Column:
+    """The number of salts of the row's key: 1 unless it is among the hot ones."""
+    if not hot:
+        return F.lit(1)
+    digest, counts = F.xxhash64(*on), F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
+    return F.when(digest.isin(*hot), counts[digest]).otherwise(1)
 
-def _with_salt(rows: DataFrame, hot: DataFrame, on: Sequence[str], *, is_left: bool) -> DataFrame:
-    """Deal a hot key's rows out over its salts, or repeat them for each if the other side is dealt.
+
+def _with_salt(rows: DataFrame, on: Sequence[str], hot_here: Salts, hot_opposite: Salts) -> DataFrame:
+    """Deal the rows of this side's hot keys out over their salts, and repeat the opposite side's for each.
 
     Rows are dealt by the partition that they come from. That separates even identical rows, and
     a task that is run again deals its rows the same way.
     """
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on]
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = F.array(F.pmod(F.spark_partition_id(), salts))
-    repeated = F.sequence(F.lit(0), salts - 1)
-    return (
-        rows.join(F.broadcast(hot), same_key, "left")
-        .withColumn("_salt", F.explode(F.when(F.col("_split_left") != is_left, repeated).otherwise(dealt)))
-        .drop("_salts", *(f"_hot_{key}" for key in on))
-    )
+    copies = F.explode(F.sequence(F.lit(0), _salt_count(on, hot_opposite) - 1)) if hot_opposite else F.lit(0)
+    dealt = F.pmod(F.spark_partition_id(), _salt_count(on, hot_here))
+    return rows.withColumn("_salt", copies).withColumn("_salt", F.col("_salt") + dealt)
 
 
 def salted_join(
@@ -82,17 +89,17 @@ def salted_join(
     if how == "inner":
         left = left.dropna(subset=on)
 
-    hot = _hot_keys(left, None if right_is_aggregated else right, on, rows_per_salt)
-    if hot is None:
+    hot_on_left, hot_on_right = _hot_keys([left] if right_is_aggregated else [left, right], on, rows_per_salt)
+    if not (hot_on_left or hot_on_right):
         return left.join(right.hint("merge"), on, how)
 
-    left = _with_salt(left, hot, on, is_left=True)
-    right = _with_salt(right, hot, on, is_left=False).drop("_split_left").withColumn("_matched", F.lit(True))
+    left = _with_salt(left, on, hot_on_left, hot_on_right)
+    right = _with_salt(right, on, hot_on_right, hot_on_left).withColumn("_matched", F.lit(True))
     joined = left.join(right.hint("merge"), [*on, "_salt"], how)
-    if how == "left":
-        # A left row is only repeated for a key that the right side has, so it matches elsewhere.
-        joined = joined.where(F.coalesce("_matched", "_split_left", F.lit(True)))
-    return joined.drop("_salt", "_split_left", "_matched")
+    if how == "left" and hot_on_right:
+        # A left row is only repeated for a key that the right side has, so it matches under another salt.
+        joined = joined.where(F.isnotnull("_matched") | (_salt_count(on, hot_on_right) == 1))
+    return joined.drop("_salt", "_matched")
 
 
 def fits_broadcast(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:

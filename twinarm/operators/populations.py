@@ -29,17 +29,24 @@ def with_countries(clean: DataFrame, countries: DataFrame, how: str) -> DataFram
     return salted_join(clean, countries.select("user_id", "country"), ["user_id"], how)
 
 
-def weighted_exposures(
-    clean: DataFrame, countries: DataFrame, by: Sequence[str] = (), how: str = "inner"
-) -> DataFrame:
-    """`with_countries` for aggregating: a row stands for `weight` joined rows.
+def _lookup_weights(countries: DataFrame, by: Sequence[str]) -> DataFrame:
+    return countries.groupBy("user_id", *by).agg(F.count("*").alias("weight"))
 
-    Only the lookup's `by` columns are kept, and its rows are counted before the join. A user with
-    many rows on both sides therefore costs their sum and not their product.
+
+def weighted_outcomes(clean: DataFrame, countries: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
+    """`with_countries` for counting: per user, arm, outcome and `by` of the lookup, its `weight` in rows.
+
+    Both sides are counted before they are shuffled, so even the busiest user brings a handful of
+    rows to the join, and one with many rows on both sides costs their sum and not their product.
     """
-    lookup = countries.groupBy("user_id", *by).agg(F.count("*").alias("weight"))
-    joined = salted_join(clean, lookup, ["user_id"], how, right_is_aggregated=True)
-    return joined.fillna({"weight": 1})
+    outcomes = clean.groupBy("user_id", "group", "converted").count()
+    joined = outcomes.join(_lookup_weights(countries, by).hint("merge"), "user_id", how)
+    return joined.withColumn("weight", F.col("count") * F.coalesce("weight", F.lit(1))).drop("count")
+
+
+def weighted_exposures(clean: DataFrame, countries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`weighted_outcomes` with the durations kept. These keep a busy user's rows apart, hence the salt."""
+    return salted_join(clean, _lookup_weights(countries, by), ["user_id"], right_is_aggregated=True)
 
 
 def home_countries(countries: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Row-level reports on conversion and time on page.
 
-They take `populations.weighted_exposures`, so they count joined rows and not distinct users.
+They take the weighted rows of `populations`, so they count joined rows and not distinct users.
 `by` adds segment columns, such as the country, to a report's own keys.
 """
 

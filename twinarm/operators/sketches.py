@@ -22,7 +22,7 @@ _MAX_SUMMARIES = 4_096
 
 
 def approx_distinct_users(rows: DataFrame) -> DataFrame:
-    """Exact rows and estimated users of weighted exposures per country and arm, with all totals."""
+    """Exact rows and estimated users of weighted outcomes per country and arm, with all totals."""
     cells = rows.groupBy("country", "group").agg(
         F.sum("weight").alias("weight"), F.hll_sketch_agg("user_id", _LOG2_BUCKETS).alias("sketch")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from twinarm.operators import audits
-from twinarm.plans.common import BY_COUNTRY, read_clean, read_clean_and_countries, read_report_rows
+from twinarm.plans.common import BY_COUNTRY, read_clean, read_clean_and_countries, read_outcomes
 from twinarm.plans.common_sql import ARM_TOTALS, ASSIGNMENT_COUNTS, POPULATIONS, rounded
 from twinarm.sources.inputs import read_input
 
@@ -35,7 +35,7 @@ ARM_SPLIT_SQL = f"{POPULATIONS} SELECT {_SPLIT} FROM clean"
 
 def arm_split_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the joined exposures split between the arms within each country."""
-    return audits.arm_split(read_report_rows(spark, data_dir, BY_COUNTRY), BY_COUNTRY, weight="weight")
+    return audits.arm_split(read_outcomes(spark, data_dir, BY_COUNTRY), BY_COUNTRY, weight="weight")
 
 
 ARM_SPLIT_BY_COUNTRY_SQL = f"""

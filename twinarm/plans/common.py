@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from twinarm.operators.cleaning import clean_exposures
-from twinarm.operators.populations import one_row_per_user, weighted_exposures
+from twinarm.operators.populations import one_row_per_user, weighted_exposures, weighted_outcomes
 from twinarm.sources.inputs import read_input
 
 BY_COUNTRY = ("country",)
@@ -23,8 +23,13 @@ def read_clean_and_countries(spark: SparkSession, data_dir: str) -> tuple[DataFr
     return read_clean(spark, data_dir), read_input(spark, data_dir, "countries")
 
 
-def read_report_rows(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
-    """The population of the row-level reports."""
+def read_outcomes(spark: SparkSession, data_dir: str, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
+    """The population of the row-level reports that only count."""
+    return weighted_outcomes(*read_clean_and_countries(spark, data_dir), by, how)
+
+
+def read_durations(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
+    """The population of the row-level reports on time."""
     return weighted_exposures(*read_clean_and_countries(spark, data_dir), by)
 
 

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from twinarm.operators import bootstrap, sampling, sketches
-from twinarm.operators.populations import weighted_exposures
-from twinarm.plans.common import BY_COUNTRY, read_clean_and_countries, read_users
+from twinarm.plans.common import BY_COUNTRY, read_outcomes, read_users
 from twinarm.sources.inputs import read_input
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users of the joined exposures per country and arm, with totals."""
-    rows = weighted_exposures(*read_clean_and_countries(spark, data_dir), BY_COUNTRY, "left")
-    return sketches.approx_distinct_users(rows)
+    return sketches.approx_distinct_users(read_outcomes(spark, data_dir, BY_COUNTRY, "left"))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinarm.jobs.reporting import long_form, run_row_level_reports
 from twinarm.operators import reports
-from twinarm.plans.common import BY_COUNTRY, read_clean_and_countries, read_report_rows
+from twinarm.plans.common import BY_COUNTRY, read_clean_and_countries, read_durations, read_outcomes
 from twinarm.plans.common_sql import POPULATIONS, SECONDS, rounded
 from twinarm.sources.catalog import scratch_schema
 
@@ -32,7 +32,7 @@ def _report_sql(keys: str, measures: str, order: str) -> str:
 
 def conversion_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, conversions and their percentage for each arm."""
-    return reports.conversion(read_report_rows(spark, data_dir))
+    return reports.conversion(read_outcomes(spark, data_dir))
 
 
 CONVERSION_BY_ARM_SQL = _report_sql('"group"', _CONVERSION, '"group"')
@@ -40,7 +40,7 @@ CONVERSION_BY_ARM_SQL = _report_sql('"group"', _CONVERSION, '"group"')
 
 def conversion_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, conversions and their percentage for each country and arm."""
-    return reports.conversion(read_report_rows(spark, data_dir, BY_COUNTRY), BY_COUNTRY)
+    return reports.conversion(read_outcomes(spark, data_dir, BY_COUNTRY), BY_COUNTRY)
 
 
 CONVERSION_BY_COUNTRY_SQL = _report_sql('country, "group"', _CONVERSION, '"group", country')
@@ -48,7 +48,7 @@ CONVERSION_BY_COUNTRY_SQL = _report_sql('country, "group"', _CONVERSION, '"group
 
 def time_on_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean time on page for each arm and outcome."""
-    return reports.time_on_page(read_report_rows(spark, data_dir))
+    return reports.time_on_page(read_durations(spark, data_dir))
 
 
 TIME_ON_PAGE_SQL = _report_sql('"group", converted', _TIME_ON_PAGE, '"group", converted')
@@ -56,7 +56,7 @@ TIME_ON_PAGE_SQL = _report_sql('"group", converted', _TIME_ON_PAGE, '"group", co
 
 def time_on_page_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean time on page for each country, arm and outcome."""
-    return reports.time_on_page(read_report_rows(spark, data_dir, BY_COUNTRY), BY_COUNTRY)
+    return reports.time_on_page(read_durations(spark, data_dir, BY_COUNTRY), BY_COUNTRY)
 
 
 TIME_ON_PAGE_BY_COUNTRY_SQL = _report_sql('country, "group", converted', _TIME_ON_PAGE, '"group", converted, country')
@@ -64,7 +64,7 @@ TIME_ON_PAGE_BY_COUNTRY_SQL = _report_sql('country, "group", converted', _TIME_O
 
 def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, mean and spread of session length for each arm and outcome."""
-    return reports.session_stats(read_report_rows(spark, data_dir))
+    return reports.session_stats(read_durations(spark, data_dir))
 
 
 SESSION_STATS_SQL = _report_sql('"group", converted', _SESSION_STATS, '"group", converted')
@@ -72,7 +72,7 @@ SESSION_STATS_SQL = _report_sql('"group", converted', _SESSION_STATS, '"group",
 
 def session_stats_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, mean and spread of session length for each country, arm and outcome."""
-    return reports.session_stats(read_report_rows(spark, data_dir, BY_COUNTRY), BY_COUNTRY)
+    return reports.session_stats(read_durations(spark, data_dir, BY_COUNTRY), BY_COUNTRY)
 
 
 SESSION_STATS_BY_COUNTRY_SQL = _report_sql('country, "group", converted', _SESSION_STATS, '"group", converted, country')

@@ -20,6 +20,17 @@ APPEND = "append"
 FAIL = "fail"
 MODES = (REPLACE, APPEND, FAIL)
 
+# Nobody salts an ad-hoc join, so adaptive execution is told to split skewed partitions readily.
+_AD_HOC_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
 
 class TableExistsError(Exception):
     """A table that was to be created is already there."""
@@ -114,12 +125,12 @@ def read_sql(
     """Run Spark SQL with `:name` parameters, which are bound as values and never become SQL.
 
     As in standard SQL, `"group"` names a column; by default Spark would take it for a string and
-    silently match nothing. Unqualified tables are looked up in `schema`. Both are settings of a
-    session, so the query gets a copy of the caller's.
+    silently match nothing. Unqualified tables are looked up in `schema`, and joins on hot keys are
+    split at run time. These are settings of a session, so the query gets a copy of the caller's.
     """
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    session.conf.set("spark.sql.ansi.enabled", "true")
-    session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
+    for name, value in _AD_HOC_SETTINGS.items():
+        session.conf.set(name, value)
     if schema:
         session.catalog.setCurrentDatabase(quoted(schema))
     return session.sql(query, args=dict(parameters or {}))

@@ -9,20 +9,22 @@ from __future__ import annotations
 import csv
 import hashlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from twinarm.functions import csv_fields
 from twinarm.functions.csv_fields import DEFAULT_FORMAT, CsvFormat
 from twinarm.session import local_frame
+from twinarm.sources.catalog import quoted
 from twinarm.sources.files import Entry, Files, literal_pattern
 
+_IRREGULAR = "_irregular_record"
 _SURPLUS = "surplus"
 
 
@@ -31,15 +33,19 @@ class Export:
     """An export and its header.
 
     Attributes:
-        columns: The normalised names in the header; none if the export has no header.
+        header: The fields of the first line as they are written; none if that line is blank.
         fingerprint: Changes whenever one of the export's files does.
     """
 
     path: str
     is_folder: bool
-    columns: tuple[str, ...]
+    header: tuple[str, ...]
     fingerprint: str
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return tuple(map(csv_fields.column_name, self.header))
+
 
 @dataclass
 class Profile:
@@ -110,40 +116,43 @@ def walk_exports(files: Files, folder: str) -> Iterator[Entry]:
 def open_export(files: Files, entry: Entry) -> Export:
     """Read the header of an export."""
     parts = [part for part in files.children(entry.path) if not part.is_hidden] if entry.is_folder else [entry]
-    header = next((files.first_line(part.path) for part in parts if part.size), "")
-    names = next(csv.reader([header])) if header.strip() else []
-    fingerprint = hashlib.sha256(repr(parts).encode()).hexdigest()
-    return Export(entry.path, entry.is_folder, tuple(map(csv_fields.column_name, names)), fingerprint)
+    line = next((files.first_line(part.path) for part in parts if part.size), "")
+    header = next(csv.reader([line])) if line.strip() else []
+    return Export(entry.path, entry.is_folder, tuple(header), hashlib.sha256(repr(parts).encode()).hexdigest())
 
 
-def _alike(exports: Iterable[Export], key: Callable[[Export], Hashable]) -> Iterable[list[Export]]:
+def _alike(exports: Iterable[Export]) -> Iterable[list[Export]]:
     """Group the exports that have a header so that one scan can read each group."""
     groups = defaultdict(list)
     for export in exports:
-        if export.columns:
-            groups[key(export), export.is_folder].append(export)
+        if export.header:
+            groups[export.header, export.is_folder].append(export)
     return groups.values()
 
 
 def _scan(spark: SparkSession, exports: Sequence[Export], csv_format: CsvFormat) -> DataFrame:
-    """The records of equally wide exports: unquoted `fields`, `has_surplus` and the `export_uri`."""
-    fields = [f"field_{place}" for place in range(len(exports[0].columns))]
+    """The records of exports with one header: unquoted `fields`, `has_surplus` and the `export_uri`."""
+    header = exports[0].header
+    # Under the header's own names, Spark also checks that every part file starts with that header.
+    is_usable = len({name.lower() for name in header} - {"", "_metadata", _IRREGULAR}) == len(header)
+    fields = header if is_usable else [f"field_{place}" for place in range(len(header))]
     records = spark.read.options(columnPruning=False).csv(
         [literal_pattern(export.path) for export in exports],
-        schema=", ".join(f"{name} string" for name in (*fields, "irregular")),
+        schema=StructType([StructField(name, StringType()) for name in (*fields, _IRREGULAR)]),
         header=True,
+        enforceSchema=not is_usable,
         escape='"',
         multiLine=csv_format.multi_line,
-        columnNameOfCorruptRecord="irregular",
+        columnNameOfCorruptRecord=_IRREGULAR,
     )
     # Spark keeps the text of a record of another width, but does not say whether it is long or short.
-    has_surplus = F.size(csv_fields.split_fields(F.col("irregular"))) > len(fields)
+    has_surplus = F.size(csv_fields.split_fields(F.col(_IRREGULAR))) > len(fields)
     uri = F.col("_metadata.file_path")
     if exports[0].is_folder:
         uri = F.left(uri, F.length(uri) - F.length("_metadata.file_name") - 1)
     return records.select(
-        F.array(*fields).alias("fields"),
-        (F.isnotnull("irregular") & has_surplus).alias("has_surplus"),
+        F.array(*map(quoted, fields)).alias("fields"),
+        (F.isnotnull(_IRREGULAR) & has_surplus).alias("has_surplus"),
         uri.alias("export_uri"),
     )
 
@@ -157,7 +166,7 @@ def profile_exports(
 ) -> list[Profile]:
     """Classify every value of all the exports in one job. Only counts per column come back."""
     profiles = {export.path: Profile(export) for export in exports}
-    groups = _alike((profile.export for profile in profiles.values()), lambda export: len(export.columns))
+    groups = _alike(profile.export for profile in profiles.values())
     if groups:
         records = reduce(DataFrame.unionByName, (_scan(spark, group, csv_format) for group in groups))
         kind = F.when(F.col("has_surplus"), _SURPLUS).otherwise(csv_fields.value_kind(F.col("value"), csv_format))
@@ -218,7 +227,7 @@ def read_exports(
 
     declared = [(path_column, "string"), *types] if path_column else types
     nothing = spark.range(0).select(*(F.lit(None).cast(data_type).alias(name) for name, data_type in declared))
-    return reduce(DataFrame.union, map(read, _alike(exports, lambda export: export.columns)), nothing.limit(0))
+    return reduce(DataFrame.union, map(read, _alike(exports)), nothing.limit(0))
 
 
 def read_csv(

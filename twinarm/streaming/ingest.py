@@ -55,9 +55,9 @@ class CsvIngest(FeedJob):
 
     def process(self, batch: str, rows: DataFrame) -> None:
         holds_exposures = F.size(F.array_except(F.lit(list(EXPOSURE_MARKERS)), "header")) == 0
-        judged = with_verdict(with_header(rows, self._read_files()).where(F.isnull("header") | holds_exposures))
-        self.records.append(batch, typed_records(judged, EXPOSURE_SCHEMA))
-        self.quarantine.append(batch, judged.where(F.isnotnull("reason")))
+        checked = with_verdict(with_header(rows, self._read_files()).where(F.isnull("header") | holds_exposures))
+        self.records.append(batch, typed_records(checked, EXPOSURE_SCHEMA))
+        self.quarantine.append(batch, checked.where(F.isnotnull("reason")))
 
     def result(self) -> DataFrame:
         return self.records.read()
