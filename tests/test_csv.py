@@ -40,8 +40,8 @@ def test_awkward_fields_survive_as_lines_and_as_files(spark, frame, tmp_path, qu
 def test_names(frame):
     assert table_name("some/where/Ab Data-v2.csv") == "ab_data_v2"
     assert [column_name(field) for field in (" User ID ", "A-b", "Größe")] == ["user_id", "a-b", "größe"]
-    headers = frame([(' User ID ,"A-b",Größe',), ("  ",), (None,)], "line string").select(column_names(F.col("line")))
-    assert tuples(headers) == [(["user_id", "a-b", "größe"],), (None,), (None,)]
+    headers = frame([(' User ID ,"A-b",Größe',), ("a,",), (None,)], "line string").select(column_names(F.col("line")))
+    assert tuples(headers) == [(["user_id", "a-b", "größe"],), (["a", ""],), (None,)]
 
 
 def test_types_are_inferred_from_every_value(spark, tmp_path):

@@ -81,7 +81,8 @@ def test_running_aggregates_cross_blocks_signs_and_null_groups(frame):
 def test_ordered_files_read_in_name_order_are_sorted_even_through_a_run_of_copies(spark, tmp_path):
     value = F.when(F.col("id") % 3 > 0, F.hash("id")).otherwise(0).alias("value")
     rows = spark.range(0, 30_000, 1, 16).select(value)
-    numbered = write_ordered(rows, [F.desc("value")], str(tmp_path / "out"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = write_ordered(rows, [F.desc("value")], str(tmp_path / "out"))
 
     files = [tuples(pq.read_table(path)) for path in sorted(Path(tmp_path / "out").glob("part-*"))]
     expected = sorted(tuples(rows), reverse=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,9 @@ from tests.support import STATEMENTS, assert_matches_sql, assert_rows, stop_at_c
 from twinarm.plans.common_sql import PAGE_MATCHES_ARM
 from twinarm.plans.registry import PLANS
 from twinarm.sources.inputs import SCHEMAS, input_path, read_input, stream_input
+from twinarm.streaming.country_join import CountryJoin
 from twinarm.streaming.ingest import CleanExposures, CsvIngest
+from twinarm.streaming.job import FeedJob
 from twinarm.streaming.participants import LiveReadout
 
 FEEDS = ("ab_feed", "country_feed", "csv_lines")
@@ -48,6 +51,22 @@ def test_stream_is_right_after_each_delivery_and_each_stop(spark, tmp_path, name
         assert_matches_sql(PLANS[name](spark, data_dir, folder), STATEMENTS[name], data_dir)
 
 
+def test_compaction_changes_nothing_even_if_the_stream_stops_in_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FeedJob, "batches_per_compaction", 2)
+    tables, data_dir, folder = rough_tables(), str(tmp_path / "in"), str(tmp_path / "state")
+    for name, rows in tables.items():
+        for delivery in range(4):
+            deliver(data_dir, name, delivery, rows[delivery::4])
+    feeds = [stream_input(spark, data_dir, name, files_per_batch=1) for name in ("ab_feed", "country_feed")]
+
+    first_compaction = 3 * COMMITS["stream_country_join"] + 1
+    with stop_at_commit(first_compaction, after=True), pytest.raises(StreamingQueryException):
+        CountryJoin(spark, folder).catch_up(*feeds)
+    job = CountryJoin(spark, folder)
+    assert_matches_sql(job.catch_up(*feeds), STATEMENTS["stream_country_join"], data_dir)
+    assert len({Path(file).parent for file in job.events.read().inputFiles()}) == 3
+
+
 def test_rejected_events_are_quarantined_once_each(spark, rough_dir, tmp_path):
     job = CleanExposures(spark, str(tmp_path))
     job.catch_up(stream_input(spark, rough_dir, "ab_feed"))

@@ -38,6 +38,11 @@ def standardised(difference: Column, variance: Column) -> Column:
     return F.when(variance > 0, difference / F.sqrt(variance))
 
 
-def logistic(log_odds: Column) -> Column:
-    """The probability that has the given log odds."""
-    return 1 / (1 + F.exp(-log_odds))
+def log_odds(probability: Column) -> Column:
+    """The logarithm of the odds of a probability strictly between 0 and 1."""
+    return F.log(probability / (1 - probability))
+
+
+def logistic(predictor: Column) -> Column:
+    """The inverse of `log_odds`."""
+    return 1 / (1 + F.exp(-predictor))

@@ -89,12 +89,12 @@ def column_name(header_field: str) -> str:
 
 
 def column_names(header_line: Column) -> Column:
-    """`column_name` of every field of a header line; null for a missing or blank line."""
+    """`column_name` of every field of a header line."""
 
     def name(field: Column) -> Column:
         return F.translate(F.lower(F.btrim(unquoted(field), F.lit(" \t"))), " ", "_")
 
-    return F.when(~is_blank(header_line), F.transform(split_fields(header_line), name))
+    return F.transform(split_fields(header_line), name)
 
 
 def _matches(field: Column, pattern: str) -> Column:

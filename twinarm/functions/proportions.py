@@ -17,12 +17,14 @@ ARM_TOTALS = ("control_users", "treatment_users", "control_conversions", "treatm
 Z_95 = 1.959963984540054
 
 
-def arm_totals() -> list[Column]:
-    """Aggregates: each arm's rows, and its sum of `converted` with null counting as 0."""
-    converted = F.col("converted")
+def arm_totals(users: Column | int = 1, conversions: Column | None = None) -> list[Column]:
+    """Aggregates: each arm's users and conversions, null counting as 0.
+
+    By default a row is one user and `converted` holds their conversions.
+    """
+    counts = {"users": users, "conversions": F.col("converted") if conversions is None else conversions}
     return [
-        *(F.count_if(in_arm(arm)).alias(f"{arm}_users") for arm in ARMS),
-        *(total(F.when(in_arm(arm), converted)).alias(f"{arm}_conversions") for arm in ARMS),
+        total(F.when(in_arm(arm), count)).alias(f"{arm}_{name}") for name, count in counts.items() for arm in ARMS
     ]
 
 
@@ -71,11 +73,15 @@ def lift() -> Column:
     return rate(TREATMENT) - rate(CONTROL)
 
 
+def pooled_variance() -> Column:
+    """The variance of the lift if both arms convert alike; null with an empty arm."""
+    pooled = pooled_rate()
+    return pooled * (1 - pooled) * F.try_divide(pooled_size(), size(CONTROL) * size(TREATMENT))
+
+
 def pooled_z() -> Column:
     """The pooled two-proportion statistic of the lift, without continuity correction."""
-    pooled = pooled_rate()
-    inverse_sizes = F.try_divide(pooled_size(), size(CONTROL) * size(TREATMENT))
-    return standardised(lift(), pooled * (1 - pooled) * inverse_sizes)
+    return standardised(lift(), pooled_variance())
 
 
 def _wilson_margins(arm: str, z: float) -> tuple[Column, Column]:

@@ -113,7 +113,7 @@ def bootstrap_intervals(
 
     chunk_key = ["measure", "group", "chunk"]
     # Chunks are small but costly, so they must not be coalesced by their size in bytes.
-    tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = users.sparkSession.sparkContext.defaultParallelism
     parts = (
         _chunked_histogram(users, values_per_chunk)
         .repartition(tasks, *chunk_key)

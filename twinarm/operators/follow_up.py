@@ -4,24 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinarm.functions.assignment import ARMS, TREATMENT
-from twinarm.functions.distributions import chi_square_p_value
+from twinarm.functions.arithmetic import standardised
+from twinarm.functions.assignment import ARMS, TREATMENT, in_arm
+from twinarm.functions.distributions import chi_square_p_value, normal_p_value
 from twinarm.functions.durations import epoch_seconds, exact_seconds, seconds_between
-from twinarm.functions.proportions import ARM_TOTALS, pooled_size, size
+from twinarm.functions.proportions import ARM_TOTALS, pooled_size, pooled_variance, size
 from twinarm.functions.rows import first_row
 from twinarm.operators.cleaning import clean_exposures
 from twinarm.operators.joins import join_dimension
 from twinarm.operators.populations import home_countries
-from twinarm.operators.significance import count_arms, with_decision, with_interval, with_z_test
+from twinarm.operators.significance import SIGNIFICANCE_LEVEL, count_arms, with_decision, with_interval, with_z_test
 
 PARTICIPANT_KEY = ("experiment_id", "user_id")
 VISIT_ORDER = ("exposed_at", "event_id")
 
 DEFAULT_TREATMENT_SHARE = 0.5
 SAMPLE_RATIO_LEVEL = 0.001
+TYPICAL_LIFT = 0.01
 
 
 def attributable(feed: DataFrame) -> DataFrame:
@@ -80,6 +82,71 @@ def daily_cumulative_readout(feed: DataFrame) -> DataFrame:
     return with_z_test(totals)
 
 
+def sequential_readout(
+    feed: DataFrame, typical_lift: float = TYPICAL_LIFT, level: float = SIGNIFICANCE_LEVEL
+) -> DataFrame:
+    """The daily readout with a p-value that stays valid however often it is looked at.
+
+    Stopping at the first ordinary p-value below 5% declares far more than 5% of useless pages a
+    success. `always_valid_p` comes from the mixture sequential probability ratio test (Johari,
+    Koomen, Pekelis and Walsh, KDD 2017), and a test `can_stop` once that is below `level`.
+    `typical_lift` is the size of effect, as a difference of rates, that is detected soonest.
+    """
+    signal = F.try_divide(F.lit(typical_lift**2), pooled_variance())
+    log_ratio = (F.pow("z", 2) * signal / (1 + signal) - F.log1p(signal)) / 2
+    strongest = F.max(log_ratio).over(Window.partitionBy("experiment_id").orderBy("day"))
+    return (
+        daily_cumulative_readout(feed)
+        .withColumn("always_valid_p", F.exp(-F.greatest(strongest, F.lit(0.0))))
+        .withColumn("can_stop", F.col("always_valid_p") < level)
+        .drop("new_users")
+    )
+
+
+def history_adjusted_lift(feed: DataFrame, earlier_exposures: DataFrame) -> DataFrame:
+    """Each test's lift with the part removed that users' earlier purchases explain.
+
+    Whether a user bought before a test began cannot depend on their arm in it. Regressing the outcome
+    on that, within arms, leaves the lift unbiased and narrows it by the `variance_reduction` (CUPED:
+    Deng, Xu, Kohavi and Walker, WSDM 2013). Only `converted = 1` is a purchase.
+    """
+    converted = F.col("converted").eqNullSafe(1)
+    buyers = earlier_exposures.where(converted).select("user_id", F.lit(1).alias("bought")).distinct()
+    visits = participants(feed).join(buyers.hint("merge"), "user_id", "left")
+
+    before, now = F.zeroifnull("bought"), converted.cast("int")
+    x, y = F.avg(before), F.avg(now)
+    arms = visits.groupBy("experiment_id", "group").agg(
+        F.count("*").alias("n"),
+        x.alias("x"),
+        y.alias("y"),
+        (x * (1 - x)).alias("xx"),
+        (F.avg(before * now) - x * y).alias("xy"),
+        (y * (1 - y)).alias("yy"),
+    )
+
+    def difference(mean: str) -> Column:
+        return F.sum(F.when(in_arm(TREATMENT), F.col(mean)).otherwise(-F.col(mean)))
+
+    def of_difference(moment: str) -> Column:
+        return F.sum(F.col(moment) / F.col("n"))
+
+    slope = F.zeroifnull(F.try_divide(F.sum(F.col("n") * F.col("xy")), F.sum(F.col("n") * F.col("xx"))))
+    adjusted = difference("y") - slope * difference("x")
+    explained = slope * (2 * of_difference("xy") - slope * of_difference("xx"))
+    variance = F.greatest(of_difference("yy") - explained, F.lit(0.0))
+    tests = arms.groupBy("experiment_id").agg(
+        F.count("*").alias("arms"),
+        F.sum("n").alias("users"),
+        (difference("y") * 100).alias("lift_pct_points"),
+        (adjusted * 100).alias("adjusted_lift_pct_points"),
+        (F.sqrt(variance) * 100).alias("std_err_pct_points"),
+        F.try_divide(explained, of_difference("yy")).alias("variance_reduction"),
+        standardised(adjusted, variance).alias("z"),
+    )
+    return tests.where(F.col("arms") == len(ARMS)).drop("arms").withColumn("p_value", normal_p_value(F.col("z")))
+
+
 def sample_ratio_check(feed: DataFrame, experiments: DataFrame, level: float = SAMPLE_RATIO_LEVEL) -> DataFrame:
     """Test every registered test's split of users against its plan.
 

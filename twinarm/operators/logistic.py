@@ -16,9 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinarm.functions.arithmetic import logistic
+from twinarm.functions.arithmetic import log_odds, logistic
 from twinarm.functions.assignment import ARMS, CONTROL, TREATMENT
-from twinarm.functions.proportions import mantel_haenszel_odds_ratio, pooled_size, size, successes
+from twinarm.functions.proportions import mantel_haenszel_odds_ratio, pooled_rate, pooled_size, size, successes
 from twinarm.operators.joins import fits_broadcast, join_dimension
 from twinarm.scratch import checkpointed
 
@@ -99,10 +99,10 @@ def _country_derivatives(features: Sequence[str]) -> list[Column]:
     """Aggregates per country: the log-likelihood and its derivatives, the intercept eliminated."""
     values = [F.col(name) for name in features]
     users, conversions = F.col("users"), F.col("conversions")
-    log_odds = sum((F.col("slopes")[place] * value for place, value in enumerate(values)), F.col("intercept"))
-    fitted = logistic(log_odds)
+    predictor = sum((F.col("slopes")[place] * value for place, value in enumerate(values)), F.col("intercept"))
+    fitted = logistic(predictor)
     weight, residual = users * fitted * (1 - fitted), conversions - users * fitted
-    log_partition = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    log_partition = F.greatest(predictor, F.lit(0.0)) + F.log1p(F.exp(-F.abs(predictor)))
 
     weighted = [F.sum(weight * value) for value in values]
     centres = [F.try_divide(moment, F.sum(weight)) for moment in weighted]
@@ -115,7 +115,7 @@ def _country_derivatives(features: Sequence[str]) -> list[Column]:
     return [
         F.sum(users).alias("users"),
         F.max("intercept").alias("intercept"),
-        F.sum(conversions * log_odds - users * log_partition).alias("log_likelihood"),
+        F.sum(conversions * predictor - users * log_partition).alias("log_likelihood"),
         F.sum(weight).alias("weight"),
         F.try_divide(F.sum(residual), F.sum(weight)).alias("own_step"),
         F.array(*centres).alias("centre"),
@@ -130,10 +130,13 @@ def _moved(countries: DataFrame, step: np.ndarray, fraction: float) -> DataFrame
     return countries.withColumn("intercept", F.col("intercept") + (F.col("own_step") - through_slopes) * fraction)
 
 
-def fit_shared_slopes(cells: DataFrame, features: Sequence[str], max_steps: int = MAX_STEPS) -> Fit | None:
+def fit_shared_slopes(
+    cells: DataFrame, features: Sequence[str], totals: DataFrame, max_steps: int = MAX_STEPS
+) -> Fit | None:
     """Fit any numeric features by damped Newton steps; None if that does not converge.
 
     `cells` holds `country`, the features, `users` and `conversions`, and is read once per step.
+    `totals` holds the arm totals of the countries to fit; cells of other countries are ignored.
     """
     width = len(features)
     derivatives = _country_derivatives(features)
@@ -145,8 +148,7 @@ def fit_shared_slopes(cells: DataFrame, features: Sequence[str], max_steps: int
         F.array(*(F.sum(F.col("information")[place]) for place in range(width**2))).alias("information"),
     ]
 
-    odds = F.sum("conversions") / (F.sum("users") - F.sum("conversions"))
-    trial = checkpointed(cells.groupBy("country").agg(F.log(odds).alias("intercept")))
+    trial = totals.select("country", log_odds(pooled_rate()).alias("intercept"))
     broadcast = fits_broadcast(trial)
     accepted, best = trial, -math.inf
     slopes, step, fraction = np.zeros(width), np.zeros(width), 1.0

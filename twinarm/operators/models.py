@@ -16,10 +16,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinarm.functions.arithmetic import logistic
+from twinarm.functions.arithmetic import log_odds, logistic
 from twinarm.functions.assignment import ARMS, CONTROL, TREATMENT, in_arm
 from twinarm.functions.distributions import chi_square_p_value, normal_p_value
+from twinarm.functions.durations import SECONDS_TYPE
 from twinarm.functions.proportions import (
+    arm_totals,
     failures,
     has_both_arms,
     pooled_rate,
@@ -32,7 +34,7 @@ from twinarm.functions.rows import labelled_rows
 from twinarm.operators.joins import join_dimension
 from twinarm.operators.logistic import MAX_STEPS, Fit, fit_arm_effects, fit_shared_slopes, with_fitted_rates
 from twinarm.operators.significance import count_arms
-from twinarm.scratch import checkpointed, staged
+from twinarm.scratch import checkpointed, staged, temporary_path
 from twinarm.session import local_frame
 
 logger = logging.getLogger(__name__)
@@ -186,11 +188,11 @@ def _fit_additive(countries: DataFrame, max_steps: int = MAX_STEPS) -> Fit | Non
         problem = "did not converge" if arm.n_countries else "has no country to fit"
         logger.warning("the model of arm and country %s", problem)
         return None
-    weight, control = F.col("control_weight") + F.col("treatment_weight"), F.col("control_fitted")
+    weight = F.col("control_weight") + F.col("treatment_weight")
     fitted = with_fitted_rates(countries.withColumn("effect", F.lit(arm.effect))).withColumns(
         {
             "users": pooled_size(),
-            "intercept": F.log(control / (1 - control)),
+            "intercept": log_odds(F.col("control_fitted")),
             "weight": weight,
             "centre": F.array(F.col("treatment_weight") / weight),
         }
@@ -310,49 +312,58 @@ def nested_model_tests(users: DataFrame) -> DataFrame:
     )
 
 
-def _duration_separates(cells: DataFrame) -> bool:
-    """Whether session length alone sorts the outcomes, so that no unique finite fit exists.
+def _threshold_ranges(length: Column) -> Column:
+    """Aggregate per country: whether in each arm some threshold on `length` `sorts` the outcomes.
 
-    That is so if every country and arm has a threshold with all of one outcome at or below it and
-    all of the other at or above it, and the arms' thresholds can differ by the same amount in every
-    country. Lengths that merely repeat the arm and the country meet this condition too.
+    The treatment's threshold can then exceed the control's by anything from `least_shift` to `most_shift`.
     """
+    lowest, highest = {}, {}
+    for arm in ARMS:
+        lowest[arm] = F.max(F.when(in_arm(arm) & (F.col("conversions") < F.col("users")), length))
+        highest[arm] = F.min(F.when(in_arm(arm) & (F.col("conversions") > 0), length))
+    return F.struct(
+        ((lowest[CONTROL] <= highest[CONTROL]) & (lowest[TREATMENT] <= highest[TREATMENT])).alias("sorts"),
+        (lowest[TREATMENT] - highest[CONTROL]).alias("least_shift"),
+        (highest[TREATMENT] - lowest[CONTROL]).alias("most_shift"),
+    )
 
-    def separates(length: Column) -> Column:
-        lowest, highest = {}, {}
-        for arm in ARMS:
-            lowest[arm] = F.max(F.when(in_arm(arm) & (F.col("conversions") < F.col("users")), length))
-            highest[arm] = F.min(F.when(in_arm(arm) & (F.col("conversions") > 0), length))
-        return F.struct(
-            ((lowest[CONTROL] <= highest[CONTROL]) & (lowest[TREATMENT] <= highest[TREATMENT])).alias("sorted"),
-            (lowest[TREATMENT] - highest[CONTROL]).alias("least_shift"),
-            (highest[TREATMENT] - lowest[CONTROL]).alias("most_shift"),
-        )
 
-    seconds = F.col("session_seconds").cast("decimal(18,6)")
-    directions = {"rising": seconds, "falling": -seconds}
-    countries = cells.groupBy("country").agg(*(separates(length).alias(name) for name, length in directions.items()))
+def _length_separates(countries: DataFrame, directions: Sequence[str]) -> bool:
+    """Whether session length sorts the outcomes so well that no unique finite fit exists.
+
+    That is so if the arms' thresholds can differ by the same amount in every country. Lengths that
+    merely repeat the arm and the country meet this condition too, and so does having no country.
+    """
     everywhere = [
-        F.bool_and(f"{name}.sorted") & (F.max(f"{name}.least_shift") <= F.min(f"{name}.most_shift"))
+        F.bool_and(f"{name}.sorts") & (F.max(f"{name}.least_shift") <= F.min(f"{name}.most_shift"))
         for name in directions
     ]
-    return any(countries.agg(*everywhere).first())
+    return any(countries.agg(F.count("*") == 0, *everywhere).first())
 
 
 def logit_with_duration(users: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """Conversion on arm, country and unbinned session minutes. No rows without a unique finite fit."""
-    timed = _binary(users).where(F.isnotnull("session_seconds"))
-    lengths = staged(count_arms(timed, ["country", "session_seconds"]))
-    countries = _estimable(checkpointed(lengths.groupBy("country").agg(*summed_arm_totals())))
-    arms = {arm: {"users": F.col(f"{arm}_users"), "conversions": F.col(f"{arm}_conversions")} for arm in ARMS}
-    cells = lengths.select("country", "session_seconds", labelled_rows("group", arms)).where(F.col("users") > 0)
-    cells = staged(join_dimension(cells, countries.select("country"), ["country"]))
-    if cells.isEmpty() or _duration_separates(cells):
-        logger.warning("the model with session length has no unique finite fit")
-        return _no_terms(users)
-
-    features = {"treated": in_arm(TREATMENT).cast("double"), "minutes": F.col("session_seconds") / 60}
-    fit = fit_shared_slopes(cells.withColumns(features), list(features), max_steps)
+    seconds = F.col("session_seconds")
+    lengths = (
+        _binary(users)
+        .where(seconds.isNotNull())
+        .groupBy("country", "group", "session_seconds")
+        .agg(F.count("*").alias("users"), F.sum("converted").alias("conversions"))
+    )
+    directions = {"rising": seconds.cast(SECONDS_TYPE), "falling": -seconds.cast(SECONDS_TYPE)}
+    features = {"treated": in_arm(TREATMENT).cast("double"), "minutes": seconds / 60}
+
+    with temporary_path(users.sparkSession, "lengths") as path:
+        cells = staged(lengths, path)
+        totals = cells.groupBy("country").agg(
+            *arm_totals(F.col("users"), F.col("conversions")),
+            *(_threshold_ranges(length).alias(name) for name, length in directions.items()),
+        )
+        countries = _estimable(checkpointed(totals))
+        if _length_separates(countries, list(directions)):
+            logger.warning("the model with session length has no unique finite fit")
+            return _no_terms(users)
+        fit = fit_shared_slopes(cells.withColumns(features), list(features), countries, max_steps)
     if not fit:
         logger.warning("the model with session length did not converge")
         return _no_terms(users)

@@ -5,12 +5,15 @@ All variants of a check come out of one aggregation by user.
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinarm.functions.arithmetic import total
+from twinarm.functions.arithmetic import standardised, total
 from twinarm.functions.assignment import ARMS, CONTROL, TREATMENT, arm_of_page, in_arm, page_matches_arm
-from twinarm.functions.proportions import ARM_TOTALS, arm_totals
+from twinarm.functions.distributions import normal_p_value
+from twinarm.functions.proportions import ARM_TOTALS, arm_totals, lift, rate, size, summed_arm_totals
 from twinarm.functions.rows import first_row, labelled_rows
 from twinarm.operators.populations import EXPOSURE_ORDER
 from twinarm.operators.significance import SIGNIFICANCE_LEVEL, with_z_test
@@ -18,6 +21,9 @@ from twinarm.operators.significance import SIGNIFICANCE_LEVEL, with_z_test
 # What one user adds to each of the arm totals.
 Contribution = dict[str, Column]
 
+# A sum this small beside its own terms is floating-point noise around zero.
+_CANCELLATION = 1e-14
+
 
 def _one_user(arm: Column, converted: Column) -> Contribution:
     return {
@@ -52,6 +58,37 @@ def dedup_sensitivity(clean: DataFrame, countries: DataFrame) -> DataFrame:
     return tested.withColumn("significant", F.coalesce(F.col("p_value") < SIGNIFICANCE_LEVEL, F.lit(False)))
 
 
+def clustered_conversion_test(clean: DataFrame) -> DataFrame:
+    """The lift in conversions per 100 exposures, with a standard error that allows for repeated users.
+
+    Counting a returning user's visits as independent overstates the evidence, and keeping only their
+    first visit discards data. The delta method does neither (Deng, Knoblich and Lu, KDD 2018). A
+    user seen in both arms is one cluster, and so are all exposures without an id.
+    """
+    per_user = clean.groupBy("user_id").agg(*arm_totals())
+    # The variance is a quadratic form in a user's four totals, so their products are all that is needed.
+    pairs = list(combinations_with_replacement(ARM_TOTALS, 2))
+    sums = per_user.agg(
+        F.count("*").alias("users"),
+        *summed_arm_totals(),
+        *(F.sum(F.col(first).cast("double") * F.col(second)).alias(f"{first}_{second}") for first, second in pairs),
+    )
+    gradient = {}
+    for arm, sign in ((CONTROL, -1), (TREATMENT, 1)):
+        gradient[f"{arm}_conversions"] = F.try_divide(F.lit(sign), size(arm))
+        gradient[f"{arm}_users"] = -rate(arm) * gradient[f"{arm}_conversions"]
+    terms = [gradient[a] * gradient[b] * F.col(f"{a}_{b}") * (1 if a == b else 2) for a, b in pairs]
+    variance = F.when(sum(terms) <= _CANCELLATION * sum(map(F.abs, terms)), 0.0).otherwise(sum(terms))
+    tested = sums.withColumn("variance", variance).select(
+        "users",
+        *(F.col(name).alias(name.replace("_users", "_rows")) for name in ARM_TOTALS),
+        (lift() * 100).alias("lift_pct_points"),
+        (F.sqrt("variance") * 100).alias("std_err_pct_points"),
+        standardised(lift(), F.col("variance")).alias("z"),
+    )
+    return tested.withColumn("p_value", normal_p_value(F.col("z")))
+
+
 def cleaning_sensitivity(exposures: DataFrame) -> DataFrame:
     """The test on each identified user's first row under four rules for mismatched pages.
 

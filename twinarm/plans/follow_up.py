@@ -13,6 +13,7 @@ from twinarm.plans.common_sql import (
     SECONDS,
     chi_square_tail,
     first_visits,
+    normal_tails,
     with_interval,
     with_z_test,
 )
@@ -49,6 +50,56 @@ _CUMULATIVE_TOTALS = f"""
 DAILY_CUMULATIVE_READOUT_SQL = f"WITH participants AS ({PARTICIPANTS}) {with_z_test(_CUMULATIVE_TOTALS)}"
 
 
+def sequential_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first day on which each test could have been stopped without inflating false positives."""
+    return follow_up.sequential_readout(read_input(spark, data_dir, "ab_feed"))
+
+
+SEQUENTIAL_READOUT_SQL = f"""
+    SELECT * EXCLUDE (new_users, pool, v, inverse_ratio),
+           least(1, min(inverse_ratio) OVER (PARTITION BY experiment_id ORDER BY day)) AS always_valid_p,
+           always_valid_p < 0.05 AS can_stop
+    FROM (
+        SELECT *, (control_conversions + treatment_conversions) / (control_users + treatment_users) AS pool,
+               if(z IS NULL, NULL, pool * (1 - pool) * (1 / control_users + 1 / treatment_users)) AS v,
+               sqrt((v + 1e-4) / v) * exp(-1e-4 * pow(lift_pct_points / 100, 2) / (2 * v * (v + 1e-4))) AS inverse_ratio
+        FROM ({DAILY_CUMULATIVE_READOUT_SQL})
+    )
+"""
+
+
+def history_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each follow-up test's lift, sharpened by whether its users had bought during the main test."""
+    feed, main_test = (read_input(spark, data_dir, name) for name in ("ab_feed", "ab_data"))
+    return follow_up.history_adjusted_lift(feed, main_test)
+
+
+HISTORY_ADJUSTED_LIFT_SQL = f"""
+    WITH outcomes AS (
+        SELECT experiment_id, "group", coalesce(converted = 1, false)::INTEGER AS y,
+               EXISTS (SELECT 1 FROM ab_data WHERE ab_data.user_id = visits.user_id AND converted = 1)::INTEGER AS x
+        FROM ({PARTICIPANTS}) AS visits
+    ),
+    centred AS (SELECT *, x - avg(x) OVER (PARTITION BY experiment_id, "group") AS dx FROM outcomes),
+    adjusted AS (
+        SELECT *, y - x * coalesce(sum(dx * y) OVER test / nullif(sum(dx * dx) OVER test, 0), 0) AS rest
+        FROM centred WINDOW test AS (PARTITION BY experiment_id)
+    ),
+    arms AS (
+        SELECT experiment_id, count(*) AS n, if("group" = 'treatment', 100, -100) AS sign, avg(y) AS raw_mean,
+               avg(rest) AS mean, var_pop(y) / n AS raw_variance, var_pop(rest) / n AS variance
+        FROM adjusted GROUP BY experiment_id, "group"
+    )
+    SELECT *, {normal_tails("z")} AS p_value FROM (
+        SELECT experiment_id, sum(n)::BIGINT AS users, sum(sign * raw_mean) AS lift_pct_points,
+               sum(sign * mean) AS adjusted_lift_pct_points, 100 * sqrt(sum(variance)) AS std_err_pct_points,
+               1 - sum(variance) / nullif(sum(raw_variance), 0) AS variance_reduction,
+               adjusted_lift_pct_points / nullif(std_err_pct_points, 0) AS z
+        FROM arms GROUP BY experiment_id HAVING count(*) = 2
+    )
+"""
+
+
 def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tests whose split between the arms departs from the plan."""
     feed, experiments = (read_input(spark, data_dir, name) for name in ("ab_feed", "experiments"))

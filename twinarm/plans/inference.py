@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinarm.jobs.analysis import run_user_level_analysis
 from twinarm.operators import engagement, independence, power, sensitivity, significance
-from twinarm.plans.common import read_clean_and_countries, read_users
+from twinarm.plans.common import read_clean, read_clean_and_countries, read_users
 from twinarm.plans.common_sql import ARM_TOTALS, POPULATIONS, chi_square_tail, normal_tails, with_interval, with_z_test
 from twinarm.sources.catalog import scratch_schema
 from twinarm.sources.inputs import read_input
@@ -157,6 +157,31 @@ DEDUP_SENSITIVITY_SQL = f"""
 """
 
 
+def clustered_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lift per exposure, tested without pretending that a returning user's visits are independent."""
+    return sensitivity.clustered_conversion_test(read_clean(spark, data_dir))
+
+
+CLUSTERED_CONVERSION_TEST_SQL = f"""
+    {POPULATIONS},
+    residuals AS (
+        SELECT user_id, if("group" = 'treatment', 1, -1)
+                   * (coalesce(converted, 0) - avg(coalesce(converted, 0)) OVER arm) / count(*) OVER arm AS pull
+        FROM clean WINDOW arm AS (PARTITION BY "group")
+    ),
+    clusters AS (SELECT sum(pull) AS pull FROM residuals GROUP BY user_id)
+    SELECT *, {normal_tails("z")} AS p_value FROM (
+        SELECT (SELECT count(*) FROM clusters) AS users, control_users AS control_rows,
+               treatment_users AS treatment_rows, control_conversions, treatment_conversions, lift_pct_points,
+               if(lift_pct_points IS NULL, NULL, spread) AS std_err_pct_points, lift_pct_points / nullif(spread, 0) AS z
+        FROM (
+            SELECT * EXCLUDE (z), (SELECT 100 * sqrt(sum(pull * pull)) FROM clusters) AS spread
+            FROM ({with_z_test(f"SELECT {ARM_TOTALS} FROM clean")})
+        )
+    )
+"""
+
+
 def cleaning_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether dropping mismatched pages biases the result."""
     return sensitivity.cleaning_sensitivity(read_input(spark, data_dir, "ab_data"))

@@ -58,7 +58,7 @@ class BatchTable:
         return self._merge(rows).select(*self._columns) if self._merge and len(self._segments) > 1 else rows
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows that an appended batch added."""
+        """The rows that an appended batch added, as long as it has not been compacted."""
         return self._scan([segment for segment in self._segments if batch in segment.batches])
 
     def read_except(self, batch: str) -> DataFrame:
@@ -93,6 +93,16 @@ class BatchTable:
         absorbed = self._scan(self._segments[len(kept) :])
         self._commit(kept, self._merge(absorbed.unionByName(rows, allowMissingColumns=True)), batches)
 
+    def compact(self, *, sparing: str) -> None:
+        """Rewrite the appended batches that still have a segment each as one, except the named batch.
+
+        A row is only ever compacted once. Upserts need no such step.
+        """
+        small = [segment for segment in self._segments if len(segment.batches) == 1 and segment.batches != [sparing]]
+        if len(small) > 1:
+            kept = [segment for segment in self._segments if segment not in small]
+            self._commit(kept, self._scan(small), [segment.batches[0] for segment in small])
+
     def unused_folders(self) -> list[str]:
         """Segments that were superseded or never committed, for whoever reclaims space."""
         live = {segment.folder for segment in self._segments}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinarm.concurrency import map_concurrently
 from twinarm.scratch import scratch_path
+from twinarm.sources.files import Files
 
 logger = logging.getLogger(__name__)
 
@@ -70,7 +71,8 @@ def table_exists(spark: SparkSession, schema: str, table: str) -> bool:
 
 def attach_table(spark: SparkSession, schema: str, table: str, path: str, columns: str) -> None:
     """Give Parquet data a name without copying it. Dropping the name leaves the files alone."""
-    spark.sql(f"CREATE TABLE {quoted(schema, table)} ({columns}) USING parquet LOCATION :path", args={"path": path})
+    statement = f"CREATE TABLE {quoted(schema, table)} ({columns}) USING parquet LOCATION :path"
+    spark.sql(statement, args={"path": Files(spark).qualify(path)})
 
 
 def save_table(frame: DataFrame, schema: str, table: str, mode: str = REPLACE) -> DataFrame:

@@ -104,18 +104,23 @@ def table_name(path: str) -> str:
     return PurePosixPath(path).stem.lower().translate(str.maketrans(" -", "__"))
 
 
+def _visible(files: Files, folder: str) -> list[Entry]:
+    return [entry for entry in files.children(folder) if not entry.is_hidden]
+
+
 def walk_exports(files: Files, folder: str) -> Iterator[Entry]:
-    """Everything under a folder that could be an export: files, and folders named like a CSV file."""
-    for entry in files.children(folder):
-        if entry.is_folder and ".csv" not in entry.name.lower():
-            yield from walk_exports(files, entry.path)
-        elif not entry.is_hidden:
+    """Everything under a folder that could be an export: files, and folders of `part-` files."""
+    for entry in _visible(files, folder):
+        inside = _visible(files, entry.path) if entry.is_folder else []
+        if not entry.is_folder or (inside and all(part.name.startswith("part-") for part in inside)):
             yield entry
+        else:
+            yield from walk_exports(files, entry.path)
 
 
 def open_export(files: Files, entry: Entry) -> Export:
     """Read the header of an export."""
-    parts = [part for part in files.children(entry.path) if not part.is_hidden] if entry.is_folder else [entry]
+    parts = _visible(files, entry.path) if entry.is_folder else [entry]
     line = next((files.first_line(part.path) for part in parts if part.size), "")
     header = next(csv.reader([line])) if line.strip() else []
     return Export(entry.path, entry.is_folder, tuple(header), hashlib.sha256(repr(parts).encode()).hexdigest())

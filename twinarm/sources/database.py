@@ -46,14 +46,14 @@ class Database:
 
     Attributes:
         mode: What to do if a table exists: `replace`, `append` or `fail`.
-        connections: How many tasks may talk to the database at once.
+        connections: How many tasks may write or read one table at once.
         properties: JDBC connection properties, such as `user` and `password`.
     """
 
     url: str = field(repr=False)
     schema: str | None = None
     mode: str = REPLACE
-    connections: int = 8
+    connections: int = 4
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:

@@ -51,6 +51,11 @@ class Files:
     def _entry(status: JavaObject) -> Entry:
         return Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
 
+    def qualify(self, path: str) -> str:
+        """The absolute form of a path, with its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def find(self, path: str) -> Entry | None:
         """Describe what is at `path`, if anything."""
         system, location = self._locate(path)

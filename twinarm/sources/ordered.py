@@ -24,8 +24,9 @@ def write_ordered(rows: DataFrame, order: Sequence[Column | str], path: str) ->
     spark = rows.sparkSession
     # The last key lets a long run of identical rows be cut between tasks.
     keys = [*order, "_origin"]
-    files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_FILES)
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *keys)
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    too_many = int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES
+    ranges = marked.repartitionByRange(MAX_FILES, *keys) if too_many else marked.repartitionByRange(*keys)
     ranges.sortWithinPartitions(*order).drop("_origin").write.option("maxRecordsPerFile", 0).parquet(path)
 
     stored = spark.read.schema(rows.schema).parquet(literal_pattern(path))

@@ -24,8 +24,11 @@ LATE_AFTER = timedelta(hours=24)
 class FeedJob(ABC):
     """A stream that maintains tables. `folder` holds them and its progress; reuse it to resume."""
 
+    batches_per_compaction = 64
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
+        self._tables: list[BatchTable] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ class FeedJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.foreachBatch(lambda rows, batch_id: self.process(str(batch_id), rows))
+            .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -55,8 +58,15 @@ class FeedJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.process(str(batch_id), rows)
+        if batch_id % self.batches_per_compaction == 0:
+            for table in self._tables:
+                table.compact(sparing=str(batch_id))
+
     def _table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        self._tables.append(BatchTable(self.spark, f"{self.folder}/{name}", schema, merge))
+        return self._tables[-1]
 
 
 def is_late() -> Column:
