@@ -42,6 +42,8 @@ def tables(exposures, frame):
 
 def test_audits_count_rows(exposures, tables):
     assert_rows(audits.assignment_audit(exposures), [(3, 4, 1, 1)])
+    control_on_new_page = audits.assignment_audit(exposures.where("user_id = 5")).first()
+    assert control_on_new_page.asDict() == {"correct_old": 0, "correct_new": 0, "wrong_old": 1, "wrong_new": 0}
     assert_rows(audits.arm_split(tables[0]), [(3, 4, Decimal("42.86"), Decimal("57.14"))])
     assert_rows(audits.duplicate_audit(*tables), [(3, 1)])
     assert_rows(

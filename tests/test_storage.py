@@ -64,6 +64,7 @@ def test_upserts_take_each_batch_once_and_keep_few_segments(spark, frame, tmp_pa
     for batch in (0, 1, 0, 2, 3, 4, 2, 5):
         table().upsert(str(batch), frame([(batch % 2, 10**batch)], "key bigint, amount bigint"))
     assert_rows(table().read(), [(0, 10101), (1, 101010)])
+    assert_rows(table().read(frame([(1,), (2,)], "key bigint")), [(1, 101010)])
     assert len({Path(file).parent for file in table().read().inputFiles()}) == 2
     assert len(table().unused_folders()) == 4
 
@@ -127,6 +128,14 @@ def test_a_temporary_copy_is_removed_after_use(spark):
     assert not Path(path.removeprefix("file:")).exists()
 
 
+def test_scratch_space_lies_in_the_folder_that_the_session_names():
+    context = SimpleNamespace(master="yarn", folder="file:/elsewhere/1")
+    context.getCheckpointDir = lambda: context.folder
+    context.setCheckpointDir = lambda folder: setattr(context, "folder", f"{folder}/2")
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://store/shared"})
+    assert scratch_path(cluster, "test").startswith("hdfs://store/shared/2/test-")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

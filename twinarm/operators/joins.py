@@ -8,6 +8,9 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampNTZType
+
+from twinarm.functions.arithmetic import total
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_HOT_KEYS = 1_000
@@ -17,6 +20,11 @@ ROWS_PER_SALT = 20_000
 # Keys are counted at the rate that sees this many rows of one salt's worth.
 _PROBED_ROWS_PER_SALT = 20
 
+# What a row costs in a broadcast hash table, besides the contents of its strings and arrays.
+_BYTES_PER_ROW = 48
+_BYTES_PER_FIELD = 8
+_FIXED_WIDTH = (BooleanType, NumericType, TimestampNTZType)
+
 # The number of salts of each hot key, under the key's hash.
 Salts = dict[int, int]
 
@@ -55,11 +63,11 @@ def _salt_count(on: Sequence[str], hot: Salts) -> Column:
 def _with_salt(rows: DataFrame, on: Sequence[str], hot_here: Salts, hot_opposite: Salts) -> DataFrame:
     """Deal the rows of this side's hot keys out over their salts, and repeat the opposite side's for each.
 
-    Rows are dealt by the partition that they come from. That separates even identical rows, and
-    a task that is run again deals its rows the same way.
+    Rows are dealt by their values and the partition that they come from. That separates even
+    identical rows, and a task that is run again deals its rows the same way in whatever order.
     """
     copies = F.explode(F.sequence(F.lit(0), _salt_count(on, hot_opposite) - 1)) if hot_opposite else F.lit(0)
-    dealt = F.pmod(F.spark_partition_id(), _salt_count(on, hot_here))
+    dealt = F.pmod(F.hash(F.spark_partition_id(), "*"), _salt_count(on, hot_here)) if hot_here else F.lit(0)
     return rows.withColumn("_salt", copies).withColumn("_salt", F.col("_salt") + dealt)
 
 
@@ -104,8 +112,10 @@ def salted_join(
 
 def fits_broadcast(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure a frame and tell whether every executor can be given a copy."""
-    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= max_bytes
+    varying = [column.name for column in frame.schema if not isinstance(column.dataType, _FIXED_WIDTH)]
+    lengths = (F.zeroifnull(F.octet_length(frame[name].cast("string"))) for name in varying)
+    row_bytes = sum(lengths, F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns)))
+    return frame.agg(total(row_bytes)).first()[0] <= max_bytes
 
 
 def join_dimension(

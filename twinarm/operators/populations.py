@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinarm.functions.assignment import in_arm, page_of_arm
+from twinarm.functions.assignment import CONTROL, TREATMENT, in_arm, page_of_arm
 from twinarm.functions.durations import session_seconds
 from twinarm.functions.rows import first_row
 from twinarm.operators.joins import salted_join
@@ -64,10 +64,13 @@ def one_row_per_user(clean: DataFrame, countries: DataFrame) -> DataFrame:
 
     Exposures without a user id count as one user, who has no country.
     """
+    # A flag sorts like the arm's name and also determines the page, so neither text is shuffled.
+    arm = F.when(F.col("first.is_treated"), TREATMENT).otherwise(CONTROL)
     exposures = (
-        clean.groupBy("user_id")
-        .agg(first_row(EXPOSURE_ORDER).alias("first"))
-        .select("user_id", *(f"first.{name}" for name in EXPOSURE_ORDER))
+        clean.withColumn("is_treated", in_arm(TREATMENT))
+        .groupBy("user_id")
+        .agg(first_row(("timestamp", "is_treated", "converted")).alias("first"))
+        .select("user_id", "first.timestamp", arm.alias("group"), "first.converted")
     )
     return exposures.join(home_countries(countries).hint("merge"), "user_id", "left").select(
         "user_id",

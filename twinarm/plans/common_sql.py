@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from twinarm.functions.assignment import ASSIGNMENTS
 from twinarm.functions.csv_fields import NULL_TOKENS
 
 PAGE_MATCHES_ARM = """
@@ -34,12 +35,10 @@ ARM_TOTALS = """
     coalesce(sum(converted) FILTER ("group" = 'treatment'), 0)::BIGINT AS treatment_conversions
 """
 
-ASSIGNMENT_COUNTS = """
-    count(*) FILTER ("group" = 'control' AND landing_page = 'old_page') AS correct_old,
-    count(*) FILTER ("group" = 'treatment' AND landing_page = 'new_page') AS correct_new,
-    count(*) FILTER ("group" = 'control' AND landing_page = 'new_page') AS wrong_old,
-    count(*) FILTER ("group" = 'treatment' AND landing_page = 'old_page') AS wrong_new
-"""
+ASSIGNMENT_COUNTS = ", ".join(
+    f"""count(*) FILTER ("group" = '{arm}' AND landing_page = '{page}') AS {name}"""
+    for name, (arm, page) in ASSIGNMENTS.items()
+)
 
 DECISION = "CASE WHEN lift_pct_points > 0 AND p_value < 0.05 THEN 'roll_out' ELSE 'keep_old_page' END"
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def _shared_folder(spark: SparkSession) -> str:
     """Return this application's own folder under the cluster's checkpoint folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not runs_in_one_process(spark):
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if named and f"{urlparse(named).path.rstrip('/')}/" not in current:
+        context.setCheckpointDir(named)
+    elif not current:
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="twinarm-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="twinarm-"))
     return context.getCheckpointDir()
 
 

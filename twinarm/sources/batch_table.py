@@ -52,10 +52,17 @@ class BatchTable:
     def __contains__(self, batch: str) -> bool:
         return any(batch in segment.batches for segment in self._segments)
 
-    def read(self) -> DataFrame:
-        """The table's rows. Later batches do not change the returned frame."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows. Later batches do not change the returned frame.
+
+        With a frame of distinct `keys`, only their rows are merged and returned.
+        """
         rows = self._scan(self._segments)
-        return self._merge(rows).select(*self._columns) if self._merge and len(self._segments) > 1 else rows
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        if self._merge and len(self._segments) > 1:
+            rows = self._merge(rows)
+        return rows.select(*self._columns)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that an appended batch added, as long as it has not been compacted."""

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from twinarm.scratch import scratch_path
@@ -111,7 +112,7 @@ def _row_count(spark: SparkSession, database: Database, name: str) -> int:
 def _exists(spark: SparkSession, database: Database, name: str) -> bool:
     try:
         spark.read.jdbc(database.url, name, properties=dict(database.properties))
-    except Py4JJavaError:
+    except (Py4JJavaError, PySparkException):
         return False
     return True
 

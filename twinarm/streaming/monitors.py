@@ -87,7 +87,7 @@ class DuplicateMonitor(FeedJob):
         exposures = events.select(*PARTICIPANT_KEY, F.lit(1).alias("exposures"))
         self.tallies.upsert(batch, deliveries.unionByName(exposures, allowMissingColumns=True))
 
-        touched = self.tallies.read().join(rows.select(*PARTICIPANT_KEY).distinct(), list(PARTICIPANT_KEY), "left_semi")
+        touched = self.tallies.read(rows.select(*PARTICIPANT_KEY).distinct())
         self.flagged.upsert(batch, touched.where(F.col("exposures") > 1))
 
     def result(self) -> DataFrame:

@@ -76,7 +76,7 @@ class LiveReadout(FeedJob):
             self.participants.upsert(batch, arrivals)
 
     def _readout_with(self, arrivals: DataFrame) -> DataFrame:
-        before = self.participants.read().join(arrivals.select(*PARTICIPANT_KEY), list(PARTICIPANT_KEY), "left_semi")
+        before = self.participants.read(arrivals.select(*PARTICIPANT_KEY))
         after = self._earliest(before.unionByName(arrivals))
 
         taken_out = count_arms(before, self._KEY).withColumns({name: -F.col(name) for name in ARM_TOTALS})
