@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from tests.support import assert_rows, tuples
 from twinarm.operators import audits, reports, summaries
 from twinarm.operators.cleaning import clean_exposures, rejected_exposures, relabel, with_durations
-from twinarm.operators.populations import one_row_per_user, weighted_exposures
+from twinarm.operators.populations import one_row_per_user, weighted_outcomes
 from twinarm.sources.inputs import EXPOSURE_SCHEMA, LOOKUP_SCHEMA, read_input
 
 EXPOSURES = [
@@ -53,7 +53,7 @@ def test_audits_count_rows(exposures, tables):
 
 
 def test_reports_count_joined_rows(tables):
-    rows = weighted_exposures(*tables)
+    rows = reports.joined_moments(*tables)
     assert_rows(reports.conversion(rows), [("control", 2, 1, 50), ("treatment", 6, 3, 50)], ordered=True)
     assert_rows(
         reports.session_stats(rows),
@@ -67,6 +67,20 @@ def test_reports_count_joined_rows(tables):
     )
 
 
+def test_reports_never_build_the_pairs_of_a_user_who_is_busy_in_both_tables(spark):
+    busy_rows, user_id = 200_000, "greatest(id - 199999, 0) AS user_id"
+    ids = spark.range(busy_rows + 2)
+    clean = ids.selectExpr(user_id, "'0:' || id % 2 * 10 AS timestamp", "'control' AS group", "id % 2 AS converted")
+    countries = ids.selectExpr(user_id, "if(id < 200000, string(id % 10000), 'own') AS country")
+
+    pairs_per_country = busy_rows * busy_rows // 10_000
+    expected = [(str(country), pairs_per_country) for country in range(10_000)] + [("own", 2)]
+    moments = reports.joined_moments(clean, countries, ["country"])
+    for rows in (moments, weighted_outcomes(clean, countries, ["country"])):
+        assert_rows(reports.conversion(rows, ["country"]).select("country", "total_users"), expected)
+    assert_rows(reports.session_stats(moments), [("control", 0, 0, 0, 0, 0), ("control", 1, 10, 10, 10, 0)])
+
+
 def test_summaries_count_each_user_once(tables):
     users = one_row_per_user(*tables)
     assert_rows(users.where("user_id IN (3, 7)").select("timestamp", "country"), [("10:00.0", "US"), ("59:59.9", None)])
@@ -153,12 +167,12 @@ def test_session_stats_round_from_exact_values(frame, seconds):
     figures = (min(values), max(values), statistics.mean(values), statistics.stdev(values))
     rows = frame([("control", 0, f"0:{text}", 1) for text in seconds], WEIGHTED_SCHEMA)
     expected = [figure.quantize(Decimal("0.01"), ROUND_HALF_UP) for figure in figures]
-    assert_rows(reports.session_stats(rows), [("control", 0, *expected)])
+    assert_rows(reports.session_stats(reports.duration_moments(rows)), [("control", 0, *expected)])
 
 
 def test_session_stats_survive_squares_that_overflow_a_decimal(frame):
     rows = frame([("control", 0, "999999999:00", 10**12), ("control", 0, "0:00", 10**12)], WEIGHTED_SCHEMA)
     half = 999999999 * 30
-    stats = reports.session_stats(rows).first()
+    stats = reports.session_stats(reports.duration_moments(rows)).first()
     assert stats.avg_seconds == half
     assert float(stats.stddev_seconds) == pytest.approx(half, rel=1e-11)

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinarm.operators import reports
-from twinarm.operators.populations import weighted_exposures
-from twinarm.scratch import staged, temporary_path
+from twinarm.scratch import checkpointed
 from twinarm.sources.catalog import save_tables
 
 # Each report's table, with the operator and the segment columns that produce it.
@@ -26,12 +25,10 @@ REPORT_KEYS = ("country", "group", "converted")
 
 
 def run_row_level_reports(clean: DataFrame, countries: DataFrame, schema: str) -> dict[str, DataFrame]:
-    """Replace the reports' tables and return them by name. All six share one join and one tally."""
-    spark, by = clean.sparkSession, ["country"]
-    with temporary_path(spark, "tally") as path:
-        tally = staged(reports.duration_tally(weighted_exposures(clean, countries, by), by), path)
-        builders = {name: partial(report, tally, segments) for name, (report, segments) in REPORTS.items()}
-        return save_tables(spark, schema, builders)
+    """Replace the reports' tables and return them by name. All six share one join."""
+    moments = checkpointed(reports.joined_moments(clean, countries, ["country"]))
+    builders = {name: partial(report, moments, segments) for name, (report, segments) in REPORTS.items()}
+    return save_tables(clean.sparkSession, schema, builders)
 
 
 def long_form(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -52,6 +52,12 @@ def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str], rows_per_salt: int)
     return hot
 
 
+def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Estimate which keys are hot among the rows, and return a predicate, never null, that is true for those."""
+    hot, _ = _hot_keys([rows], on, ROWS_PER_SALT)
+    return F.xxhash64(*on).isin(list(hot))
+
+
 def _salt_count(on: Sequence[str], hot: Salts) -> Column:
     """The number of salts of the row's key: 1 unless it is among the hot ones."""
     if not hot:

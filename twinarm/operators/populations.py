@@ -29,7 +29,8 @@ def with_countries(clean: DataFrame, countries: DataFrame, how: str) -> DataFram
     return salted_join(clean, countries.select("user_id", "country"), ["user_id"], how)
 
 
-def _lookup_weights(countries: DataFrame, by: Sequence[str]) -> DataFrame:
+def lookup_weights(countries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per user and `by`, the `weight`: how many times a join repeats each of the user's exposures."""
     return countries.groupBy("user_id", *by).agg(F.count("*").alias("weight"))
 
 
@@ -40,15 +41,10 @@ def weighted_outcomes(clean: DataFrame, countries: DataFrame, by: Sequence[str]
     rows to the join, and one with many rows on both sides costs their sum and not their product.
     """
     outcomes = clean.groupBy("user_id", "group", "converted").count()
-    joined = outcomes.join(_lookup_weights(countries, by).hint("merge"), "user_id", how)
+    joined = outcomes.join(lookup_weights(countries, by).hint("merge"), "user_id", how)
     return joined.withColumn("weight", F.col("count") * F.coalesce("weight", F.lit(1))).drop("count")
 
 
-def weighted_exposures(clean: DataFrame, countries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`weighted_outcomes` with the durations kept. These keep a busy user's rows apart, hence the salt."""
-    return salted_join(clean, _lookup_weights(countries, by), ["user_id"], right_is_aggregated=True)
-
-
 def home_countries(countries: DataFrame) -> DataFrame:
     """One row per user of the lookup, with the first of their countries in byte order."""
     return countries.where(F.isnotnull("user_id")).groupBy("user_id").agg(F.min("country").alias("country"))

@@ -1,7 +1,7 @@
 """Row-level reports on conversion and time on page.
 
-They take the weighted rows of `populations`, so they count joined rows and not distinct users.
-`by` adds segment columns, such as the country, to a report's own keys.
+They count joined rows and not distinct users. All three take `joined_moments`; for `conversion`
+alone, `populations.weighted_outcomes` is cheaper. `by` adds columns of the lookup to a report's keys.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from twinarm.functions.arithmetic import WHOLE_NUMBER, quotient, rounded_ratio
 from twinarm.functions.durations import MICROS_PER_SECOND, exact_seconds
+from twinarm.operators.joins import has_hot_key
+from twinarm.operators.populations import lookup_weights
+
+_ARM_AND_OUTCOME = ("group", "converted")
 
 # Below this, a sum of squares and everything derived from it fit in a 38-digit decimal.
 _MAX_EXACT_SQUARES = 9e37
@@ -34,35 +38,53 @@ def conversion(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def duration_tally(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Merge the rows that no report tells apart, adding up their weights.
+def _added_up(moments: DataFrame, by: Sequence[str], times: Column | int = 1) -> DataFrame:
+    """Merge rows of moments per `by`, arm and outcome, each counting `times` over."""
+    return moments.groupBy(*by, *_ARM_AND_OUTCOME).agg(
+        F.min("shortest").alias("shortest"),
+        F.max("longest").alias("longest"),
+        *(F.sum(F.col(name) * times).alias(name) for name in ("weight", "timed", "micros", "rough_squares")),
+        F.try_sum(F.try_multiply("exact_squares", F.lit(times))).alias("exact_squares"),
+    )
 
-    Durations repeat a great deal, so text is parsed and exact sums are taken only after this step.
-    """
-    return rows.groupBy(*by, "group", "converted", "timestamp").agg(F.sum("weight").alias("weight"))
 
+def duration_moments(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Summarise weighted exposures per `by`, arm and outcome, in figures that can be merged exactly.
 
-def _duration_moments(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per arm and outcome: the range of durations, and their count, sum and squares in microseconds."""
-    weight = F.col("weight")
-    micros = (F.col("seconds") * MICROS_PER_SECOND).cast("decimal(18,0)")
-    return (
-        duration_tally(rows, by)
-        .withColumn("seconds", exact_seconds())
-        .groupBy(*by, "group", "converted")
-        .agg(
-            F.min("seconds").alias("shortest"),
-            F.max("seconds").alias("longest"),
-            F.sum(F.when(F.isnotnull("seconds"), weight)).alias("timed"),
-            F.sum(micros * weight).alias("micros"),
-            F.try_sum(F.try_multiply(micros * micros, weight)).alias("exact_squares"),
-            F.sum(F.pow(micros, 2) * weight).alias("rough_squares"),
-        )
-    )
+    These are their `weight`, the range of their durations, and the count, sum and sum of squares of
+    those in microseconds. Durations repeat a great deal, so each distinct text is parsed only once.
+    """
+    tally = rows.groupBy(*by, *_ARM_AND_OUTCOME, "timestamp").agg(F.sum("weight").alias("times"))
+    seconds = F.col("seconds")
+    micros = (seconds * MICROS_PER_SECOND).cast("decimal(18,0)")
+    one_row = {
+        "shortest": seconds,
+        "longest": seconds,
+        "weight": F.lit(1),
+        "timed": F.when(seconds.isNotNull(), 1),
+        "micros": micros,
+        "exact_squares": micros * micros,
+        "rough_squares": F.pow(micros, 2),
+    }
+    return _added_up(tally.withColumn("seconds", exact_seconds()).withColumns(one_row), by, F.col("times"))
+
+
+def joined_moments(clean: DataFrame, countries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows of `duration_moments` that together cover the exposures inner-joined to the lookup.
+
+    An ordinary user has about one exposure, which is cheaper to join than to summarise. A busy user
+    is summarised first, so their exposures are neither shuffled nor repeated for each of their countries.
+    """
+    is_busy = has_hot_key(clean, ["user_id"])
+    lookup = lookup_weights(countries, by)
+    ordinary = duration_moments(clean.where(~is_busy).join(lookup.hint("merge"), "user_id"), by)
+    per_busy_user = duration_moments(clean.where(is_busy).withColumn("weight", F.lit(1)), ["user_id"])
+    busy = per_busy_user.join(lookup.where(is_busy).withColumnRenamed("weight", "times"), "user_id")
+    return ordinary.unionByName(_added_up(busy, by, F.col("times")))
 
 
 def _sample_deviation() -> Column:
-    """The sample standard deviation in seconds, from `_duration_moments`.
+    """The sample standard deviation in seconds, from `duration_moments`.
 
     The squares are centred on the whole part of the mean in integer arithmetic, so no digits cancel.
     Floating point takes over only for sums of squares that no decimal can hold.
@@ -79,22 +101,22 @@ def _sample_deviation() -> Column:
 
 
 def _by_arm_and_outcome(moments: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
-    keys = ("group", "converted")
-    return moments.select(*by, *keys, *measures).orderBy(*map(F.asc_nulls_last, (*keys, *by)))
+    report = _added_up(moments, by).select(*by, *_ARM_AND_OUTCOME, *measures)
+    return report.orderBy(*map(F.asc_nulls_last, (*_ARM_AND_OUTCOME, *by)))
 
 
-def time_on_page(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def time_on_page(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per arm and outcome: the unrounded mean of the readable durations."""
     mean = F.col("micros").cast("double") / F.col("timed") / MICROS_PER_SECOND
-    return _by_arm_and_outcome(_duration_moments(rows, by), by, mean.alias("avg_seconds_on_page"))
+    return _by_arm_and_outcome(moments, by, mean.alias("avg_seconds_on_page"))
 
 
-def session_stats(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def session_stats(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per arm and outcome: range, mean and sample deviation of the durations, to two decimals."""
     hundredths = "decimal(18,2)"
     timed_micros = F.col("timed").cast(WHOLE_NUMBER) * MICROS_PER_SECOND
     return _by_arm_and_outcome(
-        _duration_moments(rows, by),
+        moments,
         by,
         F.col("shortest").cast(hundredths).alias("min_seconds"),
         F.col("longest").cast(hundredths).alias("max_seconds"),

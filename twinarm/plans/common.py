@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from twinarm.operators.cleaning import clean_exposures
-from twinarm.operators.populations import one_row_per_user, weighted_exposures, weighted_outcomes
+from twinarm.operators.populations import one_row_per_user, weighted_outcomes
+from twinarm.operators.reports import joined_moments
 from twinarm.sources.inputs import read_input
 
 BY_COUNTRY = ("country",)
@@ -30,7 +31,7 @@ def read_outcomes(spark: SparkSession, data_dir: str, by: Sequence[str] = (), ho
 
 def read_durations(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
     """The population of the row-level reports on time."""
-    return weighted_exposures(*read_clean_and_countries(spark, data_dir), by)
+    return joined_moments(*read_clean_and_countries(spark, data_dir), by)
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
