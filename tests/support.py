@@ -37,6 +37,15 @@ LARGE_TEST = {
     "US": (101_716, 12_270, 101_906, 12_072),
 }
 
+# Exports of a test that the new page wins, with one returning user and one mismatched page.
+EXPORTS = {
+    "ab_data.csv": "user_id,timestamp,group,landing_page,converted\n"
+    + "".join(f"{user},01:00.0,control,old_page,{int(user < 5)}\n" for user in range(50))
+    + "".join(f"{user},01:00.0,treatment,new_page,{int(user < 70)}\n" for user in range(50, 100))
+    + "0,02:00.0,treatment,new_page,1\n100,01:00.0,control,new_page,1\n",
+    "countries.csv": "Country,User ID\nUS,1\nUK,1\n",
+}
+
 
 def start_spark(folder: Path) -> SparkSession:
     """A small local session. Its zone has daylight saving, which no result may depend on."""

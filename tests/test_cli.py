@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_rows, write_files
-from tests.test_loading import EXPORTS
+from tests.support import EXPORTS, assert_rows, write_files
 from twinarm.cli import main
 
 

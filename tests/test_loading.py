@@ -4,20 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import Stopped, assert_rows, stop_at_commit, tuples, write_files
+from tests.support import EXPORTS, Stopped, assert_rows, stop_at_commit, tuples, write_files
 from twinarm.jobs.decision import decide_from_exports
 from twinarm.jobs.loading import append_new_exports, load_folder
 from twinarm.sources.batch_table import BatchTable
 from twinarm.sources.catalog import read_table, table_exists
 
-EXPORTS = {
-    "ab_data.csv": "user_id,timestamp,group,landing_page,converted\n"
-    + "".join(f"{user},01:00.0,control,old_page,{int(user < 5)}\n" for user in range(50))
-    + "".join(f"{user},01:00.0,treatment,new_page,{int(user < 70)}\n" for user in range(50, 100))
-    + "0,02:00.0,treatment,new_page,1\n100,01:00.0,control,new_page,1\n",
-    "countries.csv": "Country,User ID\nUS,1\nUK,1\n",
-}
-
 
 @pytest.fixture
 def load(spark, schema, tmp_path):
@@ -90,7 +82,7 @@ def test_a_folder_of_parts_is_one_export_if_their_headers_agree(spark, schema, l
     header = "a.b,`c`\n"
     parts = {"data/t.csv/1": f"{header}1,2\n", "data/t.csv/2": f"{header}3,4\n", "data/t.csv/_SUCCESS": ""}
     loaded, mismatch = load("fail", {**parts, "data/u.csv/1": "a,b\n1,2\n", "data/u.csv/2": "b,a\n3,4\n"})
-    assert loaded == 2 and "u.csv/2" in mismatch
+    assert loaded == 2 and "u.csv/2" in mismatch and "header does not conform" in mismatch
     assert_rows(read_table(spark, "t", schema=schema, columns=["`c`", "a.b"]), [(2, 1), (4, 3)])
 
 

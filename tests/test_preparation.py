@@ -45,9 +45,10 @@ def test_audits_count_rows(exposures, tables):
     control_on_new_page = audits.assignment_audit(exposures.where("user_id = 5")).first()
     assert control_on_new_page.asDict() == {"correct_old": 0, "correct_new": 0, "wrong_old": 1, "wrong_new": 0}
     assert_rows(audits.arm_split(tables[0]), [(3, 4, Decimal("42.86"), Decimal("57.14"))])
-    assert_rows(audits.duplicate_audit(*tables), [(3, 1)])
+    totals = audits.preparation_totals(*tables)
+    assert_rows(audits.duplicate_audit(totals), [(3, 1)])
     assert_rows(
-        audits.population_counts(*tables),
+        audits.population_counts(totals),
         [("ab_data_clean", 7, 5, 6), ("countries", 9, 2, 8), ("joined", 9, 6, 6), ("users", 6, 7, 6)],
     )
 

@@ -8,17 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def first_row(
-    order: Sequence[str], *, carry: Sequence[str] = (), where: Column | None = None
-) -> Column:
+def first_row(order: Sequence[str], *, where: Column | None = None) -> Column:
     """Aggregate: a struct of the row that comes first by `order`, ascending with nulls last.
 
-    The struct holds the `order` and `carry` columns under their own names; it is null if no row
-    satisfies `where`. Being a plain minimum, it is reduced before the shuffle, so a key with
-    billions of rows sends one row per input partition.
+    The struct holds these columns under their own names; it is null if no row satisfies `where`.
+    Being a plain minimum, it is reduced before the shuffle, so a key with billions of rows sends
+    one row per input partition.
     """
     keys = [part for name in order for part in (F.isnull(name).alias(f"{name}_is_null"), name)]
-    row = F.struct(*keys, *carry)
+    row = F.struct(*keys)
     return F.min(row if where is None else F.when(where, row))
 
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from twinarm.operators import audits, charts, independence, models, significance, summaries
 from twinarm.operators.populations import one_row_per_user
-from twinarm.scratch import staged, temporary_path
+from twinarm.scratch import checkpointed, staged, temporary_path
 from twinarm.sources.catalog import save_table, save_tables
 
 # The tables that are computed from the stored users, slowest first so that they start first.
@@ -32,26 +31,18 @@ def run_user_level_analysis(clean: DataFrame, countries: DataFrame, schema: str)
 
     Users are deduplicated once and stored, so all results describe the same users.
     """
-    spark = clean.sparkSession
-    preparation = {
-        "users": one_row_per_user,
-        "population_counts": audits.population_counts,
-        "duplicate_audit": audits.duplicate_audit,
+    totals = checkpointed(audits.preparation_totals(clean, countries))
+    users = save_table(one_row_per_user(clean, countries), schema, "users")
+    builders = {
+        **{name: partial(build, users) for name, build in USER_RESULTS.items()},
+        "population_counts": partial(audits.population_counts, totals),
+        "duplicate_audit": partial(audits.duplicate_audit, totals),
     }
-    stored = save_tables(spark, schema, {name: partial(build, clean, countries) for name, build in preparation.items()})
-    users = stored["users"]
-    save_tables(spark, schema, {name: partial(build, users) for name, build in USER_RESULTS.items()})
-
-    def rows_at(stage: str) -> Column:
-        return stored["population_counts"].where(F.col("stage") == stage).select("row_count").scalar()
+    save_tables(clean.sparkSession, schema, builders)
 
+    counts = (totals.select(name).scalar().alias(name) for name in ("clean_rows", "joined_rows", "duplicate_ids"))
     tested = significance.with_interval(significance.with_z_test(significance.count_arms(users)))
-    return tested.drop("lift_pct_points").select(
-        rows_at("ab_data_clean").alias("clean_rows"),
-        rows_at("joined").alias("joined_rows"),
-        stored["duplicate_audit"].select("duplicate_ids").scalar().alias("duplicate_ids"),
-        "*",
-    )
+    return tested.drop("lift_pct_points").select(*counts, "*")
 
 
 def train_and_score(users: DataFrame, schema: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 import re
 from collections import defaultdict
@@ -25,7 +26,7 @@ from twinarm.sources.files import Entry, Files
 logger = logging.getLogger(__name__)
 
 _TABLE_NAME = re.compile(r"[a-z0-9_]+")
-_FILE_ERRORS = (Py4JError, PySparkException, ValueError)
+_FILE_ERRORS = (Py4JError, PySparkException, csv.Error, ValueError)
 
 
 @dataclass
@@ -86,8 +87,10 @@ def _reported(loads: Sequence[FileLoad]) -> LoadReport:
 
 def _fail(loads: Sequence[FileLoad], error: Exception) -> None:
     logger.debug("could not load %s", [load.entry.path for load in loads], exc_info=error)
+    headline = str(getattr(error, "java_exception", error)).partition("\n")[0]
+    causes = re.findall(r"^Caused by: (.*)", str(error), re.MULTILINE)
     for load in loads:
-        load.error = str(getattr(error, "java_exception", error)).partition("\n")[0]
+        load.error = "; ".join([headline, *causes[-1:]])
 
 
 def _profile(spark: SparkSession, loads: Sequence[FileLoad], csv_format: CsvFormat) -> None:
@@ -106,16 +109,6 @@ def _profile(spark: SparkSession, loads: Sequence[FileLoad], csv_format: CsvForm
         load.profile = profile
 
 
-def _discover(files: Files, data_folder: str, extra_paths: Sequence[str]) -> list[Entry]:
-    in_folder = [entry for entry in files.children(data_folder) if entry.name.endswith(".csv")]
-    if not in_folder:
-        raise FileNotFoundError(f"no .csv files in {data_folder}")
-    extras = [files.find(path) for path in extra_paths]
-    if missing := [path for path, entry in zip(extra_paths, extras) if entry is None]:
-        raise FileNotFoundError(f"no such file: {', '.join(missing)}")
-    return [*sorted(in_folder, key=lambda entry: (entry.name.lower(), entry.path)), *extras]
-
-
 def _name_problem(load: FileLoad) -> str | None:
     if not _TABLE_NAME.fullmatch(load.table):
         return f"{load.table!r} is not a valid table name"
@@ -148,19 +141,17 @@ def _load_table(spark: SparkSession, loads: Sequence[FileLoad], schema: str, mod
         _fail(accepted, error)
 
 
-def load_folder(
+def load_files(
     spark: SparkSession,
-    data_folder: str,
-    extra_paths: Sequence[str] = (),
+    paths: Sequence[str],
     *,
     mode: str,
     schema: str = catalog.DEFAULT_SCHEMA,
     csv_format: CsvFormat = DEFAULT_FORMAT,
 ) -> LoadReport:
-    """Load the `.csv` files of a folder, by lowercased name, and then the extra paths.
+    """Load each file, in order, into the table named after it.
 
-    Each file goes to the table named after it, with types inferred from all of its values. Every
-    file is validated before its table is touched.
+    A file's types are inferred from all of its values, and it is validated before its table is touched.
 
     Args:
         mode: If the table exists, `replace` swaps its columns and rows for the file's, `append` adds
@@ -168,10 +159,14 @@ def load_folder(
 
     Raises:
         ValueError: The mode is unknown. Nothing has been loaded.
-        FileNotFoundError: The folder has no CSV file or an extra path is missing. Likewise.
+        FileNotFoundError: A path is missing. Nothing has been loaded.
     """
     catalog.check_mode(mode)
-    loads = [FileLoad(entry) for entry in _discover(Files(spark), data_folder, extra_paths)]
+    entries = list(map(Files(spark).find, paths))
+    if missing := [path for path, entry in zip(paths, entries) if entry is None]:
+        raise FileNotFoundError(f"no such file: {', '.join(missing)}")
+
+    loads = list(map(FileLoad, entries))
     catalog.create_schema(spark, schema)
     for load in loads:
         load.error = _name_problem(load)
@@ -185,6 +180,26 @@ def load_folder(
     return _reported(loads)
 
 
+def load_folder(
+    spark: SparkSession,
+    data_folder: str,
+    extra_paths: Sequence[str] = (),
+    *,
+    mode: str,
+    schema: str = catalog.DEFAULT_SCHEMA,
+    csv_format: CsvFormat = DEFAULT_FORMAT,
+) -> LoadReport:
+    """`load_files` for the `.csv` files directly in a folder, by lowercased name, and then the extra paths.
+
+    A folder that is missing or has no such file raises `FileNotFoundError`.
+    """
+    in_folder = [entry for entry in Files(spark).children(data_folder) if entry.name.endswith(".csv")]
+    if not in_folder:
+        raise FileNotFoundError(f"no .csv files in {data_folder}")
+    paths = [entry.path for entry in sorted(in_folder, key=lambda entry: (entry.name.lower(), entry.path))]
+    return load_files(spark, [*paths, *extra_paths], mode=mode, schema=schema, csv_format=csv_format)
+
+
 def append_new_exports(
     spark: SparkSession,
     folder: str,

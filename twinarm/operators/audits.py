@@ -40,37 +40,42 @@ def country_counts(countries: DataFrame) -> DataFrame:
     return countries.groupBy("country").count().orderBy(F.desc_nulls_first("country"))
 
 
-def population_counts(clean: DataFrame, countries: DataFrame) -> DataFrame:
-    """Rows, columns and distinct non-null user ids at each stage of preparation."""
-
-    def users_with(rows: str) -> Column:
-        return F.count(F.when(F.col(rows) > 0, F.col("user_id")))
+def preparation_totals(clean: DataFrame, countries: DataFrame) -> DataFrame:
+    """One row of counts, from one pass, that `population_counts` and `duplicate_audit` both present."""
 
-    def stage(rows: str, columns: int, users: str) -> dict[str, Column]:
-        return {"row_count": F.col(rows), "column_count": F.lit(columns), "distinct_users": F.col(users)}
+    def ids_with_more(rows: str, than: int) -> Column:
+        return F.count(F.when(F.col(rows) > than, F.col("user_id")))
 
-    totals = rows_per_user(clean, countries).agg(
+    return rows_per_user(clean, countries).agg(
         *(total(rows).alias(rows) for rows in ("clean_rows", "lookup_rows", "joined_rows")),
         F.count_if(F.col("clean_rows") > 0).alias("user_rows"),
-        users_with("clean_rows").alias("exposed_users"),
-        users_with("lookup_rows").alias("located_users"),
+        ids_with_more("clean_rows", than=0).alias("exposed_ids"),
+        ids_with_more("lookup_rows", than=0).alias("located_ids"),
+        ids_with_more("joined_rows", than=1).alias("duplicate_ids"),
+        F.lit(len(clean.columns)).alias("clean_columns"),
+        F.lit(len(countries.columns)).alias("lookup_columns"),
     )
-    width = len(clean.columns)
+
+
+def population_counts(totals: DataFrame) -> DataFrame:
+    """Rows, columns and distinct non-null user ids at each stage of preparation."""
+
+    def stage(rows: str, columns: Column, ids: str) -> dict[str, Column]:
+        return {"row_count": F.col(rows), "column_count": columns, "distinct_users": F.col(ids)}
+
+    width = F.col("clean_columns")
     stages = {
-        "ab_data_clean": stage("clean_rows", width, "exposed_users"),
-        "countries": stage("lookup_rows", len(countries.columns), "located_users"),
-        "joined": stage("joined_rows", width + 1, "exposed_users"),
-        "users": stage("user_rows", width + 2, "exposed_users"),
+        "ab_data_clean": stage("clean_rows", width, "exposed_ids"),
+        "countries": stage("lookup_rows", F.col("lookup_columns"), "located_ids"),
+        "joined": stage("joined_rows", width + 1, "exposed_ids"),
+        "users": stage("user_rows", width + 2, "exposed_ids"),
     }
     return totals.select(labelled_rows("stage", stages))
 
 
-def duplicate_audit(clean: DataFrame, countries: DataFrame) -> DataFrame:
-    """How many joined rows are surplus to one per user, and how many non-null ids they have."""
-    repeated = rows_per_user(clean, countries).where(F.col("joined_rows") > 1)
-    return repeated.agg(
-        total(F.col("joined_rows") - 1).alias("duplicate_rows"), F.count("user_id").alias("duplicate_ids")
-    )
+def duplicate_audit(totals: DataFrame) -> DataFrame:
+    """How many joined rows are surplus to one per user, and how many non-null ids have several."""
+    return totals.select((F.col("joined_rows") - F.col("user_rows")).alias("duplicate_rows"), "duplicate_ids")
 
 
 def repeated_ids(table: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from twinarm.functions.assignment import ARMS, TREATMENT, in_arm
 from twinarm.functions.distributions import chi_square_p_value, normal_p_value
 from twinarm.functions.durations import epoch_seconds, exact_seconds, seconds_between
 from twinarm.functions.proportions import ARM_TOTALS, pooled_size, pooled_variance, size
-from twinarm.functions.rows import first_row
 from twinarm.operators.cleaning import clean_exposures
 from twinarm.operators.joins import join_dimension
 from twinarm.operators.populations import home_countries
@@ -39,8 +38,8 @@ def first_visits(events: DataFrame, carry: Sequence[str] = ("group", "converted"
     return (
         attributable(events)
         .groupBy(*PARTICIPANT_KEY)
-        .agg(first_row(VISIT_ORDER, carry=carry).alias("first"))
-        .select(*PARTICIPANT_KEY, *(f"first.{name}" for name in (*VISIT_ORDER, *carry)))
+        .agg(F.min(F.struct(*VISIT_ORDER, *carry)).alias("first"))
+        .select(*PARTICIPANT_KEY, "first.*")
     )
 
 

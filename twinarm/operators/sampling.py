@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinarm.operators.audits import population_counts
+from twinarm.operators.audits import population_counts, preparation_totals
 from twinarm.scratch import checkpointed
 
 USERS_PER_STRATUM = 500
@@ -60,7 +60,7 @@ def preview_datasets(clean: DataFrame, countries: DataFrame, rows: int = PREVIEW
         lambda first, second: first.unionByName(second, allowMissingColumns=True),
         (extract.select(F.lit(name).alias("dataset"), "*") for name, extract in extracts.items()),
     )
-    sizes = population_counts(clean, countries).select(
+    sizes = population_counts(preparation_totals(clean, countries)).select(
         F.col("stage").alias("dataset"), F.col("row_count").alias("dataset_rows")
     )
     row_no = F.row_number().over(Window.partitionBy("dataset").orderBy("user_id"))

@@ -56,7 +56,7 @@ COUNTRY_COUNTS_SQL = """
 
 def population_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and distinct users at each stage of preparation."""
-    return audits.population_counts(*read_clean_and_countries(spark, data_dir))
+    return audits.population_counts(audits.preparation_totals(*read_clean_and_countries(spark, data_dir)))
 
 
 POPULATION_COUNTS_SQL = f"""
@@ -71,7 +71,7 @@ POPULATION_COUNTS_SQL = f"""
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much repeated user ids inflate the joined table."""
-    return audits.duplicate_audit(*read_clean_and_countries(spark, data_dir))
+    return audits.duplicate_audit(audits.preparation_totals(*read_clean_and_countries(spark, data_dir)))
 
 
 DUPLICATE_AUDIT_SQL = f"""

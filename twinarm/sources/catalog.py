@@ -89,7 +89,7 @@ def save_table(frame: DataFrame, schema: str, table: str, mode: str = REPLACE) -
     if exists and mode == APPEND:
         frame.select(*map(quoted, spark.table(name).columns)).write.insertInto(name)
     else:
-        folder = f"{spark.catalog.getDatabase(quoted(schema)).locationUri}/{table}-{uuid.uuid4().hex}"
+        folder = f"{spark.catalog.getDatabase(schema).locationUri}/{table}-{uuid.uuid4().hex}"
         frame.write.parquet(folder)
         if exists:
             spark.sql(f"DROP TABLE {name}")
@@ -134,5 +134,5 @@ def read_sql(
     for name, value in _AD_HOC_SETTINGS.items():
         session.conf.set(name, value)
     if schema:
-        session.catalog.setCurrentDatabase(quoted(schema))
+        session.catalog.setCurrentDatabase(schema)
     return session.sql(query, args=dict(parameters or {}))
