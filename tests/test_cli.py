@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import EXPORTS, assert_rows, write_files
+from tests.support import EXPORTS, assert_rows, settings, write_files
 from twinarm.cli import main
+from twinarm.plans.common import read_clean_and_countries
+from twinarm.sources.catalog import read_table, save_table
+from twinarm.sources.database import Database
 
 
 @pytest.fixture
@@ -34,8 +37,26 @@ def test_load_clean_and_query(run, schema, tmp_path):
     assert run("table", "missing", *in_schema)[0] == 1
 
 
-def test_decide_fails_without_its_exports(run, tmp_path):
+def test_report_and_analyse_work_from_the_stored_tables(run, spark, schema, rough_dir):
+    for name, table in zip(("ab_data_clean", "countries"), read_clean_and_countries(spark, rough_dir)):
+        save_table(table, schema, name)
+    assert f"{schema}.session_stats_by_country" in run("report", "--schema", schema)[1]
+    assert "ci_high_pct_points" in run("analyse", "--schema", schema)[1]
+
+
+def test_decide_needs_its_exports(run, tmp_path):
     assert run("decide", tmp_path, tmp_path / "work")[0] == 1
+    write_files(tmp_path, EXPORTS)
+    assert "roll_out" in run("decide", tmp_path, tmp_path / "work")[1]
+
+
+def test_push_and_pull_need_a_named_database(run, spark, schema):
+    save_table(spark.range(3), schema, "ids")
+    assert run("push", "ids", "--schema", schema)[0] == 1
+    with settings(spark, {"spark.twinarm.jdbc.url": Database.from_settings(spark).url}):
+        assert run("push", "ids", "--schema", schema) == (0, "")
+        assert run("pull", "ids", "--mode", "append", "--split-on", "id", "--schema", schema) == (0, "")
+    assert_rows(read_table(spark, "ids", schema=schema), [(0,), (1,), (2,)] * 2)
 
 
 def test_run_writes_a_plan_and_never_overwrites(run, spark, rough_dir, tmp_path):

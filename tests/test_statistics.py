@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from twinarm.functions.distributions import chi_square_p_value, normal_p_value,
 from twinarm.operators import charts, engagement, summaries
 from twinarm.operators.independence import country_tests, independence_test
 from twinarm.operators.power import retest_sample_size
+from twinarm.operators.quantiles import quantile, ranked, session_histogram
 from twinarm.operators.significance import ab_test_result, with_decision, with_holm, with_interval, with_z_test
 
 TOTALS = "control_users bigint, control_conversions bigint, treatment_users bigint, treatment_conversions bigint"
@@ -111,6 +113,13 @@ def test_medians_and_ranks_match_brute_force(spark):
     assert engagement.session_rank_test(users).first().u == sum((b > a) + (b == a) / 2 for a in old for b in new)
 
 
+def test_quantiles_are_exact_to_the_last_decimal(spark):
+    users = users_with_lengths(spark, control=[0.000001, 0.000002, 5, 999999999.5])
+    fractions = ["0", "0.25", "0.5", "0.999", "1"]
+    expected = ["0.000001", "0.00000175", "2.500001", "996999999.5165", "999999999.5"]
+    assert_rows(ranked(session_histogram(users, []), []).agg(*map(quantile, fractions)), [map(Decimal, expected)])
+
+
 def test_session_tests_are_undefined_when_every_length_is_the_same(spark):
     users = users_with_lengths(spark, control=[0.1] * 50, treatment=[0.1] * 70).repartition(7)
     assert_rows(engagement.session_rank_test(users), [(50, 70, 1750, 0.5, None, None)])

@@ -38,12 +38,12 @@ def quantile(fraction: str) -> Column:
 
     Positions count from zero, and one that falls between two users is interpolated linearly.
     """
-    position = (F.col("timed_overall") - 1) * F.lit(Decimal(fraction))
-    below, above = (
-        F.max(F.when(F.col("shorter") <= rank, F.col("seconds")))
-        for rank in (F.floor(position), F.ceil(position))
-    )
-    return below + (above - below) * F.max(position % 1)
+    # Ranks are counted in parts of one, so that no row needs decimal arithmetic.
+    numerator, parts = Decimal(fraction).as_integer_ratio()
+    position = (F.col("timed_overall") - 1) * numerator
+    beyond = F.col("shorter") * parts - position
+    below, above = (F.max(F.when(beyond < reach, F.col("seconds"))) for reach in (1, parts))
+    return below + (above - below) * (F.max(position % parts).cast("int") * F.lit(1 / Decimal(parts)))
 
 
 def mean_seconds() -> Column:
