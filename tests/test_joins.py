@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, executed_plan, settings, tuples
-from twinarm.operators.joins import fits_broadcast, join_dimension, salted_join
+from twinarm.operators.joins import fits_broadcast, join_dimension, narrowed_to, salted_join
 from twinarm.operators.running import with_running_max, with_running_sums
 from twinarm.sources.ordered import write_ordered
 
@@ -62,6 +62,12 @@ def test_a_dimension_is_broadcast_only_if_it_fits(frame):
     assert_rows(shuffled, tuples(join_dimension(rows, dimension, ["key"], "left")))
 
 
+def test_rows_are_narrowed_only_by_keys_that_can_be_broadcast(spark):
+    rows = spark.range(-2, 2)
+    assert_rows(narrowed_to(rows, spark.range(1)), [(0,)])
+    assert narrowed_to(rows, spark.range(1_000_000)) is rows
+
+
 def test_running_aggregates_cross_blocks_signs_and_null_groups(frame):
     rng = random.Random(0)
     rows, sums, maxima = [], [], []

@@ -124,6 +124,14 @@ def fits_broadcast(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bo
     return frame.agg(total(row_bytes)).first()[0] <= max_bytes
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a later join most of its shuffle by keeping only the rows with these keys, if they are few.
+
+    With too many keys to broadcast, that would cost a shuffle of its own, so all rows stay.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def join_dimension(
     rows: DataFrame,
     dimension: DataFrame,

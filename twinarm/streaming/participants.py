@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from twinarm.functions.durations import session_seconds
 from twinarm.functions.proportions import ARM_TOTALS, pooled_size, summed_arm_totals
 from twinarm.operators.cleaning import clean_exposures
-from twinarm.operators.follow_up import PARTICIPANT_KEY, VISIT_ORDER, attributable, first_visits
-from twinarm.operators.populations import home_countries
+from twinarm.operators.follow_up import PARTICIPANT_KEY, VISIT_ORDER, attributable, first_visits, with_home_country
+from twinarm.operators.joins import narrowed_to
 from twinarm.operators.significance import count_arms, with_z_test
 from twinarm.scratch import staged, temporary_path
 from twinarm.streaming.job import FeedJob
@@ -68,9 +68,9 @@ class LiveReadout(FeedJob):
         return attributable(clean_exposures(feed)).select(*_VISIT_COLUMNS)
 
     def process(self, batch: str, rows: DataFrame) -> None:
-        homes = home_countries(self._countries).join(rows.select("user_id").distinct(), "user_id", "left_semi")
+        countries = narrowed_to(self._countries, rows.select("user_id"))
         with temporary_path(self.spark, "arrivals") as path:
-            arrivals = staged(first_visits(rows).join(homes, "user_id", "left"), path)
+            arrivals = staged(with_home_country(first_visits(rows), countries), path)
             # The readout comes first: a replay can only compute it while the participants lack this batch.
             self.readout.replace(batch, self._readout_with(arrivals))
             self.participants.upsert(batch, arrivals)
