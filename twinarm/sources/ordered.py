@@ -22,11 +22,10 @@ def write_ordered(rows: DataFrame, order: Sequence[Column | str], path: str) ->
     the files before it, so only one count per file is ever gathered in one place.
     """
     spark = rows.sparkSession
-    # The last key lets a long run of identical rows be cut between tasks.
-    keys = [*order, "_origin"]
-    marked = rows.withColumn("_origin", F.spark_partition_id())
-    too_many = int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES
-    ranges = marked.repartitionByRange(MAX_FILES, *keys) if too_many else marked.repartitionByRange(*keys)
+    # The last key lets a long run of identical rows be cut between tasks. Such rows compress so well
+    # that adaptive execution would put the pieces together again, unless their number is fixed.
+    files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_FILES)
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *order, "_origin")
     ranges.sortWithinPartitions(*order).drop("_origin").write.option("maxRecordsPerFile", 0).parquet(path)
 
     stored = spark.read.schema(rows.schema).parquet(literal_pattern(path))
