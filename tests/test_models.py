@@ -79,6 +79,14 @@ def test_duration_model_recovers_from_overshooting_on_extreme_sessions(frame):
     assert_rows(models.logit_with_duration(users), dense_terms(users.toPandas(), minutes=True))
 
 
+def test_duration_model_keeps_its_precision_beside_a_session_of_months(frame):
+    rng = random.Random(0)
+    rows = [("A", rng.choice(ARMS), int(rng.random() < 0.2), round(rng.expovariate(1 / 600), 1)) for _ in range(500)]
+    for converted in (0, 1):
+        users = frame([*rows, ("A", "control", converted, 6e6)], USERS)
+        assert_rows(models.logit_with_duration(users), dense_terms(users.toPandas(), minutes=True))
+
+
 def test_opposite_extreme_effects_converge_to_the_fit_of_mllib(spark):
     users = users_from_cells(spark, {"A": (900, 1, 40, 39), "B": (30, 29, 500, 2), "C": (700, 3, 800, 790)})
     features = RFormula(formula="converted ~ group + country", stringIndexerOrderType="alphabetDesc")

@@ -150,7 +150,7 @@ def fit_shared_slopes(
 
     trial = totals.select("country", log_odds(pooled_rate()).alias("intercept"))
     broadcast = fits_broadcast(trial)
-    accepted, best = trial, -math.inf
+    accepted, best, has_settled = trial, -math.inf, False
     slopes, step, fraction = np.zeros(width), np.zeros(width), 1.0
     for _ in range(max_steps):
         trial_slopes = slopes + fraction * step
@@ -166,8 +166,10 @@ def fit_shared_slopes(
                 return None
             accepted, best = countries, sums.log_likelihood
             slopes, step, fraction = trial_slopes, covariance @ sums.score, 1.0
-            if abs(step @ sums.score) + sums.intercept_decrement < _DECREMENT_TOLERANCE:
+            if has_settled:
                 return Fit(slopes + step, covariance, _moved(accepted, step, fraction))
+            # One more pass follows: beside an extreme value, even a negligible step changes the covariance.
+            has_settled = abs(step @ sums.score) + sums.intercept_decrement < _DECREMENT_TOLERANCE
         else:
             fraction /= 2
         trial = _moved(accepted, step, fraction)
