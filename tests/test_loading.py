@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.support import EXPORTS, Stopped, assert_rows, stop_at_commit, tuples, write_files
+from twinarm.functions.csv_fields import CsvFormat
 from twinarm.jobs.decision import decide_from_exports
-from twinarm.jobs.loading import append_new_exports, load_folder
+from twinarm.jobs.loading import append_new_exports, load_files, load_folder
 from twinarm.sources.batch_table import BatchTable
 from twinarm.sources.catalog import read_table, table_exists
 
@@ -86,6 +87,18 @@ def test_a_folder_of_parts_is_one_export_if_their_headers_agree(spark, schema, l
     assert_rows(read_table(spark, "t", schema=schema, columns=["`c`", "a.b"]), [(2, 1), (4, 3)])
 
 
+def test_a_quoted_line_break_fails_the_file_unless_it_is_allowed(spark, schema, load, tmp_path):
+    files = {"data/t.csv": 'id,note\n1,"two\nlines, here"\n2,5" screen\n3,"a"",""b"\n'}
+    assert load("fail", files) == ["1 lines end inside quotes; allow multi-line fields to read them"]
+    load_files(spark, [f"{tmp_path}/data/t.csv"], mode="fail", schema=schema, csv_format=CsvFormat(multi_line=True))
+    assert_rows(read_table(spark, "t", schema=schema), [(1, "two\nlines, here"), (2, '5" screen'), (3, 'a","b')])
+
+
+def test_a_column_without_a_name_is_loaded(spark, schema, load):
+    assert load("append", {"data/t.csv": ",a\n0,x\n", "more/t.csv": "a,\ny,1\n"}) == [1, 1]
+    assert_rows(read_table(spark, "t", schema=schema), [(0, "x"), (1, "y")])
+
+
 def test_bad_arguments_abort_before_any_load(spark, schema, tmp_path):
     write_files(tmp_path, {"data/t.csv": "a\n1\n", "other/t.txt": "a\n1\n"})
     with pytest.raises(ValueError, match="mode must be"):

@@ -38,8 +38,10 @@ _INFINITY = r" *[+-]?(?i:inf|infinity) *"
 _BOOLEAN = r"(?i:true|false)"
 _DATE_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-# One field and its comma. Possessive repeats keep very long fields from overflowing the stack.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# Possessive repeats keep very long fields from overflowing the stack.
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD_AND_COMMA = rf'({_OPENED}"|[^,]*+),'
+_UNFINISHED_LINE = rf'(?:(?:{_OPENED}"|(?!")[^,]*+),)*+{_OPENED}'
 
 
 @dataclass(frozen=True)
@@ -73,10 +75,15 @@ def is_blank(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, still wearing their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line's last field opens a quote and does not close it."""
+    return line.contains('"') & _matches(line, _UNFINISHED_LINE)
+
+
 def unquoted(field: Column) -> Column:
     """A field without its wrapping quotes, and with doubled inner quotes made single."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

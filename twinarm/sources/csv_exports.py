@@ -26,6 +26,7 @@ from twinarm.sources.files import Entry, Files, literal_pattern
 
 _IRREGULAR = "_irregular_record"
 _SURPLUS = "surplus"
+_UNFINISHED = "unfinished"
 
 
 @dataclass(frozen=True)
@@ -52,11 +53,13 @@ class Profile:
     """What an export holds. Records with surplus fields are counted apart and not looked into.
 
     Attributes:
+        unfinished_lines: Lines that end inside a quoted field, where the format does not allow that.
         kinds: For each header position, how many values of each kind it has.
     """
 
     export: Export
     surplus_records: int = 0
+    unfinished_lines: int = 0
     kinds: dict[int, Counter] = field(default_factory=lambda: defaultdict(Counter))
 
     @property
@@ -76,6 +79,8 @@ class Profile:
 
     def record_problem(self, types: Iterable[tuple[str, str]]) -> str | None:
         """Why some record would lose a value when read as these types, if so."""
+        if self.unfinished_lines:
+            return f"{self.unfinished_lines} lines end inside quotes; allow multi-line fields to read them"
         if self.surplus_records:
             return f"{self.surplus_records} records have surplus fields"
         for name, data_type in types:
@@ -135,6 +140,11 @@ def _alike(exports: Iterable[Export]) -> Iterable[list[Export]]:
     return groups.values()
 
 
+def _export_uri(is_folder: bool) -> Column:
+    uri = F.col("_metadata.file_path")
+    return (F.left(uri, F.length(uri) - F.length("_metadata.file_name") - 1) if is_folder else uri).alias("export_uri")
+
+
 def _scan(spark: SparkSession, exports: Sequence[Export], csv_format: CsvFormat) -> DataFrame:
     """The records of exports with one header: unquoted `fields`, `has_surplus` and the `export_uri`."""
     header = exports[0].header
@@ -152,13 +162,10 @@ def _scan(spark: SparkSession, exports: Sequence[Export], csv_format: CsvFormat)
     )
     # Spark keeps the text of a record of another width, but does not say whether it is long or short.
     has_surplus = F.size(csv_fields.split_fields(F.col(_IRREGULAR))) > len(fields)
-    uri = F.col("_metadata.file_path")
-    if exports[0].is_folder:
-        uri = F.left(uri, F.length(uri) - F.length("_metadata.file_name") - 1)
     return records.select(
         F.array(*map(quoted, fields)).alias("fields"),
         (F.isnotnull(_IRREGULAR) & has_surplus).alias("has_surplus"),
-        uri.alias("export_uri"),
+        _export_uri(exports[0].is_folder),
     )
 
 
@@ -166,6 +173,14 @@ def _export_path() -> Column:
     return F.url_decode(F.replace("export_uri", F.lit("+"), F.lit("%2B")))
 
 
+def _unfinished_lines(spark: SparkSession, exports: Sequence[Export]) -> Iterator[DataFrame]:
+    """The lines that end inside quotes. Spark's reader would silently cut their records in two."""
+    for is_folder in (False, True):
+        if paths := [literal_pattern(export.path) for export in exports if export.is_folder == is_folder]:
+            lines = spark.read.text(paths).where(csv_fields.ends_inside_quotes(F.col("value")))
+            yield lines.select(_export_uri(is_folder), F.lit(0).alias("place"), F.lit(_UNFINISHED).alias("kind"))
+
+
 def profile_exports(
     spark: SparkSession, exports: Sequence[Export], csv_format: CsvFormat = DEFAULT_FORMAT
 ) -> list[Profile]:
@@ -175,14 +190,16 @@ def profile_exports(
     if groups:
         records = reduce(DataFrame.unionByName, (_scan(spark, group, csv_format) for group in groups))
         kind = F.when(F.col("has_surplus"), _SURPLUS).otherwise(csv_fields.value_kind(F.col("value"), csv_format))
-        counts = (
-            records.select("export_uri", "has_surplus", F.posexplode("fields").alias("place", "value"))
-            .groupBy("export_uri", "place", kind.alias("kind"))
-            .count()
-        )
+        values = records.select("export_uri", "has_surplus", F.posexplode("fields").alias("place", "value"))
+        findings = [values.select("export_uri", "place", kind.alias("kind"))]
+        if not csv_format.multi_line:
+            findings += _unfinished_lines(spark, [export for group in groups for export in group])
+        counts = reduce(DataFrame.unionByName, findings).groupBy("export_uri", "place", "kind").count()
         for path, place, kind_name, count in counts.select(_export_path(), "place", "kind", "count").collect():
             if kind_name == _SURPLUS:
                 profiles[path].surplus_records = count
+            elif kind_name == _UNFINISHED:
+                profiles[path].unfinished_lines = count
             else:
                 profiles[path].kinds[place][kind_name] = count
     return [profiles[export.path] for export in exports]
