@@ -75,11 +75,15 @@ class Files:
             reader.readLine(line)
         return line.toString().removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
 
-    def publish(self, path: str, line: str) -> None:
-        """Create a one-line file that appears either whole or not at all."""
+    def create(self, path: str, content: bytes) -> None:
+        """Create a file that appears either whole or not at all."""
         system, location = self._locate(path)
         draft = self._path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(system.create(draft, False)) as stream:
-            stream.write(f"{line}\n".encode())
+            stream.write(content)
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
+
+    def publish(self, path: str, line: str) -> None:
+        """Commit something by creating a one-line file."""
+        self.create(path, f"{line}\n".encode())
