@@ -2,7 +2,7 @@
 
 A sequence has three capacities: tokens, documents and attention cost, which under a per-document mask
 is the sum of its pieces' squared lengths. Pieces are placed longest first, each into the sequence that
-it fits in all three and that it leaves with the smallest weighted residual norm (Panigrahy et al.,
+it fits in all three and that suits it best by weighted residual norm or dot product (Panigrahy et al.,
 "Heuristics for Vector Bin Packing", 2011). Placing is sequential, so the pieces are dealt at random into
 shards of bounded size, each a small likeness of the corpus, and the shards are packed side by side.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,9 +28,11 @@ PIECES_PER_SHARD = 16_384
 
 _PIECE = {"piece": "int", "start": "bigint", "length": "bigint", "ids_crc32": "bigint", "ids": "array<int>"}
 
-# A capacity's weight is its share of the scarcest one's demand, to this power, so that slack ones only break ties.
 _SCARCITY_POWER = 16
 
+# No second plan is tried for one that is within this factor of the fewest sequences conceivable.
+_GOOD_ENOUGH = 1.01
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -81,28 +84,46 @@ def cut_into_pieces(encoded: DataFrame, end_id: int, capacity: Capacity = Capaci
     return encoded.select("doc_id", F.inline(cut("ids")))
 
 
-def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
-    """Place pieces that come longest first. Returns each one's sequence and offset; ties go to the older sequence."""
-    if len(lengths) and not 0 < lengths[-1] <= lengths[0] <= capacity.longest_piece:
-        raise ValueError(f"pieces must have from 1 to {capacity.longest_piece} tokens")
-    limits = np.array(capacity.limits)
-    demands = np.stack([lengths, np.ones_like(lengths), lengths**2], axis=1)
-    needed = demands.sum(axis=0) / limits
-    weights = (needed / needed.max(initial=1e-9)) ** _SCARCITY_POWER / limits.astype(float) ** 2
-
-    residuals, opened = np.tile(limits[:, None], len(lengths)), 0
-    sequences, offsets = np.empty((2, len(lengths)), np.int64)
-    for place, demand in enumerate(demands):
+def _residual_norm(residuals: np.ndarray, demand: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Favours the sequence that a piece leaves fullest. Slack capacities weigh so little that they only break ties."""
+    return ((needed / needed.max()) ** _SCARCITY_POWER * (residuals - demand) ** 2).sum(axis=0)
+
+
+def _misalignment(residuals: np.ndarray, demand: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Favours the sequence with most room of the kinds that a piece needs: the largest weighted dot product."""
+    return -(needed * residuals * demand).sum(axis=0)
+
+
+def _place(demands: np.ndarray, limits: np.ndarray, cost: Callable[..., np.ndarray], opened: int) -> np.ndarray:
+    """Put each demand, a column, into the cheapest open sequence that it fits, or else into a new one."""
+    residuals, needed = np.tile(limits, demands.shape[1]), demands.sum(axis=1, keepdims=True) / limits
+    placements = np.empty((2, demands.shape[1]), np.int64)
+    for place, demand in enumerate(demands.T[:, :, None]):
         roomy = np.flatnonzero(residuals[0, :opened] >= demand[0])
-        left = residuals[:, roomy] - demand[:, None]
-        norms = np.where((left >= 0).all(axis=0), (weights[:, None] * left * left).sum(axis=0), np.inf)
-        if norms.min(initial=np.inf) < np.inf:
-            chosen = roomy[norms.argmin()]
+        fitting = roomy[(residuals[:, roomy] >= demand).all(axis=0)] if len(roomy) else roomy
+        if len(fitting):
+            chosen = fitting[cost(residuals[:, fitting] / limits, demand / limits, needed).argmin()]
         else:
             chosen, opened = opened, opened + 1
-        sequences[place], offsets[place] = chosen, capacity.tokens - residuals[0, chosen]
-        residuals[:, chosen] -= demand
-    return sequences, offsets
+        placements[:, place] = chosen, limits[0, 0] - residuals[0, chosen]
+        residuals[:, chosen] -= demand[:, 0]
+    return placements
+
+
+def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
+    """Place pieces that come longest first. Returns their sequences and their offsets; ties go to the older sequence.
+
+    The residual norm is near perfect while one capacity is scarce. Where two are, it fills sequences in one
+    and strands the other, so the pieces are then also spread by dot product, and the better plan is kept.
+    """
+    if not 0 < lengths[-1] <= lengths[0] <= capacity.longest_piece:
+        raise ValueError(f"pieces must have from 1 to {capacity.longest_piece} tokens")
+    demands, limits = np.stack([lengths, np.ones_like(lengths), lengths**2]), np.array(capacity.limits)[:, None]
+    fewest = math.ceil((demands.sum(axis=1, keepdims=True) / limits).max())
+    plans = [_place(demands, limits, _residual_norm, opened=0)]
+    if plans[0][0].max() + 1 > _GOOD_ENOUGH * fewest:
+        plans.append(_place(demands, limits, _misalignment, opened=fewest))
+    return min(plans, key=lambda plan: len(np.unique(plan[0])))
 
 
 def pack(pieces: DataFrame, capacity: Capacity = Capacity(), pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
