@@ -27,7 +27,7 @@ _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-
 _ALPHABET = "".join(_CLASSES)
 _IN_TOKEN = "[A-Za-z0-9+/_-]"
 _CLASS_OF = {character: members for members in _CLASSES for character in members}
-_FALLBACK_WEIGHT = 0.25
+_FALLBACK_WEIGHT = 0.5
 
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]++)"""
 
@@ -61,13 +61,15 @@ class SecretModel:
 
     def evidence(self, token: Column) -> Column:
         """The log-likelihood ratio of a token; positive if it looks random."""
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
 
-        def add(so_far: Column, pair: Column) -> Column:
+        def cell(pair: Column) -> Column:
             row, column = (F.position(F.substring(pair, place, 1), F.lit(_ALPHABET)) - 1 for place in (1, 2))
-            return so_far + table[row * len(_ALPHABET) + column]
+            return row * len(_ALPHABET) + column
 
-        return F.aggregate(_transitions(token), F.lit(0.0), add)
+        def added_up(table: Column) -> Column:
+            return F.aggregate(_transitions(token), F.lit(0.0), lambda so_far, pair: so_far + table[cell(pair)])
+
+        return let(F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>"), added_up)
 
     @property
     def detector(self) -> Detector:
