@@ -123,7 +123,7 @@ class _Reader:
         elif tag in _EMPTY or tag in _TRANSPARENT or (attributes.endswith("/") and tag != "a"):
             if tag in ("br", "hr") and self._stack[-1][1]:
                 self.end_block()
-        elif is_hidden or tag in _UNREAD or not self._muted_names.isdisjoint(names):
+        elif is_hidden or tag in _UNREAD or self._open.get(tag) or not self._muted_names.isdisjoint(names):
             self._push(tag, None)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
