@@ -20,7 +20,11 @@ SCANS = {
     "dedup_sensitivity": (1, 1),
     "population_counts": (1, 1),
     "session_mean_test": (1, 0),
+    "session_stats": (1, 1),
+    "session_stats_by_country": (1, 1),
     "stratified_user_sample": (1, 1),
+    "time_on_page": (1, 1),
+    "time_on_page_by_country": (1, 1),
 }
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, tuples
+from twinarm.functions.durations import exact_micros, exact_seconds
 from twinarm.operators import audits, reports, summaries
 from twinarm.operators.cleaning import clean_exposures, rejected_exposures, relabel, with_durations
 from twinarm.operators.populations import one_row_per_user, weighted_outcomes
@@ -177,3 +178,16 @@ def test_session_stats_survive_squares_that_overflow_a_decimal(frame):
     stats = reports.session_stats(reports.duration_moments(rows)).first()
     assert stats.avg_seconds == half
     assert float(stats.stddev_seconds) == pytest.approx(half, rel=1e-11)
+
+
+@pytest.mark.parametrize("copies", [10_000, 15_000, 10**18])
+@pytest.mark.parametrize("durations", [("999999999:00", "999999999:01"), ("-999999950:-0.5", "-999999950:0.5")])
+def test_a_small_spread_of_huge_durations_is_exact_at_any_size(frame, durations, copies):
+    rows = frame([("control", 0, duration, copies) for duration in durations], WEIGHTED_SCHEMA)
+    assert reports.session_stats(reports.duration_moments(rows)).first().stddev_seconds == Decimal("0.50")
+
+
+def test_microseconds_equal_the_exact_seconds(spark):
+    field = "format_string('%d.%06d', hash(id, {0}) % 1000000000, pmod(hash({0}, id), 1000000))"
+    durations = spark.range(200_000).selectExpr(f"{field.format(1)} || ' : ' || {field.format(2)} AS timestamp")
+    assert durations.where(exact_micros() == exact_seconds() * 1_000_000).count() == 200_000

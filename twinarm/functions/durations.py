@@ -32,6 +32,18 @@ def exact_seconds(column: str = "timestamp", *, strict: bool = False) -> Column:
     return parsed.when(text.isNotNull(), F.raise_error(F.concat(F.lit("malformed duration: "), text)))
 
 
+def exact_micros(column: str = "timestamp") -> Column:
+    """`exact_seconds` in whole microseconds.
+
+    A field has at most fifteen digits, so a double tells it from its neighbours, and that is far cheaper
+    to parse than a decimal.
+    """
+    text = F.col(column)
+    fields = F.substring_index(text, ":", 1), F.substring_index(F.substring_index(text, ":", 2), ":", -1)
+    minutes, seconds = (F.rint(field.cast("double") * MICROS_PER_SECOND).cast("bigint") for field in fields)
+    return F.when(text.rlike(_DURATION), minutes * 60 + seconds)
+
+
 def session_seconds(column: str = "timestamp") -> Column:
     """`exact_seconds` in floating point."""
     return exact_seconds(column).cast("double")

@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinarm.functions.arithmetic import WHOLE_NUMBER, quotient, rounded_ratio
-from twinarm.functions.durations import MICROS_PER_SECOND, exact_seconds
-from twinarm.operators.joins import has_hot_key
+from twinarm.functions.durations import MICROS_PER_SECOND, exact_micros
 from twinarm.operators.populations import lookup_weights
 
 _ARM_AND_OUTCOME = ("group", "converted")
 
-# Below this, a sum of squares and everything derived from it fit in a 38-digit decimal.
-_MAX_EXACT_SQUARES = 9e37
+# A duration in microseconds is `high * _BASE + low`. Its square is kept as three products of those parts, each
+# with the factor that it stands for, because their sums fit a decimal for as many rows as can be counted.
+_BASE = 10**9
+_SQUARE_PARTS = {"high_high": _BASE**2, "high_low": 2 * _BASE, "low_low": 1}
 
 
 def conversion(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -38,64 +39,70 @@ def conversion(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _added_up(moments: DataFrame, by: Sequence[str], times: Column | int = 1) -> DataFrame:
+def _added_up(moments: DataFrame, by: Sequence[str], times: Column | None = None) -> DataFrame:
     """Merge rows of moments per `by`, arm and outcome, each counting `times` over."""
+    summed = ("weight", "timed", "micros", *_SQUARE_PARTS)
     return moments.groupBy(*by, *_ARM_AND_OUTCOME).agg(
         F.min("shortest").alias("shortest"),
         F.max("longest").alias("longest"),
-        *(F.sum(F.col(name) * times).alias(name) for name in ("weight", "timed", "micros", "rough_squares")),
-        F.try_sum(F.try_multiply("exact_squares", F.lit(times))).alias("exact_squares"),
+        *(F.sum(name if times is None else F.col(name) * times).alias(name) for name in summed),
+    )
+
+
+def _own_moments(rows: DataFrame) -> DataFrame:
+    """Each exposure as the moments of itself alone."""
+    micros = F.col("micros")
+    high, low = quotient(micros, F.lit(_BASE)), micros % _BASE
+    terms = dict(zip(("micros", *_SQUARE_PARTS), (micros, high * high, high * low, low * low)))
+    return rows.withColumn("micros", exact_micros()).withColumns(
+        {
+            "shortest": micros,
+            "longest": micros,
+            "weight": F.lit(1),
+            "timed": F.when(micros.isNotNull(), 1),
+            **{name: term.cast("decimal(18,0)") for name, term in terms.items()},
+        }
     )
 
 
 def duration_moments(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Summarise weighted exposures per `by`, arm and outcome, in figures that can be merged exactly.
 
-    These are their `weight`, the range of their durations, and the count, sum and sum of squares of
-    those in microseconds. Durations repeat a great deal, so each distinct text is parsed only once.
+    These are their `weight`, and the range, count, sum and sum of squares of their durations in microseconds.
     """
-    tally = rows.groupBy(*by, *_ARM_AND_OUTCOME, "timestamp").agg(F.sum("weight").alias("times"))
-    seconds = F.col("seconds")
-    micros = (seconds * MICROS_PER_SECOND).cast("decimal(18,0)")
-    one_row = {
-        "shortest": seconds,
-        "longest": seconds,
-        "weight": F.lit(1),
-        "timed": F.when(seconds.isNotNull(), 1),
-        "micros": micros,
-        "exact_squares": micros * micros,
-        "rough_squares": F.pow(micros, 2),
-    }
-    return _added_up(tally.withColumn("seconds", exact_seconds()).withColumns(one_row), by, F.col("times"))
+    return _added_up(_own_moments(rows.withColumnRenamed("weight", "times")), by, F.col("times"))
 
 
 def joined_moments(clean: DataFrame, countries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows of `duration_moments` that together cover the exposures inner-joined to the lookup.
+    """The `duration_moments` of the exposures inner-joined to the lookup, from one scan of each.
 
-    An ordinary user has about one exposure, which is cheaper to join than to summarise. A busy user
-    is summarised first, so their exposures are neither shuffled nor repeated for each of their countries.
+    Both sides are summarised per user before they are shuffled, so even the busiest user brings a
+    handful of rows to the join, and one with many rows on both sides costs their sum and not their product.
     """
-    is_busy = has_hot_key(clean, ["user_id"])
-    lookup = lookup_weights(countries, by)
-    ordinary = duration_moments(clean.where(~is_busy).join(lookup.hint("merge"), "user_id"), by)
-    per_busy_user = duration_moments(clean.where(is_busy).withColumn("weight", F.lit(1)), ["user_id"])
-    busy = per_busy_user.join(lookup.where(is_busy).withColumnRenamed("weight", "times"), "user_id")
-    return ordinary.unionByName(_added_up(busy, by, F.col("times")))
+    per_user = _added_up(_own_moments(clean), ["user_id"])
+    lookup = lookup_weights(countries, by).withColumnRenamed("weight", "times")
+    return _added_up(per_user.join(lookup.hint("merge"), "user_id"), by, F.col("times"))
 
 
 def _sample_deviation() -> Column:
     """The sample standard deviation in seconds, from `duration_moments`.
 
-    The squares are centred on the whole part of the mean in integer arithmetic, so no digits cancel.
-    Floating point takes over only for sums of squares that no decimal can hold.
+    The variance is the mean square less the squared mean. Both are divided out into whole numbers and
+    remainders and subtracted as such, so no digits cancel, whatever the durations and their number.
     """
-    timed, micros, rough_squares = F.col("timed"), F.col("micros"), F.col("rough_squares")
-    whole_mean = quotient(micros, timed).cast(WHOLE_NUMBER)
-    remainder = micros - whole_mean * timed
-    exact = F.col("exact_squares") - whole_mean * (micros + remainder) - F.pow(remainder, 2) / timed
-    rough = F.greatest(rough_squares - F.pow(micros, 2) / timed, F.lit(0.0))
-    centred = F.when(rough_squares < _MAX_EXACT_SQUARES, exact).otherwise(rough)
-    deviation = F.when(timed > 1, F.sqrt(centred / (timed - 1)) / MICROS_PER_SECOND)
+    timed = F.col("timed")
+
+    def divided(total: Column) -> tuple[Column, Column]:
+        return quotient(total, timed).cast(WHOLE_NUMBER), (total % timed).cast(WHOLE_NUMBER)
+
+    mean, mean_rest = divided(F.col("micros"))
+    whole, rest = -mean * mean, -2 * mean * mean_rest
+    for name, factor in _SQUARE_PARTS.items():
+        part, part_rest = divided(F.col(name))
+        whole, rest = whole + part * factor, rest + part_rest * factor
+    carried, rest = divided(rest)
+    variance = (whole + carried) + rest.cast("double") / timed - F.pow(mean_rest.cast("double") / timed, 2)
+    deviation = F.when(timed > 1, F.sqrt(F.greatest(variance, F.lit(0.0)) * timed / (timed - 1)) / MICROS_PER_SECOND)
     # Cutting off the root's last bits lets a deviation that is exactly a half be seen as one.
     return deviation.cast("decimal(28,10)")
 
@@ -113,13 +120,15 @@ def time_on_page(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def session_stats(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per arm and outcome: range, mean and sample deviation of the durations, to two decimals."""
-    hundredths = "decimal(18,2)"
-    timed_micros = F.col("timed").cast(WHOLE_NUMBER) * MICROS_PER_SECOND
+
+    def in_seconds(micros: str, count: Column) -> Column:
+        return rounded_ratio(F.col(micros), count.cast(WHOLE_NUMBER) * MICROS_PER_SECOND, precision=18, scale=2)
+
     return _by_arm_and_outcome(
         moments,
         by,
-        F.col("shortest").cast(hundredths).alias("min_seconds"),
-        F.col("longest").cast(hundredths).alias("max_seconds"),
-        rounded_ratio(F.col("micros"), timed_micros, precision=18, scale=2).alias("avg_seconds"),
-        _sample_deviation().cast(hundredths).alias("stddev_seconds"),
+        in_seconds("shortest", F.lit(1)).alias("min_seconds"),
+        in_seconds("longest", F.lit(1)).alias("max_seconds"),
+        in_seconds("micros", F.col("timed")).alias("avg_seconds"),
+        _sample_deviation().cast("decimal(18,2)").alias("stddev_seconds"),
     )
