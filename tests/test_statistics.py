@@ -91,7 +91,9 @@ def test_tail_probabilities_match_closed_forms(frame):
     for point, row in zip(points, tails.collect()):
         normal = math.erfc(point / math.sqrt(2))
         cauchy, two_degrees = 1 - 2 * math.atan(point) / math.pi, 1 - point / math.sqrt(2 + point**2)
-        assert tuple(row) == pytest.approx((normal, math.exp(-point / 2), cauchy, two_degrees, normal), rel=1e-9, abs=0)
+        # Fisher's expansion: far out, even so many degrees of freedom differ from the normal in the seventh digit.
+        many = normal + math.exp(-(point**2) / 2) / math.sqrt(2 * math.pi) * (point**3 + point) / 2e12
+        assert tuple(row) == pytest.approx((normal, math.exp(-point / 2), cauchy, two_degrees, many), rel=1e-9, abs=0)
 
 
 def test_box_plot_interpolates_and_counts_a_value_on_a_fence_as_inside(spark):

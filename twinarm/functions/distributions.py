@@ -11,8 +11,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From here on Student's t equals the normal distribution more closely than it can be evaluated.
-_NORMAL_DEGREES_OF_FREEDOM = 1e9
+# A p-value below this says nothing: the approximations behind it do not hold that far out.
+SMALLEST_P_VALUE = 1e-12
+
+# The grid of the double-exponential rule (Takahasi and Mori, 1974), as steps of 1/32 from -4.5 to 4.
+_QUADRATURE_STEP = 1 / 32
+_QUADRATURE_POINTS = (-144, 128)
 
 
 def _special(java_class: str, method: str, *arguments: Column) -> Column:
@@ -35,11 +39,25 @@ def chi_square_p_value(statistic: Column, degrees_of_freedom: Column) -> Column:
 
 
 def student_p_value(t: Column, degrees_of_freedom: Column) -> Column:
-    """The chance that a value from Student's distribution is further from zero than `t`."""
-    square, half, shape = t * t, F.lit(0.5), degrees_of_freedom / 2
-    spread = degrees_of_freedom + square
-    return (
-        F.when(degrees_of_freedom > _NORMAL_DEGREES_OF_FREEDOM, normal_p_value(t))
-        .when(square < 1, 1 - _special("Beta", "regularizedBeta", square / spread, half, shape))
-        .otherwise(_special("Beta", "regularizedBeta", degrees_of_freedom / spread, shape, half))
-    )
+    """The chance that a value from Student's distribution is further from zero than `t`.
+
+    With `a` half the degrees of freedom and `u = log(1 + t² / 2a)`, the tail is proportional to the
+    integral of `exp(-a v) / sqrt(1 - exp(-v))` from `u` on. Unlike the incomplete beta function, whose
+    argument rounds to 1 in a large sample, that keeps twelve digits for any degrees of freedom.
+    """
+    shape = degrees_of_freedom / 2
+
+    def integral(start: Column) -> Column:
+        def add_point(so_far: Column, number: Column) -> Column:
+            point = number * _QUADRATURE_STEP
+            beyond = F.exp(point - F.exp(-point))
+            return so_far + beyond * (1 + F.exp(-point)) * F.exp(-beyond) / F.sqrt(-F.expm1(-start - beyond / shape))
+
+        return F.exp(-shape * start) * F.aggregate(F.sequence(*map(F.lit, _QUADRATURE_POINTS)), F.lit(0.0), add_point)
+
+    return integral(F.log1p(t * t / degrees_of_freedom)) / integral(F.lit(0.0))
+
+
+def zero_if_negligible(p_value: Column) -> Column:
+    """The p-value, or 0 if it is below `SMALLEST_P_VALUE`."""
+    return F.when(p_value < SMALLEST_P_VALUE, 0.0).otherwise(p_value)
