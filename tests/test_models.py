@@ -161,3 +161,11 @@ def test_saved_scores_add_up_to_the_conversions_of_each_arm_and_country(spark, s
     assert scores.dropna().groupby("country").own.sum().to_dict() == pytest.approx({"US": 14, "UK": 18})
     assert read_table(spark, "conversion_model", schema=schema).count() == 2
     assert read_table(spark, "conversion_scores", schema=schema).count() == 177
+
+
+@pytest.mark.parametrize("model", [models.logit_group_country, models.logit_with_duration])
+def test_all_of_many_countries_left_out_are_saved(spark, caplog, model):
+    rare = {f"{'a long name ' * 9}{number}": (1, 0, 1, 0) for number in range(100)}
+    model(users_from_cells(spark, {"US": (9, 3, 9, 4), **rare}).selectExpr("*", "user_id % 2 * 1d AS session_seconds"))
+    path = caplog.text.partition("left out of the model: 100, all listed in ")[2].partition(",")[0]
+    assert {row.country for row in spark.read.parquet(path).collect()} == set(rare)

@@ -2,7 +2,7 @@
 
 Only users with `converted` 0 or 1 are fitted. Models with a country term use the countries that
 have both outcomes in both arms, because any other would drive a coefficient to infinity; those left
-out are logged, and `countries_left_out` lists them. The baselines are the control arm and the first
+out are saved in a folder that the log names. The baselines are the control arm and the first
 country in byte order. Users are reduced to counts first, which leaves the likelihood unchanged.
 """
 
@@ -13,12 +13,12 @@ import reprlib
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from twinarm.functions.arithmetic import log_odds, logistic
 from twinarm.functions.assignment import ARMS, CONTROL, TREATMENT, in_arm
-from twinarm.functions.distributions import chi_square_p_value, normal_p_value
+from twinarm.functions.distributions import chi_square_p_value, normal_p_value, zero_if_negligible
 from twinarm.functions.durations import SECONDS_TYPE
 from twinarm.functions.proportions import (
     arm_totals,
@@ -34,7 +34,7 @@ from twinarm.functions.rows import labelled_rows
 from twinarm.operators.joins import join_dimension
 from twinarm.operators.logistic import MAX_STEPS, Fit, fit_arm_effects, fit_shared_slopes, with_fitted_rates
 from twinarm.operators.significance import count_arms
-from twinarm.scratch import checkpointed, staged, temporary_path
+from twinarm.scratch import checkpointed, scratch_path, staged, temporary_path
 from twinarm.session import local_frame
 
 logger = logging.getLogger(__name__)
@@ -44,18 +44,15 @@ ARM_TERM = f"C(group)[T.{TREATMENT}]"
 DURATION_TERM = "session_minutes"
 TERMS_SCHEMA = "term string, coef double, std_err double, p_value double, n_obs bigint"
 
-# A model's p-value below this is reported as 0: the normal approximation says nothing that far out.
-SMALLEST_P_VALUE = 1e-12
+_EXAMPLES_IN_A_WARNING = 5
 
-_NAMES_IN_A_WARNING = 30
 
-
-def _warn_about(names: DataFrame, message: str) -> None:
-    """Log the first rows of `names`, if it has any."""
-    found = [", ".join(map(reprlib.repr, row)) for row in names.take(_NAMES_IN_A_WARNING + 1)]
-    if found:
-        more = " and more" if len(found) > _NAMES_IN_A_WARNING else ""
-        logger.warning("%s: %s%s", message, "; ".join(found[:_NAMES_IN_A_WARNING]), more)
+def _warn_about(findings: DataFrame, message: str) -> None:
+    """Save all rows of `findings`, if it has any, and log their number, their folder and a few examples."""
+    if examples := [", ".join(map(reprlib.repr, row)) for row in findings.take(_EXAMPLES_IN_A_WARNING)]:
+        path, written = scratch_path(findings.sparkSession, "model-findings"), Observation()
+        findings.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        logger.warning("%s: %d, all listed in %s, such as %s", message, written.get["rows"], path, "; ".join(examples))
 
 
 def _binary(users: DataFrame) -> DataFrame:
@@ -79,9 +76,10 @@ def _country_totals(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _estimable(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Keep the per-country totals that a model can use, and log the others."""
+    """Keep the per-country totals that a model can use, and report the others."""
     reason = _exclusion_reason()
-    _warn_about(totals.where(reason.isNotNull()).select(*by, "country"), "countries left out of the model")
+    left_out = totals.where(reason.isNotNull()).select(*by, "country", reason.alias("reason"))
+    _warn_about(left_out, "countries left out of the model")
     return totals.where(reason.isNull())
 
 
@@ -124,7 +122,7 @@ def _additive_log_likelihood() -> Column:
 
 
 def _floored(p_value: Column) -> Column:
-    return F.when(p_value < SMALLEST_P_VALUE, 0.0).otherwise(p_value)
+    return zero_if_negligible(p_value)
 
 
 def _wald_p_value(coef: Column, variance: Column) -> Column:
