@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import statistics
 from itertools import accumulate
 from pathlib import Path
 
@@ -48,6 +49,22 @@ def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, hot_side, hot
         assert largest_partition_share(salted_join(left, right, ["id"], "left", rows_per_salt=1_000)) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_spreads_a_key_that_multiplies_even_if_its_rows_are_identical(spark, how):
+    rows = spark.range(0, 204_000, 1, 1).selectExpr("greatest(id - 3999, 0) AS id")
+    sizes = [size for _, size in salted_join(rows, rows, ["id"], how).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000**2 + 200_000
+    assert len(sizes) == 8 and max(sizes) < 3 * statistics.median(sizes)
+
+
+def test_salted_join_stays_even_with_thousands_of_hot_keys(spark):
+    rows = spark.range(60_000).selectExpr("if(id < 2000, -1, id % 2000) AS id")
+    joined = salted_join(rows, rows, ["id"], rows_per_salt=100)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000**2 + 2_000 * 29**2
+    assert len(sizes) == 8 and max(sizes) < 2 * statistics.median(sizes)
+
+
 def test_salted_join_refuses_other_join_types(spark):
     with pytest.raises(ValueError, match="inner or left"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampNTZType
 
 from twinarm.functions.arithmetic import total
+from twinarm.sources.catalog import quoted
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 16_384
 ROWS_PER_SALT = 20_000
 
-# Keys are counted at the rate that sees this many rows of one salt's worth.
-_PROBED_ROWS_PER_SALT = 20
+# Keys are counted at the rate that sees this many rows of one salt's worth. A key whose two sides multiply
+# to many salts' worth is then seen on at least one of them.
+_PROBED_ROWS_PER_SALT = 400
+
+# Of the keys in order of their output, the n-th has at most 1/n of it. So past this many for each task,
+# no key is worth splitting, and none is worth more salts than that.
+_SHARES_PER_TASK = 16
 
 # What a row costs in a broadcast hash table, besides the contents of its strings and arrays.
 _BYTES_PER_ROW = 48
@@ -29,52 +32,63 @@ _FIXED_WIDTH = (BooleanType, NumericType, TimestampNTZType)
 Salts = dict[int, int]
 
 
-def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str], rows_per_salt: int) -> tuple[Salts, Salts]:
-    """The heaviest keys of the left and of the right side. A key goes to the side where it is heavier."""
+def _hot_keys(sides: Sequence[DataFrame], on: Sequence[str], rows_per_salt: int) -> tuple[Salts, Salts, bool]:
+    """The keys with most output, each under the side where it has more rows, and whether any repeats on both."""
     probe_rate = min(1.0, _PROBED_ROWS_PER_SALT / rows_per_salt)
+    shares = _SHARES_PER_TASK * int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = (
-        side.select(*on).sample(probe_rate, seed=0).select(F.xxhash64(*on).alias("digest"), F.lit(place).alias("side"))
+        side.select(*on).sample(probe_rate, place).select(F.xxhash64(*on).alias("digest"), F.lit(place).alias("side"))
         for place, side in enumerate(sides)
     )
-    on_left, on_right = (F.count_if(F.col("side") == place) for place in (0, 1))
-    needed = F.ceil(F.greatest(on_left, on_right) / (probe_rate * rows_per_salt))
+    on_left, on_right = (F.count_if(F.col("side") == place) / probe_rate for place in (0, 1))
+    more, fewer = F.greatest(on_left, on_right), F.least(on_left, on_right)
+    # The lighter side may have rows that the probe passed over, and spare salts cost little.
+    unseen = 1 / probe_rate if len(sides) > 1 else 1
+    needed = F.least(F.ceil(more * (fewer + unseen) / rows_per_salt), F.ceil(more), F.lit(shares))
     heaviest = (
         reduce(DataFrame.union, probes)
         .groupBy("digest")
-        .agg(needed.alias("salts"), (on_right > on_left).cast("int").alias("side"))
+        .agg(
+            needed.alias("salts"),
+            (on_right > on_left).cast("int").alias("side"),
+            (fewer * probe_rate > 1).alias("multiplies"),
+            (more * F.greatest(fewer, F.lit(1))).alias("output"),
+        )
         .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"))
-        .take(MAX_HOT_KEYS)
+        .orderBy(F.desc("output"))
+        .take(shares)
     )
     hot = ({}, {})
-    for digest, salts, side in heaviest:
-        hot[side][digest] = min(salts, MAX_SALTS)
-    return hot
-
-
-def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
-    """Estimate which keys are hot among the rows, and return a predicate, never null, that is true for those."""
-    hot, _ = _hot_keys([rows], on, ROWS_PER_SALT)
-    return F.xxhash64(*on).isin(list(hot))
+    for key in heaviest:
+        hot[key.side][key.digest] = key.salts
+    return *hot, any(key.multiplies for key in heaviest)
 
 
 def _salt_count(on: Sequence[str], hot: Salts) -> Column:
     """The number of salts of the row's key: 1 unless it is among the hot ones."""
-    if not hot:
-        return F.lit(1)
-    digest, counts = F.xxhash64(*on), F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
-    return F.when(digest.isin(*hot), counts[digest]).otherwise(1)
+    digest = f"xxhash64({', '.join(map(quoted, on))})"
+    counts = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
+    return F.expr(f"if({digest} IN ({', '.join(f'{key}L' for key in hot)}), map({counts})[{digest}], 1)")
 
 
-def _with_salt(rows: DataFrame, on: Sequence[str], hot_here: Salts, hot_opposite: Salts) -> DataFrame:
+def _with_salt(rows: DataFrame, on: Sequence[str], hot_here: Salts, hot_opposite: Salts, multiplies: bool) -> DataFrame:
     """Deal the rows of this side's hot keys out over their salts, and repeat the opposite side's for each.
 
-    Rows are dealt by their values and the partition that they come from. That separates even
-    identical rows, and a task that is run again deals its rows the same way in whatever order.
+    A task that is run again must deal its rows the same way in whatever order they come. So they are
+    dealt by their values and their partition. That leaves one partition's identical rows together, which
+    matters only if the join multiplies them; then they are sorted, so that they can be dealt in turn.
     """
-    copies = F.explode(F.sequence(F.lit(0), _salt_count(on, hot_opposite) - 1)) if hot_opposite else F.lit(0)
-    dealt = F.pmod(F.hash(F.spark_partition_id(), "*"), _salt_count(on, hot_here)) if hot_here else F.lit(0)
-    return rows.withColumn("_salt", copies).withColumn("_salt", F.col("_salt") + dealt)
+    dealt = F.lit(0)
+    if hot_here:
+        salts, lot = _salt_count(on, hot_here), F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+        if multiplies:
+            rows = rows.sortWithinPartitions(F.when(salts > 1, F.xxhash64(*map(quoted, rows.columns))))
+            lot = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+        dealt = F.pmod(lot, salts).cast("int")
+    rows = rows.withColumn("_salt", dealt)
+    if not hot_opposite:
+        return rows
+    return rows.withColumn("_salt", F.explode(F.sequence("_salt", F.col("_salt") + _salt_count(on, hot_opposite) - 1)))
 
 
 def salted_join(
@@ -94,7 +108,7 @@ def salted_join(
     Args:
         how: `inner` or `left`.
         right_is_aggregated: The right side has few rows per key, so the first pass skips it.
-        rows_per_salt: About how many rows of one key a task should get.
+        rows_per_salt: About how many joined rows of one key a task should make.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be inner or left, not {how!r}")
@@ -103,12 +117,17 @@ def salted_join(
     if how == "inner":
         left = left.dropna(subset=on)
 
-    hot_on_left, hot_on_right = _hot_keys([left] if right_is_aggregated else [left, right], on, rows_per_salt)
+    sides = [left] if right_is_aggregated else [left, right]
+    hot_on_left, hot_on_right, multiplies = _hot_keys(sides, on, rows_per_salt)
     if not (hot_on_left or hot_on_right):
         return left.join(right.hint("merge"), on, how)
 
-    left = _with_salt(left, on, hot_on_left, hot_on_right)
-    right = _with_salt(right, on, hot_on_right, hot_on_left).withColumn("_matched", F.lit(True))
+    left = _with_salt(left, on, hot_on_left, hot_on_right, multiplies)
+    right = _with_salt(right, on, hot_on_right, hot_on_left, multiplies).withColumn("_matched", F.lit(True))
+    if multiplies:
+        # Adaptive execution sees only the input, and would put the salts together again unless their tasks are fixed.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = (side.repartition(tasks, *on, "_salt") for side in (left, right))
     joined = left.join(right.hint("merge"), [*on, "_salt"], how)
     if how == "left" and hot_on_right:
         # A left row is only repeated for a key that the right side has, so it matches under another salt.
