@@ -14,6 +14,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,6 +47,15 @@ EXPORTS = {
     "countries.csv": "Country,User ID\nUS,1\nUK,1\n",
 }
 
+# The same exposures, each with a note of two lines, and a lookup that places the returning user in Namibia.
+NOTED_EXPORTS = {
+    "ab_data.csv": "".join(
+        f'{line},"a ""b""\nc,d"\n' if number else f"{line},note\n"
+        for number, line in enumerate(EXPORTS["ab_data.csv"].splitlines())
+    ),
+    "countries.csv": "user_id,country\n0,NA\n",
+}
+
 
 def start_spark(folder: Path) -> SparkSession:
     """A small local session. Its zone has daylight saving, which no result may depend on."""
@@ -104,6 +114,13 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a frame that needs no shuffle, and return how many rows its scans handed on before any filter."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(place).metrics().apply("numOutputRows").value() for place in range(leaves.size()))
+
+
 def users_from_cells(spark: SparkSession, cells: Mapping[str, tuple[int, int, int, int]]) -> DataFrame:
     """One row per user from counts laid out like `LARGE_TEST`."""
     arms = [(country, "control", *counts[:2]) for country, counts in cells.items()]
@@ -134,7 +151,9 @@ def write_files(folder: Path, texts: Mapping[str, str]) -> None:
 
 
 def shared_tables(scale: str) -> str:
-    """The folder of generated tables at one scale."""
+    """The folder of generated tables at one scale. Without one, the test that asks is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of generated tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -18,14 +18,11 @@ ORDERED = {
 @pytest.fixture(scope="module")
 def comparisons(request, spark, rough_dir, tmp_path_factory):
     """The selected comparisons, run a few at a time because each keeps only one core busy."""
-    folders = {
-        "generated": shared_tables("sf0.001"),
-        "rough": rough_dir,
-        "empty": write_inputs(tmp_path_factory.mktemp("empty"), {}),
-    }
+    own_folders = {"rough": rough_dir, "empty": write_inputs(tmp_path_factory.mktemp("empty"), {})}
 
     def compare(name, data):
-        assert_matches_sql(PLANS[name](spark, folders[data]), STATEMENTS[name], folders[data], ordered=name in ORDERED)
+        folder = own_folders.get(data) or shared_tables("sf0.001")
+        assert_matches_sql(PLANS[name](spark, folder), STATEMENTS[name], folder, ordered=name in ORDERED)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:

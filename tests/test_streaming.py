@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.rough_data import rough_tables
-from tests.support import STATEMENTS, assert_matches_sql, assert_rows, stop_at_commit, write_rows
+from tests.support import STATEMENTS, assert_matches_sql, assert_rows, rows_scanned, stop_at_commit, write_rows
 from twinarm.plans.common_sql import PAGE_MATCHES_ARM
 from twinarm.plans.registry import PLANS
+from twinarm.sources.batch_table import BatchTable
 from twinarm.sources.inputs import SCHEMAS, input_path, read_input, stream_input
 from twinarm.streaming.country_join import CountryJoin
 from twinarm.streaming.ingest import CleanExposures, CsvIngest
@@ -102,3 +103,31 @@ def test_a_late_earlier_exposure_moves_a_user_to_the_other_arm(spark, frame, tmp
     readout = job.catch_up(stream_input(spark, data_dir, "ab_feed", files_per_batch=1))
     assert "1" in job.readout
     assert_rows(readout, [(9, "US", 0, 1, 0, 0, None, None, None)])
+
+
+@pytest.mark.parametrize("batches_per_compaction", [64, 4])
+def test_a_small_batch_reads_little_of_the_history_even_with_an_old_redelivery(
+    spark, tmp_path, monkeypatch, batches_per_compaction
+):
+    def events(*numbers):
+        moments = (datetime(2025, 1, 1) + timedelta(seconds=number) for number in numbers)
+        return [(n, 1, n, None, "control", "old_page", 0, at, None, at) for n, at in zip(numbers, moments)]
+
+    monkeypatch.setattr(FeedJob, "batches_per_compaction", batches_per_compaction)
+    data_dir, folder = str(tmp_path / "in"), tmp_path / "state"
+    for delivery in range(5):
+        deliver(data_dir, "ab_feed", delivery, events(*range(40_000 * delivery, 40_000 * (delivery + 1))))
+    PLANS["stream_clean_exposures"](spark, data_dir, str(folder), files_per_batch=1)
+
+    read_near, consulted = BatchTable.read_near, []
+
+    def recorded(table, rows):
+        consulted.append(read_near(table, rows))
+        return consulted[-1]
+
+    monkeypatch.setattr(BatchTable, "read_near", recorded)
+    deliver(data_dir, "ab_feed", 5, events(-9, 7, *range(200_000, 200_020)))
+    assert PLANS["stream_clean_exposures"](spark, data_dir, str(folder)).count() == 200_021
+    assert 0 < sum(map(rows_scanned, consulted)) < 20_000
+    assert len({Path(file).parent for stored in consulted for file in stored.inputFiles()}) == 1
+    assert max((folder / "clean/commits").glob("*.json")).read_text().count('"batches": ["') == 1

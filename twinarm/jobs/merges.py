@@ -1,7 +1,8 @@
 """Tables with one row per user that are kept current batch by batch.
 
 Each batch has a name. One that is offered again changes nothing, a stopped merge leaves the last
-complete table readable, and the result does not depend on how rows were cut into batches.
+complete table readable, and the result does not depend on how rows were cut into batches. The names
+made here carry a digest of their backlog, so that a different backlog is never taken for a repeat.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from twinarm.functions.arithmetic import total
@@ -18,25 +19,45 @@ from twinarm.functions.rows import first_row
 from twinarm.operators.cleaning import clean_exposures
 from twinarm.operators.populations import EXPOSURE_ORDER
 from twinarm.sources.batch_table import BatchTable
+from twinarm.sources.files import Files, literal_pattern
+
+
+def _digest(rows: DataFrame) -> Column:
+    """Aggregate: a text that depends on all rows, repeats included, but not on their order."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return F.concat_ws("x", F.count("*"), total(row_hash.cast("decimal(20,0)"))).alias("digest")
+
+
+def name_by_content(rows: DataFrame) -> str:
+    """A batch name that only the same rows have."""
+    return rows.agg(_digest(rows)).first().digest
 
 
 def batches_by_arrival(feed: DataFrame, batches: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a backlog into equally long spans of `received_at`, each named after its bounds."""
-    first, last = feed.agg(F.min("received_at"), F.max("received_at")).first()
+    """Cut a backlog into equally long spans of `received_at`."""
+    first, last, digest = feed.agg(F.min("received_at"), F.max("received_at"), _digest(feed)).first()
     if first is None:
         return
     span = (last - first) // batches + timedelta(microseconds=1)
     for number in range(batches):
         bounds = [(first + span * edge).isoformat() for edge in (number, number + 1)]
         start, end = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
-        yield "/".join(bounds), feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+        yield "/".join([digest, *bounds]), feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
 
 
-def batches_by_content(rows: DataFrame, batches: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a backlog without arrival times into even batches, which come out the same after a restart."""
-    digest, width = F.hash(*rows.columns).cast("bigint") + 2**31, 2**32 // batches + 1
-    for number in range(batches):
-        yield f"{number + 1}-of-{batches}", rows.where(digest.between(number * width, (number + 1) * width - 1))
+def batches_by_content(rows: DataFrame, batches: int, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """Cut a backlog without arrival times into even batches, which come out the same after a restart.
+
+    The backlog is read once and laid out in the new `folder`, where each batch has files of its own.
+    Resume with the same number of batches: those of another number have other names and would count again.
+    """
+    spark, written = rows.sparkSession, Observation()
+    numbered = rows.observe(written, _digest(rows)).withColumn("batch", F.pmod(F.hash(*rows.columns), F.lit(batches)))
+    numbered.write.partitionBy("batch").parquet(folder)
+    for part in Files(spark).children(folder):
+        if part.is_folder:
+            name = f"{written.get['digest']}/{batches}/{part.name}"
+            yield name, spark.read.schema(rows.schema).parquet(literal_pattern(part.path))
 
 
 class CountryLookup:

@@ -1,4 +1,8 @@
-"""Tables that are kept current as data arrives. Each plan works through all that the folder holds."""
+"""Tables that are kept current as data arrives. Each plan works through all that the data folder holds.
+
+Its tables and progress are kept in `folder`; pass the same one again to resume or to add what has come since.
+A stream takes at most `files_per_batch` files in one micro-batch.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinarm.jobs.merges import CountryLookup, UserTable, batches_by_arrival, batches_by_content
+from twinarm.jobs.merges import CountryLookup, UserTable, batches_by_arrival, batches_by_content, name_by_content
 from twinarm.plans.common_sql import (
     ARM_TOTALS,
     ASSIGNMENT_COUNTS,
@@ -19,17 +23,19 @@ from twinarm.plans.common_sql import (
     SECONDS,
     with_z_test,
 )
-from twinarm.scratch import scratch_path
+from twinarm.scratch import scratch_path, temporary_path
 from twinarm.sources.inputs import read_input, stream_input
 from twinarm.streaming.country_join import CountryJoin
 from twinarm.streaming.ingest import CleanExposures, CsvIngest
 from twinarm.streaming.monitors import AssignmentMonitor, DuplicateMonitor
 from twinarm.streaming.participants import LiveReadout, UserUpsert
 
+FILES_PER_BATCH = 1_000
 
-def merge_country_updates(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+
+def merge_country_updates(spark: SparkSession, data_dir: str, folder: str | None = None, batches: int = 2) -> DataFrame:
     """Upsert late and corrected answers, in order of arrival, into a lookup with one row per user."""
-    lookup = CountryLookup(spark, scratch_path(spark, "country-lookup"))
+    lookup = CountryLookup(spark, folder or scratch_path(spark, "country-lookup"))
     lookup.start_from(read_input(spark, data_dir, "countries"))
     for name, answers in batches_by_arrival(read_input(spark, data_dir, "country_feed"), batches):
         lookup.merge_answers(name, answers)
@@ -49,13 +55,18 @@ MERGE_COUNTRY_UPDATES_SQL = """
 """
 
 
-def merge_users_increment(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Build the stored user table from the lookup, the exposures in batches, and the later answers."""
-    users = UserTable(spark, scratch_path(spark, "users"))
-    users.merge_countries("lookup", read_input(spark, data_dir, "countries"))
-    for name, exposures in batches_by_content(read_input(spark, data_dir, "ab_data"), batches):
-        users.merge_exposures(name, exposures)
-    users.merge_countries("answers", read_input(spark, data_dir, "country_feed"))
+def merge_users_increment(spark: SparkSession, data_dir: str, folder: str | None = None, batches: int = 3) -> DataFrame:
+    """Merge the lookup, the exposures in batches, and the later answers into the stored user table.
+
+    The exposures are one backlog: the same rows count once, and any other rows are all taken for new ones.
+    """
+    users = UserTable(spark, folder or scratch_path(spark, "users"))
+    lookup, answers = (read_input(spark, data_dir, name) for name in ("countries", "country_feed"))
+    users.merge_countries(name_by_content(lookup), lookup)
+    with temporary_path(spark, "arrivals") as arrivals:
+        for name, exposures in batches_by_content(read_input(spark, data_dir, "ab_data"), batches, arrivals):
+            users.merge_exposures(name, exposures)
+    users.merge_countries(name_by_content(answers), answers)
     return users.read()
 
 
@@ -68,11 +79,13 @@ MERGE_USERS_INCREMENT_SQL = f"""
 """
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Ingest the lines of exposure exports into a typed table, setting bad lines aside."""
     read_files = partial(read_input, spark, data_dir, "csv_files")
     job = CsvIngest(spark, folder or scratch_path(spark, "csv-ingest"), read_files)
-    return job.catch_up(stream_input(spark, data_dir, "csv_lines"))
+    return job.catch_up(stream_input(spark, data_dir, "csv_lines", files_per_batch))
 
 
 STREAM_CSV_INGEST_SQL = f"""
@@ -82,10 +95,12 @@ STREAM_CSV_INGEST_SQL = f"""
 """
 
 
-def stream_clean_exposures(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_clean_exposures(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Clean the exposure feed into a table that holds every valid event exactly once."""
     job = CleanExposures(spark, folder or scratch_path(spark, "clean-exposures"))
-    return job.catch_up(stream_input(spark, data_dir, "ab_feed"))
+    return job.catch_up(stream_input(spark, data_dir, "ab_feed", files_per_batch))
 
 
 STREAM_CLEAN_EXPOSURES_SQL = f"""
@@ -94,10 +109,12 @@ STREAM_CLEAN_EXPOSURES_SQL = f"""
 """
 
 
-def stream_assignment_monitor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_assignment_monitor(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Count, hour by hour, whether running tests serve the page that belongs to each arm."""
     job = AssignmentMonitor(spark, folder or scratch_path(spark, "assignment-monitor"))
-    return job.catch_up(stream_input(spark, data_dir, "ab_feed"))
+    return job.catch_up(stream_input(spark, data_dir, "ab_feed", files_per_batch))
 
 
 STREAM_ASSIGNMENT_MONITOR_SQL = f"""
@@ -108,10 +125,12 @@ STREAM_ASSIGNMENT_MONITOR_SQL = f"""
 """
 
 
-def stream_duplicate_monitor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_duplicate_monitor(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Flag the users with repeated exposures in a test, telling those from redeliveries."""
     job = DuplicateMonitor(spark, folder or scratch_path(spark, "duplicate-monitor"))
-    return job.catch_up(stream_input(spark, data_dir, "ab_feed"))
+    return job.catch_up(stream_input(spark, data_dir, "ab_feed", files_per_batch))
 
 
 STREAM_DUPLICATE_MONITOR_SQL = """
@@ -123,10 +142,12 @@ STREAM_DUPLICATE_MONITOR_SQL = """
 """
 
 
-def stream_user_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_user_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Maintain each test's one row per user, letting a late, earlier exposure replace the stored one."""
     job = UserUpsert(spark, folder or scratch_path(spark, "user-upsert"))
-    return job.catch_up(stream_input(spark, data_dir, "ab_feed"))
+    return job.catch_up(stream_input(spark, data_dir, "ab_feed", files_per_batch))
 
 
 STREAM_USER_UPSERT_SQL = f"""
@@ -136,10 +157,12 @@ STREAM_USER_UPSERT_SQL = f"""
 """
 
 
-def stream_country_join(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_country_join(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Attach country answers to exposures as both arrive on their own feeds."""
     job = CountryJoin(spark, folder or scratch_path(spark, "country-join"))
-    return job.catch_up(stream_input(spark, data_dir, "ab_feed"), stream_input(spark, data_dir, "country_feed"))
+    return job.catch_up(*(stream_input(spark, data_dir, name, files_per_batch) for name in ("ab_feed", "country_feed")))
 
 
 STREAM_COUNTRY_JOIN_SQL = f"""
@@ -151,10 +174,12 @@ STREAM_COUNTRY_JOIN_SQL = f"""
 """
 
 
-def stream_live_readout(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_live_readout(
+    spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep every running test's conversion comparison per country current."""
     job = LiveReadout(spark, folder or scratch_path(spark, "live-readout"), read_input(spark, data_dir, "countries"))
-    return job.catch_up(stream_input(spark, data_dir, "ab_feed"))
+    return job.catch_up(stream_input(spark, data_dir, "ab_feed", files_per_batch))
 
 
 STREAM_LIVE_READOUT_SQL = with_z_test(

@@ -10,20 +10,32 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinarm.session import local_frame
 from twinarm.sources.files import Files, literal_pattern
+from twinarm.sources.ranges import covering_ranges, in_ranges, meets
+
+_PLACE = "_place"
+
+# Small pages let the reader skip all but a few rows around each range that it is asked for.
+_ROWS_PER_PAGE = 2_000
 
 
 @dataclass(frozen=True)
 class _Segment:
+    """A folder with the rows of `size` batches, those of their names that still matter, and the span of its places."""
+
     folder: str
     batches: list[str]
+    size: int
+    span: list[int] | None
 
 
 class BatchTable:
@@ -33,20 +45,29 @@ class BatchTable:
         schema: The columns, in DDL.
         merge: For `upsert`: reduces rows to one per key. Applying it to some rows first and to the
             rest later must give the same result as applying it once, as with minima and sums.
+        place: For `read_near`: a whole number, never null and the same for all rows of a key, that files
+            are sorted by. It is stored as a `bigint`, since Spark cannot skip Parquet data by zoneless times.
+        in_sequence: Only the latest batch is ever offered again, as in a stream, so no other name is kept.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        *,
+        place: Column | None = None,
+        in_sequence: bool = False,
     ) -> None:
         self._spark, self._path, self._schema, self._merge = spark, path, schema, merge
+        self._place, self._in_sequence = place, in_sequence
         self._columns = StructType.fromDDL(schema).names
         self._files = Files(spark)
-        self._version = 0
+        self._version = self._newest_version()
         self._segments: list[_Segment] = []
-        commits = [entry for entry in self._files.children(f"{path}/commits") if not entry.is_hidden]
-        if commits:
-            newest = json.loads(self._files.first_line(commits[-1].path))
-            self._version = newest["version"]
+        if self._version:
+            newest = json.loads(self._files.first_line(self._commit_path(self._version)))
             self._segments = [_Segment(**segment) for segment in newest["segments"]]
 
     def __contains__(self, batch: str) -> bool:
@@ -55,32 +76,47 @@ class BatchTable:
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table's rows. Later batches do not change the returned frame.
 
-        With a frame of distinct `keys`, only their rows are merged and returned.
+        With a frame of distinct `keys`, only their rows are merged and returned, and a table with a
+        `place` reads little else.
         """
-        rows = self._scan(self._segments)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+        if keys is None:
+            rows = self._scan(self._segments)
+        else:
+            near = self._scan(self._segments) if self._place is None else self.read_near(keys)
+            rows = near.join(keys, keys.columns, "left_semi")
         if self._merge and len(self._segments) > 1:
             rows = self._merge(rows)
         return rows.select(*self._columns)
 
+    def read_near(
+        self, rows: DataFrame, place: Column | None = None, *, margin: int = 0, without: str | None = None
+    ) -> DataFrame:
+        """All stored rows, unmerged, within `margin` of the places of other rows, and perhaps a few more.
+
+        Segments that lie elsewhere are not opened, and in the others Parquet skips the pages that do.
+
+        Args:
+            place: How the other rows are placed, if not like the table's own.
+            without: An appended batch to leave out.
+        """
+        segments = [segment for segment in self._segments if segment.span and without not in segment.batches]
+        ranges = covering_ranges(rows, self._place if place is None else place, margin) if segments else []
+        reached = [segment for segment in segments if meets(segment.span, ranges)]
+        return self._scan(reached, in_ranges(F.col(_PLACE), ranges))
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that an appended batch added, as long as it has not been compacted."""
         return self._scan([segment for segment in self._segments if batch in segment.batches])
 
-    def read_except(self, batch: str) -> DataFrame:
-        """The rows that all other appended batches added."""
-        return self._scan([segment for segment in self._segments if batch not in segment.batches])
-
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows, unless the batch is already stored."""
         if batch not in self:
-            self._commit(self._segments, rows, [batch])
+            self._commit(self._segments, rows, batch=batch)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make the rows the whole table, unless it already holds this batch."""
         if batch not in self:
-            self._commit([], rows, [batch])
+            self._commit([], rows, batch=batch)
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Insert the rows' new keys and update their known ones, unless the batch is already stored.
@@ -94,37 +130,69 @@ class BatchTable:
             raise TypeError("a table needs a merge function to take upserts")
         if batch in self:
             return
-        kept, batches = list(self._segments), [batch]
-        while kept and len(kept[-1].batches) <= len(batches):
-            batches = kept.pop().batches + batches
-        absorbed = self._scan(self._segments[len(kept) :])
-        self._commit(kept, self._merge(absorbed.unionByName(rows, allowMissingColumns=True)), batches)
+        kept, absorbed = list(self._segments), []
+        while kept and kept[-1].size <= 1 + sum(segment.size for segment in absorbed):
+            absorbed.append(kept.pop())
+        merged = self._merge(self._scan(absorbed).unionByName(rows, allowMissingColumns=True))
+        self._commit(kept, merged, batch=batch, absorbed=absorbed)
 
     def compact(self, *, sparing: str) -> None:
         """Rewrite the appended batches that still have a segment each as one, except the named batch.
 
         A row is only ever compacted once. Upserts need no such step.
         """
-        small = [segment for segment in self._segments if len(segment.batches) == 1 and segment.batches != [sparing]]
+        small = [segment for segment in self._segments if segment.size == 1 and sparing not in segment.batches]
         if len(small) > 1:
             kept = [segment for segment in self._segments if segment not in small]
-            self._commit(kept, self._scan(small), [segment.batches[0] for segment in small])
+            self._commit(kept, self._scan(small), absorbed=small)
 
     def unused_folders(self) -> list[str]:
         """Segments that were superseded or never committed, for whoever reclaims space."""
         live = {segment.folder for segment in self._segments}
         return [entry.path for entry in self._files.children(f"{self._path}/segments") if entry.name not in live]
 
-    def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
+    def _commit_path(self, version: int) -> str:
+        return f"{self._path}/commits/{version:012d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so the last is found by doubling and halving instead of listing them all."""
+
+        def is_last(version: int) -> bool:
+            return self._files.find(self._commit_path(version + 1)) is None
+
+        bound = 0
+        while not is_last(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, bound // 2, key=is_last)
+
+    def _scan(self, segments: Sequence[_Segment], wanted: Column | None = None) -> DataFrame:
         if not segments:
             return local_frame(self._spark, [], self._schema)
         paths = (literal_pattern(f"{self._path}/segments/{segment.folder}") for segment in segments)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _commit(self, kept: Sequence[_Segment], rows: DataFrame, batches: list[str]) -> None:
-        version, written = self._version + 1, _Segment(uuid.uuid4().hex, batches)
-        rows.select(*self._columns).write.parquet(f"{self._path}/segments/{written.folder}")
-        segments = [*kept, written]
-        commit = {"version": version, "segments": [asdict(segment) for segment in segments]}
-        self._files.publish(f"{self._path}/commits/{version:012d}.json", json.dumps(commit))
-        self._version, self._segments = version, segments
+        stored = self._spark.read.schema(f"{self._schema}, {_PLACE} bigint").parquet(*paths)
+        return (stored if wanted is None else stored.where(wanted)).drop(_PLACE)
+
+    def _write(self, rows: DataFrame, path: str) -> list[int] | None:
+        """Write a segment, and return the span of its places if it has any."""
+        if self._place is None:
+            rows.select(*self._columns).write.parquet(path)
+            return None
+        placed, seen = rows.select(*self._columns, self._place.cast("bigint").alias(_PLACE)), Observation()
+        span = F.min(_PLACE).alias("low"), F.max(_PLACE).alias("high")
+        writer = placed.sortWithinPartitions(_PLACE).observe(seen, *span).write
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+        return None if seen.get["low"] is None else [seen.get["low"], seen.get["high"]]
+
+    def _commit(
+        self, kept: Sequence[_Segment], rows: DataFrame, *, batch: str | None = None, absorbed: Sequence[_Segment] = ()
+    ) -> None:
+        """Store the rows of a new batch, of absorbed segments or of both as one segment after the kept ones."""
+        new, folder = [] if batch is None else [batch], uuid.uuid4().hex
+        names = [name for segment in absorbed for name in segment.batches]
+        if new and self._in_sequence:
+            kept, names = [replace(segment, batches=[]) for segment in kept], []
+        size = len(new) + sum(segment.size for segment in absorbed)
+        segments = [*kept, _Segment(folder, names + new, size, self._write(rows, f"{self._path}/segments/{folder}"))]
+        commit = {"version": self._version + 1, "segments": [asdict(segment) for segment in segments]}
+        self._files.publish(self._commit_path(commit["version"]), json.dumps(commit))
+        self._version, self._segments = commit["version"], segments

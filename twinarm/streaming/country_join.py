@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from twinarm.functions.durations import epoch_seconds
 from twinarm.operators.cleaning import clean_exposures
 from twinarm.operators.joins import fits_broadcast, salted_join
-from twinarm.streaming.job import FeedJob, append_first_deliveries, within_span
+from twinarm.streaming.job import FeedJob, append_first_deliveries, second_of
 
 MAX_GAP = timedelta(hours=1)
 
@@ -66,8 +66,9 @@ class CountryJoin(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.events = self._table("events", self._EVENTS)
-        self.answers = self._table("answers", self._ANSWERS)
+        event_time = F.coalesce(second_of("exposed_at"), second_of("received_at"))
+        self.events = self._table("events", self._EVENTS, place=event_time)
+        self.answers = self._table("answers", self._ANSWERS, place=second_of("resolved_at"))
         self.joined = self._table("joined", self._JOINED, _without_answered_placeholders)
 
     def prepare(self, feed: DataFrame, answers: DataFrame) -> DataFrame:
@@ -78,8 +79,9 @@ class CountryJoin(FeedJob):
         new_events = append_first_deliveries(self.events, batch, rows.where(F.isnotnull("event_id")), "event_id")
         new_answers = append_first_deliveries(self.answers, batch, rows.where(F.isnotnull("update_id")), "update_id")
 
-        answers = self.answers.read().where(within_span("resolved_at", new_events, "exposed_at", MAX_GAP))
-        waiting = self.events.read_except(batch).where(within_span("exposed_at", new_answers, "resolved_at", MAX_GAP))
+        gap = int(MAX_GAP.total_seconds())
+        answers = self.answers.read_near(new_events, second_of("exposed_at"), margin=gap)
+        waiting = self.events.read_near(new_answers, second_of("resolved_at"), margin=gap, without=batch)
         of_new_events = _matches(_slotted_answers(answers), _slotted_events(new_events))
         of_earlier_events = _matches(_slotted_events(waiting), _slotted_answers(new_answers))
 

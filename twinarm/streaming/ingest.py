@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from twinarm.operators.cleaning import clean_exposures, rejected_exposures
 from twinarm.operators.csv_lines import typed_records, with_header, with_verdict
 from twinarm.sources.inputs import EXPOSURE_SCHEMA, SCHEMAS
-from twinarm.streaming.job import FeedJob, append_first_deliveries, is_late
+from twinarm.streaming.job import FeedJob, append_first_deliveries, is_late, second_of
 
 # A file holds exposures if its header has all of these.
 EXPOSURE_MARKERS = ("user_id", "group", "landing_page")
@@ -21,8 +21,9 @@ class CleanExposures(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.clean = self._table("clean", f"{SCHEMAS['ab_feed']}, late boolean")
-        self.quarantine = self._table("quarantine", f"{SCHEMAS['ab_feed']}, reason string")
+        arrival = second_of("received_at")
+        self.clean = self._table("clean", f"{SCHEMAS['ab_feed']}, late boolean", place=arrival)
+        self.quarantine = self._table("quarantine", f"{SCHEMAS['ab_feed']}, reason string", place=arrival)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.withColumn("late", is_late())

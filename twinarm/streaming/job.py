@@ -4,6 +4,7 @@ No row is ever too late for these jobs, so a watermark could never release state
 therefore kept in Parquet tables instead of the executors' state store. That also lets every
 micro-batch be aggregated before its shuffle, which the store's deduplication and joins cannot do
 for a hot key. Each table takes a micro-batch once, so replaying one after a stop is harmless.
+State that a micro-batch has to consult is sorted by time or by user, and only read near its own.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from twinarm.functions.durations import epoch_seconds
 from twinarm.sources.batch_table import BatchTable
 
 LATE_AFTER = timedelta(hours=24)
@@ -59,13 +61,26 @@ class FeedJob(ABC):
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.process(str(batch_id), rows)
+        # Most jobs go through a micro-batch several times, and its files are to be read only once.
+        rows.persist()
+        try:
+            self.process(str(batch_id), rows)
+        finally:
+            rows.unpersist()
         if batch_id % self.batches_per_compaction == 0:
             for table in self._tables:
                 table.compact(sparing=str(batch_id))
 
-    def _table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> BatchTable:
-        self._tables.append(BatchTable(self.spark, f"{self.folder}/{name}", schema, merge))
+    def _table(
+        self,
+        name: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        *,
+        place: Column | None = None,
+    ) -> BatchTable:
+        path = f"{self.folder}/{name}"
+        self._tables.append(BatchTable(self.spark, path, schema, merge, place=place, in_sequence=True))
         return self._tables[-1]
 
 
@@ -74,17 +89,16 @@ def is_late() -> Column:
     return F.col("received_at") - F.col("exposed_at") > F.lit(LATE_AFTER)
 
 
-def within_span(moment: str, rows: DataFrame, their_moment: str, margin: timedelta = timedelta()) -> Column:
-    """Whether a time lies in the span that other rows cover. Parquet skips row groups that do not."""
-    earliest, latest = F.min(their_moment) - F.lit(margin), F.max(their_moment) + F.lit(margin)
-    return F.col(moment).between(rows.agg(earliest).scalar(), rows.agg(latest).scalar())
+def second_of(moment: str) -> Column:
+    """A time as a table's place: whole seconds since 1970."""
+    return F.floor(epoch_seconds(F.col(moment))).cast("bigint")
 
 
 def append_first_deliveries(table: BatchTable, batch: str, rows: DataFrame, key: str) -> DataFrame:
     """Append the rows whose key the table does not hold yet, once each, and return them as stored.
 
-    A redelivery repeats `received_at`, so only stored rows from the batch's own span can match.
+    A redelivery repeats the whole row and hence its place, so only stored rows at the batch's own places can match.
     """
-    known = table.read().where(within_span("received_at", rows, "received_at")).select(key)
-    table.append(batch, rows.dropDuplicates([key]).join(known, key, "left_anti"))
+    if batch not in table:
+        table.append(batch, rows.dropDuplicates([key]).join(table.read_near(rows).select(key), key, "left_anti"))
     return table.read_batch(batch)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from twinarm.functions.assignment import ARMS, ASSIGNMENTS, assignment_counts, in_arm
 from twinarm.operators.follow_up import PARTICIPANT_KEY
-from twinarm.streaming.job import FeedJob, append_first_deliveries, is_late
+from twinarm.streaming.job import FeedJob, append_first_deliveries, is_late, second_of
 
 
 class AssignmentMonitor(FeedJob):
@@ -25,7 +25,7 @@ class AssignmentMonitor(FeedJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self.events = self._table("events", self._EVENTS)
+        self.events = self._table("events", self._EVENTS, place=second_of("received_at"))
         self.hours = self._table("hours", f"experiment_id bigint, window_start timestamp_ntz, {counts}", self._add_up)
 
     @classmethod
@@ -66,8 +66,9 @@ class DuplicateMonitor(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.events = self._table("events", self._EVENTS)
-        self.tallies = self._table("tallies", self._TALLIES, partial(_merge_tallies, combine_counts=F.sum))
+        self.events = self._table("events", self._EVENTS, place=second_of("received_at"))
+        add_up = partial(_merge_tallies, combine_counts=F.sum)
+        self.tallies = self._table("tallies", self._TALLIES, add_up, place=F.col("user_id"))
         # A flagged user's row is their whole tally so far, so the newest row has the largest counts.
         self.flagged = self._table("flagged", self._TALLIES, partial(_merge_tallies, combine_counts=F.max))
 

@@ -12,8 +12,10 @@ from twinarm.functions.proportions import ARM_TOTALS, pooled_size, summed_arm_to
 from twinarm.operators.cleaning import clean_exposures
 from twinarm.operators.follow_up import PARTICIPANT_KEY, VISIT_ORDER, attributable, first_visits, with_home_country
 from twinarm.operators.joins import narrowed_to
+from twinarm.operators.populations import home_countries
 from twinarm.operators.significance import count_arms, with_z_test
 from twinarm.scratch import staged, temporary_path
+from twinarm.sources.inputs import LOOKUP_SCHEMA
 from twinarm.streaming.job import FeedJob
 
 _VISIT_COLUMNS = (*PARTICIPANT_KEY, *VISIT_ORDER, "group", "converted")
@@ -44,7 +46,8 @@ class LiveReadout(FeedJob):
     """The conversion test of every running test per country, refreshed by each micro-batch.
 
     Only the users of the batch are counted: what they added to the readout before is taken out, and
-    what they add now is put in. That is how a late exposure moves a user to the other arm.
+    what they add now is put in. That is how a late exposure moves a user to the other arm. The lookup is
+    fixed for the life of the job: the first micro-batch stores it by user, and later ones read their own users.
     """
 
     _KEY = ("experiment_id", "country")
@@ -57,7 +60,9 @@ class LiveReadout(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, countries: DataFrame) -> None:
         super().__init__(spark, folder)
         self._countries = countries
-        self.participants = self._table("participants", f"{_VISIT_SCHEMA}, country string", self._earliest)
+        user = F.col("user_id")
+        self.lookup = self._table("lookup", LOOKUP_SCHEMA, place=user)
+        self.participants = self._table("participants", f"{_VISIT_SCHEMA}, country string", self._earliest, place=user)
         self.readout = self._table("readout", self._READOUT)
 
     @staticmethod
@@ -68,7 +73,9 @@ class LiveReadout(FeedJob):
         return attributable(clean_exposures(feed)).select(*_VISIT_COLUMNS)
 
     def process(self, batch: str, rows: DataFrame) -> None:
-        countries = narrowed_to(self._countries, rows.select("user_id"))
+        self.lookup.replace("fixed", home_countries(self._countries))
+        users = rows.select("user_id").distinct()
+        countries = narrowed_to(self.lookup.read_near(users), users)
         with temporary_path(self.spark, "arrivals") as path:
             arrivals = staged(with_home_country(first_visits(rows), countries), path)
             # The readout comes first: a replay can only compute it while the participants lack this batch.
