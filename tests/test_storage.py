@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,10 +13,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_rows, settings, stop_at_commit, tuples
+from tests.support import Stopped, assert_rows, rows_scanned, settings, stop_at_commit, tuples
 from twinarm.scratch import scratch_path, staged, temporary_path
 from twinarm.sources.batch_table import BatchTable
-from twinarm.sources.catalog import TableExistsError, read_sql, read_table, save_table
+from twinarm.sources.catalog import TableExistsError, read_sql, read_table, save_table, unused_folders
 from twinarm.sources.database import Database, read_database_table, write_database_table
 
 VISITS = "user_id bigint, group string"
@@ -47,6 +48,28 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, schema):
     assert tuples(read_table(spark, "numbers", schema=schema)) == [(0,)]
 
 
+@pytest.mark.parametrize("column", ["id", "renamed"])
+@pytest.mark.parametrize("statements", range(4))
+def test_a_replacement_stopped_at_any_statement_leaves_a_table(spark, schema, monkeypatch, column, statements):
+    save_table(spark.range(1), schema, "numbers")
+    allowed, replacement = [spark.sql] * statements, spark.range(1, 2).toDF(column)
+
+    def run_or_stop(*arguments, **options):
+        if not allowed:
+            raise Stopped
+        return allowed.pop()(*arguments, **options)
+
+    with monkeypatch.context() as patch, suppress(Stopped):
+        patch.setattr(spark, "sql", run_or_stop)
+        save_table(replacement, schema, "numbers")
+    assert tuples(read_table(spark, "numbers", schema=schema)) in ([(0,)], [(1,)])
+
+    stored = save_table(replacement, schema, "numbers")
+    assert tuples(stored) == [(1,)]
+    unused = unused_folders(spark, schema)
+    assert len(unused) == 2 and Path(stored.inputFiles()[0]).parent.name not in str(unused)
+
+
 def test_sql_parameters_are_values_and_double_quotes_name_columns(spark, frame, schema):
     # An injection attempt, made up for the test.
     hostile = "x' OR '1' = '1"
@@ -79,7 +102,17 @@ def test_a_batch_counts_only_once_it_is_committed(spark, tmp_path):
     assert "second" not in reopened and tuples(reopened.read()) == [(0,)]
     reopened.append("second", spark.range(1, 3))
     assert_rows(reopened.read_batch("second"), [(1,), (2,)])
-    assert_rows(reopened.read_except("second"), [(0,)])
+    assert_rows(reopened.read(), [(0,), (1,), (2,)])
+
+
+def test_a_keyed_read_skips_all_but_the_pages_of_its_keys(spark, frame, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "key bigint, amount bigint", add_up, place=F.col("key"))
+    table.upsert("all", spark.range(0, 500_000, 1, 1).selectExpr("id AS key", "1 AS amount").coalesce(1))
+    keys = frame([(-5,), (7,), (250_000,), (499_999,)], "key bigint")
+    assert rows_scanned(table.read_near(keys)) < 50_000
+    assert_rows(table.read(keys), [(7, 1), (250_000, 1), (499_999, 1)])
+    assert table.read(spark.range(0, 10**6, 20).toDF("key")).count() == 25_000
+    assert_rows(table.read(keys.limit(0)), [])
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):

@@ -13,28 +13,31 @@ from twinarm.operators.csv_lines import with_header, with_verdict
 from twinarm.operators.joins import join_dimension
 from twinarm.operators.populations import weighted_outcomes
 from twinarm.scratch import checkpointed, temporary_path
-from twinarm.sources.catalog import FAIL, save_table, save_tables
+from twinarm.sources.catalog import check_absent, new_contents, read_table, save_table, save_tables
 from twinarm.sources.ordered import write_ordered
 
 CLEAN_TABLE = "ab_data_clean"
 
 
-def audit_and_clean(exposures: DataFrame, countries: DataFrame, schema: str) -> DataFrame:
+def audit_and_clean(exposures: DataFrame, countries: DataFrame, schema: str, *, replace: bool = False) -> DataFrame:
     """Store the exposures whose page matches their arm, with audits of the raw and the stored rows.
 
-    Returns the stored table. If it exists already, `TableExistsError` is raised before anything is
-    written, so that the saved audits always describe the table beside them.
+    Returns the stored table. Unless it is to be replaced, an existing one raises `TableExistsError` before
+    anything is written. It is published after its audits, so a run that was stopped can simply be repeated.
     """
-    clean = save_table(clean_exposures(exposures), schema, CLEAN_TABLE, FAIL)
-    by = ["country"]
-    saved_audits = {
-        "assignment_audit": lambda: audits.assignment_audit(exposures),
-        "arm_split": lambda: audits.arm_split(clean),
-        "arm_split_by_country": lambda: audits.arm_split(weighted_outcomes(clean, countries, by), by, weight="weight"),
-        "country_counts": lambda: audits.country_counts(countries),
-    }
-    save_tables(exposures.sparkSession, schema, saved_audits)
-    return clean
+    spark, by = exposures.sparkSession, ["country"]
+    if not replace:
+        check_absent(spark, schema, CLEAN_TABLE)
+    with new_contents(clean_exposures(exposures), schema, CLEAN_TABLE) as clean:
+        joined = weighted_outcomes(clean, countries, by)
+        saved_audits = {
+            "arm_split_by_country": partial(audits.arm_split, joined, by, weight="weight"),
+            "assignment_audit": partial(audits.assignment_audit, exposures),
+            "arm_split": partial(audits.arm_split, clean),
+            "country_counts": partial(audits.country_counts, countries),
+        }
+        save_tables(spark, schema, saved_audits)
+    return read_table(spark, CLEAN_TABLE, schema=schema)
 
 
 def quarantine_exposures(exposures: DataFrame, schema: str) -> DataFrame:

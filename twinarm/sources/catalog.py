@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinarm.concurrency import map_concurrently
 from twinarm.scratch import scratch_path
-from twinarm.sources.files import Files
+from twinarm.sources.files import Files, literal_pattern
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +23,10 @@ APPEND = "append"
 FAIL = "fail"
 MODES = (REPLACE, APPEND, FAIL)
 
+# The name under which new contents wait while the table that they replace is dropped.
+_INCOMING = "{}__incoming"
+_CONTENTS_FOLDER = re.compile(r".+-[0-9a-f]{32}")
+
 # Nobody salts an ad-hoc join, so adaptive execution is told to split skewed partitions readily.
 _AD_HOC_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
@@ -64,9 +70,23 @@ def scratch_schema(spark: SparkSession, purpose: str) -> str:
     return schema
 
 
+def _finish_replacement(spark: SparkSession, schema: str, table: str) -> bool:
+    """Give a dropped table's name to the contents that were to replace it, if there are any."""
+    incoming = quoted(schema, _INCOMING.format(table))
+    if is_waiting := spark.catalog.tableExists(incoming):
+        spark.sql(f"ALTER TABLE {incoming} RENAME TO {quoted(schema, table)}")
+    return is_waiting
+
+
 def table_exists(spark: SparkSession, schema: str, table: str) -> bool:
-    """Tell whether the schema has the table."""
-    return spark.catalog.tableExists(quoted(schema, table))
+    """Tell whether the schema has the table, after finishing a replacement of it that was stopped halfway."""
+    return spark.catalog.tableExists(quoted(schema, table)) or _finish_replacement(spark, schema, table)
+
+
+def check_absent(spark: SparkSession, schema: str, table: str) -> None:
+    """Raise `TableExistsError` if the schema has the table."""
+    if table_exists(spark, schema, table):
+        raise TableExistsError(f"table {schema}.{table} already exists")
 
 
 def attach_table(spark: SparkSession, schema: str, table: str, path: str, columns: str) -> None:
@@ -75,29 +95,59 @@ def attach_table(spark: SparkSession, schema: str, table: str, path: str, column
     spark.sql(statement, args={"path": Files(spark).qualify(path)})
 
 
-def save_table(frame: DataFrame, schema: str, table: str, mode: str = REPLACE) -> DataFrame:
-    """Store a frame as a table and return the table as read back.
+@contextmanager
+def new_contents(frame: DataFrame, schema: str, table: str) -> Iterator[DataFrame]:
+    """Write a table's next contents to a new folder, hand them to the block, and publish them if it succeeds.
 
-    New contents go to a new folder, and the name points there only once they are complete, so a
-    failed write leaves the table as it was. The folder of a replaced table is left in place.
+    Contents with the same columns are swapped in by one change to the catalog. Otherwise they are registered
+    before the old table is dropped, and whoever next looks for the table completes the swap if need be.
+    The folder of the old contents is left in place.
     """
+    spark, name = frame.sparkSession, quoted(schema, table)
+    folder = f"{spark.catalog.getDatabase(schema).locationUri}/{table}-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    yield spark.read.schema(frame.schema).parquet(literal_pattern(folder))
+
+    columns, incoming = frame.schema.toNullable().toDDL(), _INCOMING.format(table)
+    if not table_exists(spark, schema, table):
+        attach_table(spark, schema, table, folder, columns)
+    elif spark.table(name).dtypes == frame.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", args={"folder": folder})
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {quoted(schema, incoming)}")
+        attach_table(spark, schema, incoming, folder, columns)
+        spark.sql(f"DROP TABLE {name}")
+        _finish_replacement(spark, schema, table)
+
+
+def save_table(frame: DataFrame, schema: str, table: str, mode: str = REPLACE) -> DataFrame:
+    """Store a frame as a table and return the table as read back. A failed write leaves the table as it was."""
     check_mode(mode)
     spark, name = frame.sparkSession, quoted(schema, table)
-    exists = table_exists(spark, schema, table)
-    if exists and mode == FAIL:
-        raise TableExistsError(f"table {schema}.{table} already exists")
-    if exists and mode == APPEND:
+    if mode == FAIL:
+        check_absent(spark, schema, table)
+    if mode == APPEND and table_exists(spark, schema, table):
         frame.select(*map(quoted, spark.table(name).columns)).write.insertInto(name)
     else:
-        folder = f"{spark.catalog.getDatabase(schema).locationUri}/{table}-{uuid.uuid4().hex}"
-        frame.write.parquet(folder)
-        if exists:
-            spark.sql(f"DROP TABLE {name}")
-        attach_table(spark, schema, table, folder, frame.schema.toNullable().toDDL())
+        with new_contents(frame, schema, table):
+            logger.debug("wrote the new contents of %s.%s", schema, table)
     logger.info("saved %s.%s", schema, table)
     return spark.table(name)
 
 
+def unused_folders(spark: SparkSession, schema: str) -> list[str]:
+    """The contents in a schema's folder that were replaced or never published, for whoever reclaims space."""
+    in_use = {
+        row.data_type.rpartition("/")[2]
+        for table in spark.catalog.listTables(schema)
+        if not table.isTemporary
+        for row in spark.sql(f"DESCRIBE EXTENDED {quoted(schema, table.name)}").collect()
+        if row.col_name == "Location"
+    }
+    folders = Files(spark).children(spark.catalog.getDatabase(schema).locationUri)
+    return [entry.path for entry in folders if _CONTENTS_FOLDER.fullmatch(entry.name) and entry.name not in in_use]
+
+
 def save_tables(
     spark: SparkSession, schema: str, builders: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
@@ -115,6 +165,8 @@ def read_table(
     limit: int | None = None,
 ) -> DataFrame:
     """Read a table. No `columns`, or an empty list, means all of them; a `limit` of 0 means no rows."""
+    if not spark.catalog.tableExists(quoted(schema, table)):
+        _finish_replacement(spark, schema, table)
     frame = spark.table(quoted(schema, table))
     if columns:
         frame = frame.select(*map(quoted, columns))
