@@ -1,4 +1,4 @@
-"""The user-level analysis, and scoring with its model."""
+"""The user-level analysis, scoring with its model, and the follow-up tests' revenue."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from twinarm.operators import audits, charts, independence, models, significance, summaries
+from twinarm.operators import audits, charts, independence, models, revenue, significance, summaries
 from twinarm.operators.populations import one_row_per_user
 from twinarm.scratch import checkpointed, staged, temporary_path
 from twinarm.sources.catalog import save_table, save_tables
@@ -51,3 +51,11 @@ def train_and_score(users: DataFrame, schema: str) -> DataFrame:
         users = staged(users.select("user_id", "group", "country", "converted"), path)
         model = save_table(models.train_conversion_model(users), schema, "conversion_model")
         return save_table(models.score_users(users, model), schema, "conversion_scores")
+
+
+def attribute_revenue(feed: DataFrame, purchases: DataFrame, schema: str) -> DataFrame:
+    """Store the `attributed_purchases` of all follow-up tests, then store and return their `revenue_tests`."""
+    with temporary_path(feed.sparkSession, "participants") as path:
+        participants = staged(revenue.single_arm_participants(feed), path)
+        attributed = save_table(revenue.attribute_purchases(participants, purchases), schema, "attributed_purchases")
+        return save_table(revenue.revenue_test(participants, attributed), schema, "revenue_tests")

@@ -85,6 +85,11 @@ def normal_tails(z: str) -> str:
     return chi_square_tail(f"pow({z}, 2)", "1")
 
 
+def zero_if_negligible(p_value: str) -> str:
+    """A p-value, or 0 if it is below 1e-12."""
+    return f"if(({p_value}) < 1e-12, 0::DOUBLE, {p_value})"
+
+
 def with_z_test(totals: str) -> str:
     """Add the lift and its pooled test to a query of arm totals."""
     return f"""
@@ -144,7 +149,7 @@ CSV_RECORDS = f"""
                list_transform({_fields("line_text")}, lambda f: CASE WHEN f NOT IN {NULL_TOKENS} THEN f END) AS fields,
                len(fields) > len(names) AS has_surplus
         FROM csv_lines LEFT JOIN headers USING (file_path)
-        WHERE trim(line_text, ' ') <> ''
+        WHERE regexp_matches(line_text, '[^\\x00-\\x20]')
     )
 """
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinarm.operators import follow_up
+from twinarm.jobs.analysis import attribute_revenue
+from twinarm.operators import follow_up, interference
 from twinarm.plans.common_sql import (
     ARM_TOTALS,
     DECISION,
@@ -16,7 +17,9 @@ from twinarm.plans.common_sql import (
     normal_tails,
     with_interval,
     with_z_test,
+    zero_if_negligible,
 )
+from twinarm.sources.catalog import scratch_schema
 from twinarm.sources.inputs import read_input
 
 
@@ -143,3 +146,77 @@ DURATION_MEANING_CHECK_SQL = f"""
     )
     GROUP BY experiment_id
 """
+
+
+def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test's revenue in the week after exposure, and whether the new page changes it per user."""
+    feed, purchases = (read_input(spark, data_dir, name) for name in ("ab_feed", "purchases"))
+    return attribute_revenue(feed, purchases, scratch_schema(spark, "revenue"))
+
+
+REVENUE_ATTRIBUTION_SQL = f"""
+    WITH single_arm AS (
+        SELECT experiment_id, user_id FROM ab_feed WHERE {PAGE_MATCHES_ARM} AND exposed_at IS NOT NULL
+        GROUP BY ALL HAVING count(DISTINCT "group") = 1
+    ),
+    users AS (
+        SELECT experiment_id, visits.user_id, "group" = 'treatment' AS treated,
+               count(purchase_id) > 0 AS bought, coalesce(sum(amount_cents), 0) AS revenue
+        FROM (SELECT * FROM ({PARTICIPANTS}) JOIN single_arm USING (experiment_id, user_id)) AS visits
+        LEFT JOIN (SELECT DISTINCT * FROM purchases) AS sales ON visits.user_id = sales.user_id
+            AND purchased_at >= exposed_at AND purchased_at < exposed_at + INTERVAL 168 HOUR
+        GROUP BY ALL
+    ),
+    tests AS (
+        SELECT experiment_id,
+               count(*) FILTER (NOT treated) AS control_users, count(*) FILTER (treated) AS treatment_users,
+               count(*) FILTER (bought AND NOT treated) AS control_buyers,
+               count(*) FILTER (bought AND treated) AS treatment_buyers,
+               sum(if(treated, 0, revenue))::BIGINT AS control_revenue_cents,
+               sum(if(treated, revenue, 0))::BIGINT AS treatment_revenue_cents,
+               avg(revenue) FILTER (treated) - avg(revenue) FILTER (NOT treated) AS lift_cents,
+               sqrt(var_samp(revenue) FILTER (treated) / treatment_users
+                    + var_samp(revenue) FILTER (NOT treated) / control_users) AS std_err_cents
+        FROM users GROUP BY experiment_id
+    )
+    SELECT *, {zero_if_negligible(normal_tails("lift_cents / nullif(std_err_cents, 0)"))} AS p_value FROM tests
+"""
+
+
+def experiment_interference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For tests that share users, whether their assignments are independent and one changes the other's lift."""
+    return interference.experiment_interference(follow_up.participants(read_input(spark, data_dir, "ab_feed")))
+
+
+_CELLS = ("cc", "ct", "tc", "tt")
+_EXPECTED = {a + b: f"({a}c_users + {a}t_users) * (c{b}_users + t{b}_users) / users" for a, b in _CELLS}
+_YATES = " + ".join(
+    f"pow(greatest(abs({cell}_users - {expected}) - 0.5, 0), 2) / nullif({expected}, 0)"
+    for cell, expected in _EXPECTED.items()
+)
+EXPERIMENT_INTERFERENCE_SQL = f"""
+    WITH visits AS ({PARTICIPANTS}),
+    shared AS (
+        SELECT a.experiment_id AS experiment_a, b.experiment_id AS experiment_b,
+               a."group"[1] || b."group"[1] AS cell, if(a.converted = 1, 1, 0) AS won
+        FROM visits AS a JOIN visits AS b ON a.user_id = b.user_id AND a.experiment_id <> b.experiment_id
+    ),
+    cells AS (
+        SELECT experiment_a, experiment_b, count(*) AS users,
+               {", ".join(f"count(*) FILTER (cell = '{cell}') AS {cell}_users" for cell in _CELLS)},
+               {", ".join(f"avg(won) FILTER (cell = '{cell}') AS {cell}" for cell in _CELLS)}
+        FROM shared GROUP BY experiment_a, experiment_b
+    ),
+    tested AS (
+        SELECT *, {_YATES} AS chi2, 100 * (tt - tc - ct + cc) AS interaction_pct_points,
+               100 * sqrt({" + ".join(f"{cell} * (1 - {cell}) / {cell}_users" for cell in _CELLS)})
+                   AS std_err_pct_points
+        FROM cells
+    )
+    SELECT experiment_a, experiment_b, cc_users, ct_users, tc_users, tt_users,
+           {zero_if_negligible(chi_square_tail("chi2", "1"))} AS assignment_p_value,
+           interaction_pct_points, std_err_pct_points,
+           {zero_if_negligible(normal_tails("interaction_pct_points / nullif(std_err_pct_points, 0)"))}
+               AS interaction_p_value
+    FROM tested
+"""

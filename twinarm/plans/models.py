@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from twinarm.jobs.analysis import train_and_score
 from twinarm.operators import follow_up, models
 from twinarm.plans.common import read_users
-from twinarm.plans.common_sql import ARM_TOTALS, LOCATED_PARTICIPANTS, POPULATIONS, chi_square_tail, normal_tails
+from twinarm.plans.common_sql import (
+    ARM_TOTALS,
+    LOCATED_PARTICIPANTS,
+    POPULATIONS,
+    chi_square_tail,
+    normal_tails,
+    zero_if_negligible,
+)
 from twinarm.sources.catalog import scratch_schema
 from twinarm.sources.inputs import read_input
 
@@ -16,12 +23,8 @@ def _log_likelihood(p0: str, p1: str) -> str:
     return f"(x0 * ln({p0}) + y0 * ln(1 - {p0}) + x1 * ln({p1}) + y1 * ln(1 - {p1}))"
 
 
-def _floored(p_value: str) -> str:
-    return f"if({p_value} < 1e-12, 0, {p_value})"
-
-
 _SATURATED = _log_likelihood("x0 / (x0 + y0)", "x1 / (x1 + y1)")
-_WALD_P_VALUE = _floored(normal_tails("coef / sqrt(variance)"))
+_WALD_P_VALUE = zero_if_negligible(normal_tails("coef / sqrt(variance)"))
 _TERM_COLUMNS = f"term, coef, sqrt(variance) AS std_err, {_WALD_P_VALUE} AS p_value, n_obs::BIGINT AS n_obs"
 
 
@@ -174,7 +177,7 @@ NESTED_MODEL_TESTS_SQL = f"""
         UNION ALL SELECT 'interaction', saturated - additive, contrasts, n_obs FROM sums
     )
     SELECT added_terms, if(added > 0, greatest(2 * gain, 0), 0) AS lr_statistic, added AS degrees_of_freedom,
-           {_floored(chi_square_tail("2 * gain", "added"))} AS p_value, n_obs
+           {zero_if_negligible(chi_square_tail("2 * gain", "added"))} AS p_value, n_obs
     FROM gains
 """
 

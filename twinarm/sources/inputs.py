@@ -22,6 +22,8 @@ SCHEMAS = {
         "exposed_at timestamp_ntz, left_at timestamp_ntz, received_at timestamp_ntz"
     ),
     "country_feed": f"update_id bigint, {LOOKUP_SCHEMA}, resolved_at timestamp_ntz, received_at timestamp_ntz",
+    "purchases": "purchase_id bigint, user_id bigint, purchased_at timestamp_ntz, amount_cents int",
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
 
