@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,32 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus(spark, data_dir), Similarity(shingle_words=4))
 
 
+NEAR_DUPLICATES_SQL = rf"""
+    WITH RECURSIVE split AS (
+        SELECT doc_id,
+               regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^ \t-\r]+') AS words
+        FROM documents
+    ),
+    shingles AS (
+        SELECT DISTINCT doc_id,
+               unnest([array_to_string(words[place:place + 3], ' ') FOR place IN range(1, greatest(len(words) - 2, 2))])
+                   AS shingle
+        FROM split WHERE len(words) > 0
+    ),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS (
+        SELECT a.doc_id AS a, b.doc_id AS b FROM sized AS a JOIN sized AS b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+    ),
+    reach(doc_id, other) AS (
+        SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON a = other
+    )
+    SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reach.doc_id) AS n_shingles,
+           min(other) AS component_id, component_id = doc_id AS kept
+    FROM reach GROUP BY doc_id
+"""
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that these decode to."""
     vocabulary = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)

@@ -6,11 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinarm.sources import inputs
 from twinarm.sources.files import literal_pattern
-from twinarm.sources.inputs import input_path
 
 SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "documents": inputs.SCHEMAS["documents"],
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
@@ -19,7 +19,7 @@ SCHEMAS = {
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read a corpus table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal_pattern(input_path(data_dir, name)))
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_pattern(inputs.input_path(data_dir, name)))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
