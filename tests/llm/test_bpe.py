@@ -35,7 +35,7 @@ def library_encoding(name="byte_bpe_50k.tiktoken"):
 
 def own_ids(name, texts):
     codec = bpe.load_codec(Path(tokenizer_file(name)).read_bytes())
-    return codec.encode(pa.array(texts, pa.string())).field("ids").to_pylist()
+    return codec.encode(pa.array(texts, pa.string())).to_pylist()
 
 
 @settings(deadline=None, max_examples=400)

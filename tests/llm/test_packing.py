@@ -11,9 +11,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.support import generated, with_clashes
+from tests.llm.support import documents, generated, plan_of, with_clashes
 from tests.support import assert_rows, shared_tables
-from twinarm.llm import plans
+from twinarm.llm import bpe, plans
 from twinarm.llm.packing import Capacity, assemble_sequences, best_fit, cut_into_pieces, pack
 from twinarm.llm.tables import tokenizer_file
 
@@ -80,6 +80,13 @@ def test_sequences_of_many_shards_hold_every_piece_even_of_a_much_repeated_row(f
     assert len({row.sequence_id % shards for row in pieces if row.doc_id is None}) == shards
 
 
+def test_encoding_and_cutting_share_one_python_worker(spark):
+    encoded = bpe.encode(documents(spark, ["a b"]), tokenizer_file("byte_bpe_50k.json"), offsets=False)
+    pieces = cut_into_pieces(encoded, 2, with_ids=False)
+    assert plan_of(pieces).count("ArrowEvalPython") == 1
+    assert_rows(pieces.drop("ids_crc32"), [(0, 0, 0, 3)])
+
+
 def test_no_documents_give_no_pieces(frame):
     assert_rows(pack(cut_into_pieces(frame([], ENCODED), 0)), [])
 

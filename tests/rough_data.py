@@ -24,7 +24,7 @@ LABELS = [("control", "old_page"), ("treatment", "new_page")] * 20 + [
 EXPOSURE_HEADER = "user_id,timestamp,group,landing_page,converted"
 CSV_FILES = {
     "data/ab_data.csv": [
-        EXPOSURE_HEADER, "1,01:00.0,control,old_page,0", "1,01:00.0,control,old_page,0", "", "   ",
+        EXPOSURE_HEADER, "1,01:00.0,control,old_page,0", "1,01:00.0,control,old_page,0", "", "   ", "\t",
         '"2","08:15,4","control",old_page,"1"', " +3 ,NA,treatment,new_page,1", "4,02:00.0,treatment,new_page",
         "9223372036854775807,a\\b,treatment,new_page,0", '#N/A,"say ""hi""",control,old_page,1',
         "5,1:00,control,new_page,1", ",,,,",
@@ -52,6 +52,10 @@ CSV_FILES = {
     ],
     "extra/w5/ab_data.csv": [EXPOSURE_HEADER, "50,01:00.0,control,old_page,1"],
     "extra/w5/countries.csv": ["Country", "NA", '""'],
+    "data/_extra.csv": ["a", "1"],
+    "_old/countries.csv": ["user_id,country", "60,NA"],
+    "_old/ab_data.csv": [EXPOSURE_HEADER, "60,01:00.0,control,old_page,1"],
+    ".older/part-1.csv": ["a", "1"],
 }
 
 
@@ -98,6 +102,17 @@ def _answer(rng: random.Random, update_id: int) -> tuple:
     return (update_id, _user_id(rng, users=300), rng.choice(COUNTRIES), resolved_at, _arrival(rng, resolved_at))
 
 
+def _purchase(rng: random.Random, purchase_id: int) -> tuple:
+    moment, delay = _moment(rng), timedelta(days=rng.choice([0, 7]))
+    return (purchase_id, _user_id(rng, users=300), moment and moment + delay, rng.choice([None, 0, 250, 2**31 - 1]))
+
+
+def _document(rng: random.Random, number: int) -> tuple:
+    bits = [*'a,"\\ #\t\n\r\x00é🙂\ufeff', "\r\n", "NA", "null"]
+    texts = (rng.choice([None, *("".join(rng.choices(bits, k=length)) for length in range(9))]) for _ in range(3))
+    return (2**63 - 1 - number, *texts, rng.choice([None, -(2**63)]))
+
+
 def _with_copies(rng: random.Random, rows: list[tuple]) -> list[tuple]:
     rows = rows + rng.choices(rows, k=len(rows) // 5)
     return rng.sample(rows, len(rows))
@@ -123,4 +138,6 @@ def rough_tables(seed: int = 0) -> dict[str, list[tuple]]:
         ],
         "csv_files": [(path, header) for path, (header, *_) in CSV_FILES.items()],
         "csv_lines": rng.sample([(place**9 - 50, *text) for place, text in enumerate(texts)], len(texts)),
+        "purchases": _with_copies(rng, [_purchase(rng, purchase_id) for purchase_id in range(900)]),
+        "documents": [*(_document(rng, number) for number in range(3000)), (0, 'long "text",\n' * 99_000, "", "", 0)],
     }

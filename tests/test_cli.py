@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import EXPORTS, assert_rows, settings, write_files
+from tests.support import EXPORTS, NOTED_EXPORTS, assert_rows, settings, write_files
 from twinarm.cli import main
 from twinarm.plans.common import read_clean_and_countries
 from twinarm.sources.catalog import read_table, save_table
@@ -70,3 +70,19 @@ def test_run_writes_a_plan_and_never_overwrites(run, spark, rough_dir, tmp_path)
 def test_an_unknown_mode_is_a_usage_error(run, tmp_path):
     with pytest.raises(SystemExit, match="2"):
         run("load", tmp_path, "--mode", "merge")
+
+
+def test_decide_reads_quoted_line_breaks_if_told_to(run, tmp_path):
+    write_files(tmp_path, NOTED_EXPORTS)
+    assert run("decide", tmp_path, tmp_path / "work")[0] == 1
+    assert "roll_out" in run("decide", tmp_path, tmp_path / "work", "--multi-line", "--keep", "NA")[1]
+
+
+def test_a_file_with_a_leading_underscore_is_loaded_exported_and_replaced(run, spark, schema, tmp_path):
+    write_files(tmp_path, {"in/_zips.csv": "zip,n\n007,1\n"})
+    options = ("--mode", "replace", "--types", "_zips=zip string", "--schema", schema)
+    assert run("load", tmp_path / "in", *options) == (0, "loaded 1 of 1 files, 1 rows\n")
+    assert run("export", "_zips", tmp_path / "out/_zips.csv", "--schema", schema) == (0, "")
+    assert run("load", tmp_path / "out", *options)[0] == 0
+    assert_rows(read_table(spark, "_zips", schema=schema), [("007", 1)])
+    assert run("unused", "--schema", schema)[1].count("/_zips-") == 1

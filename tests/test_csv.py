@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, tuples, write_files
 from twinarm.functions.csv_fields import NULL_TOKENS, CsvFormat, column_name, column_names, split_fields, unquoted
-from twinarm.sources.csv_exports import infer_schemas, read_csv, table_name
+from twinarm.sources.csv_exports import infer_schemas, read_csv, table_name, write_export
 from twinarm.sources.shop_exports import read_lookup_exports, read_visit_details
 
 
@@ -109,3 +109,23 @@ def test_quoted_line_breaks_can_be_allowed(spark, tmp_path):
     write_files(tmp_path, {"t.csv": 'id,note\n1,"two\nlines, here"\n2\n3,"a\nb",surplus\n4,plain\n'})
     rows = read_csv(spark, [f"{tmp_path}/t.csv"], "id bigint, note string", CsvFormat(multi_line=True))
     assert_rows(rows, [(1, "two\nlines, here"), (2, None), (4, "plain")])
+
+
+def test_exports_are_found_and_read_whatever_their_first_character(spark, tmp_path):
+    names = ["_extra.csv", ".dot.csv", "_old/t.csv", ".older/_t.csv", "part-1/part-2/t.csv"]
+    write_files(tmp_path, {**dict.fromkeys([*names, "_parts.csv/part-0"], "a\n1\n"), "_parts.csv/_SUCCESS": ""})
+    found = infer_schemas(spark, str(tmp_path)).select("file_path", "records")
+    assert_rows(found, [(f"file:{tmp_path}/{name}", 1) for name in (*names, "_parts.csv")])
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_lines_of_white_space_are_no_records(spark, tmp_path, multi_line):
+    write_files(tmp_path, {"t.csv": 'a,b\n\n  \n\t\n" "\n,\n'})
+    rows = read_csv(spark, [f"{tmp_path}/t.csv"], "a string", CsvFormat(multi_line=multi_line))
+    assert_rows(rows, [(" ",), (None,)])
+
+
+def test_an_export_of_one_column_keeps_its_empty_and_blank_values(spark, frame, tmp_path):
+    values = [(None,), (" ",), ("a",), ("\r\n",)]
+    write_export(frame(values, "note string").coalesce(1), f"{tmp_path}/t.csv")
+    assert_rows(read_csv(spark, [f"{tmp_path}/t.csv"], "note string", CsvFormat(multi_line=True)), values)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from unittest import mock
+
 import pytest
 
-from tests.support import STATEMENTS, Stopped, assert_matches_sql, assert_rows, stop_at_commit, tuples
+from tests.support import STATEMENTS, Stopped, assert_matches_sql, assert_rows, stop_at_commit, tuples, write_inputs
+from twinarm.cli import main
 from twinarm.jobs.analysis import USER_RESULTS, run_user_level_analysis
 from twinarm.jobs.cleaning import audit_and_clean, quarantine_lines
 from twinarm.jobs.datasets import project_data
 from twinarm.jobs.merges import CountryLookup, UserTable, batches_by_arrival, batches_by_content
 from twinarm.jobs.reporting import REPORTS, run_row_level_reports
+from twinarm.operators import audits
 from twinarm.plans.common import read_clean_and_countries
 from twinarm.sources.catalog import TableExistsError, read_table, save_table
 from twinarm.sources.inputs import read_input
@@ -88,7 +93,9 @@ def test_users_merge_alike_in_any_order_replayed_and_after_a_stop(spark, rough,
     def users():
         return UserTable(spark, str(tmp_path))
 
-    batches = list(batches_by_content(rough("ab_data"), 4))
+    batches = list(batches_by_content(rough("ab_data"), 4, f"{tmp_path}/arrivals"))
+    files = [file for _, batch in batches for file in batch.inputFiles()]
+    assert len(files) == len(set(files))
     users().merge_exposures(*batches[3])
     users().merge_countries("answers", rough("country_feed"))
     with stop_at_commit(1), pytest.raises(Stopped):
@@ -98,3 +105,27 @@ def test_users_merge_alike_in_any_order_replayed_and_after_a_stop(spark, rough,
     users().merge_countries("lookup", rough("countries"))
     assert_matches_sql(users().read(), STATEMENTS["merge_users_increment"], rough_dir)
     assert not any(rough_dir in file for file in users().read().inputFiles())
+
+
+def test_different_backlogs_both_land_and_a_repeated_one_counts_once(spark, tmp_path):
+    def backlog(first):
+        users, noon = range(first, first + 100), datetime(2025, 3, 1, 12)
+        exposures = [(user_id, "01:00.0", "control", "old_page", 0) for user_id in users]
+        answers = [(user_id, user_id, "US", noon, noon) for user_id in users]
+        return write_inputs(tmp_path / str(first), {"ab_data": exposures, "country_feed": answers})
+
+    for data_dir in map(backlog, (0, 100, 0)):
+        for plan in ("merge_users_increment", "merge_country_updates"):
+            assert main(["run", plan, data_dir, "--state", f"{tmp_path}/{plan}"]) == 0
+    users = UserTable(spark, f"{tmp_path}/merge_users_increment").read()
+    assert_rows(users.groupBy("country", "exposures").count(), [("US", 1, 200)])
+    assert CountryLookup(spark, f"{tmp_path}/merge_country_updates").read().count() == 200
+
+
+def test_cleaning_that_is_stopped_midway_can_be_run_again(rough, schema, assert_saved):
+    with mock.patch.object(audits, "country_counts", side_effect=Stopped), pytest.raises(Stopped):
+        audit_and_clean(rough("ab_data").limit(1), rough("countries"), schema)
+    audit_and_clean(rough("ab_data"), rough("countries"), schema)
+    assert_saved("ab_data_clean", "audit_and_clean")
+    for audit in ("assignment_audit", "arm_split", "country_counts"):
+        assert_saved(audit)

@@ -10,18 +10,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twinarm.functions.csv_fields import CsvFormat, null_tokens_except
+from twinarm.functions.csv_fields import NULL_TOKENS, CsvFormat
 from twinarm.jobs.analysis import run_user_level_analysis
 from twinarm.jobs.cleaning import CLEAN_TABLE, audit_and_clean, quarantine_exposures
 from twinarm.jobs.datasets import LOOKUP_TABLE
 from twinarm.jobs.decision import decide_from_exports
 from twinarm.jobs.loading import load_folder
 from twinarm.jobs.reporting import run_row_level_reports
+from twinarm.jobs.study import RECOMMENDATION_TABLE, FaultyExportsError, run_study
 from twinarm.operators.sampling import PREVIEW_ROWS, preview_datasets
 from twinarm.plans.registry import PLANS
 from twinarm.session import get_session
 from twinarm.sources import catalog
+from twinarm.sources.csv_exports import write_export
 from twinarm.sources.database import SETTING_PREFIX, Database, read_database_table, write_database_table
 
 Arguments = argparse.Namespace
@@ -47,11 +50,21 @@ def _external_database(spark: SparkSession) -> Database:
     return Database.from_settings(spark)
 
 
+def _csv_format(arguments: Arguments) -> CsvFormat:
+    null_tokens = tuple(token for token in arguments.null or NULL_TOKENS if token not in arguments.keep)
+    return CsvFormat(null_tokens, multi_line=arguments.multi_line)
+
+
 def _load(spark: SparkSession, arguments: Arguments) -> None:
     """Load a folder's CSV files, and any extra ones, into tables."""
-    csv_format = CsvFormat(null_tokens_except(*arguments.keep), multi_line=arguments.multi_line)
     report = load_folder(
-        spark, arguments.folder, arguments.extra, mode=arguments.mode, schema=arguments.schema, csv_format=csv_format
+        spark,
+        arguments.folder,
+        arguments.extra,
+        mode=arguments.mode,
+        schema=arguments.schema,
+        csv_format=_csv_format(arguments),
+        types=dict(arguments.types),
     )
     if report.failures:
         raise CommandError(f"{len(report.failures)} of {len(report.files)} files were not loaded")
@@ -83,12 +96,29 @@ def _analyse(spark: SparkSession, arguments: Arguments) -> None:
 
 def _decide(spark: SparkSession, arguments: Arguments) -> None:
     """Go from ab_data.csv and countries.csv to a roll-out recommendation."""
-    decision = decide_from_exports(spark, arguments.folder, arguments.work_folder)
+    decision = decide_from_exports(spark, arguments.folder, arguments.work_folder, _csv_format(arguments))
     if decision.problems:
         raise CommandError("the exports are not fit for a decision")
     decision.result.show(vertical=True, truncate=False)
 
 
+def _study(spark: SparkSession, arguments: Arguments) -> None:
+    """Go from ab_data.csv and countries.csv to saved audits, reports, models and findings."""
+    _show(run_study(spark, arguments.folder, arguments.schema, _csv_format(arguments)).orderBy(F.desc("clean_rows")))
+    _show(*_tables(spark, arguments.schema, RECOMMENDATION_TABLE))
+
+
+def _export(spark: SparkSession, arguments: Arguments) -> None:
+    """Write a table as a new folder of CSV parts."""
+    write_export(*_tables(spark, arguments.schema, arguments.table), arguments.path)
+
+
+def _unused(spark: SparkSession, arguments: Arguments) -> None:
+    """List the folders of replaced and unfinished tables, which may be deleted while no job runs."""
+    for folder in catalog.unused_folders(spark, arguments.schema):
+        print(folder)
+
+
 def _table(spark: SparkSession, arguments: Arguments) -> None:
     """Show rows of a table."""
     table = catalog.read_table(spark, arguments.table, schema=arguments.schema, columns=arguments.columns)
@@ -122,9 +152,13 @@ def _pull(spark: SparkSession, arguments: Arguments) -> None:
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made plan over a folder of Parquet inputs."""
     plan = PLANS[arguments.plan]
-    if arguments.state and "folder" not in inspect.signature(plan).parameters:
+    accepted = inspect.signature(plan).parameters
+    if arguments.state and "folder" not in accepted:
         raise CommandError(f"{arguments.plan} keeps no state")
-    result = plan(spark, arguments.data_dir, **({"folder": arguments.state} if arguments.state else {}))
+    if arguments.files_per_batch and "files_per_batch" not in accepted:
+        raise CommandError(f"{arguments.plan} is not a stream")
+    options = {"folder": arguments.state, "files_per_batch": arguments.files_per_batch}
+    result = plan(spark, arguments.data_dir, **{name: value for name, value in options.items() if value})
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -140,12 +174,17 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    tokens = {"action": "append", "default": [], "metavar": "TOKEN"}
     shared_options = {
         "--conf": {**assignments, "help": "a Spark setting"},
         "--schema": {"default": catalog.DEFAULT_SCHEMA, "help": "the catalog schema (default: %(default)s)"},
         "--limit": {"type": int, "default": PREVIEW_ROWS, "help": "rows to show (default: %(default)s)"},
         "--mode": {"choices": catalog.MODES, "required": True, "help": "what to do if a table exists"},
+        "--null": {**tokens, "help": "a null token, instead of the usual ones"},
+        "--keep": {**tokens, "help": "read this usual null token as a value"},
+        "--multi-line": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
     }
+    csv_options = ("--null", "--keep", "--multi-line")
     parser = argparse.ArgumentParser(prog="twinarm", description="Load, audit and analyse two-arm web experiments.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -156,17 +195,21 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **shared_options[option])
         return subparser
 
-    load = command("load", _load, "--mode", "--schema")
+    load = command("load", _load, "--mode", "--schema", *csv_options)
     load.add_argument("folder")
     load.add_argument("extra", nargs="*")
-    load.add_argument("--keep", action="append", default=[], metavar="TOKEN", help="read this null token as a value")
-    load.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
+    load.add_argument("--types", **assignments, help="declare a table's columns, as in visits='id bigint, zip string'")
     command("clean", _clean, "--schema")
     command("report", _report, "--schema")
     command("analyse", _analyse, "--schema")
-    decide = command("decide", _decide)
+    decide = command("decide", _decide, *csv_options)
     decide.add_argument("folder")
     decide.add_argument("work_folder", help="where the job keeps its tables; reuse it to resume")
+    command("study", _study, "--schema", *csv_options).add_argument("folder")
+    export = command("export", _export, "--schema")
+    export.add_argument("table")
+    export.add_argument("path")
+    command("unused", _unused, "--schema")
     table = command("table", _table, "--schema", "--limit")
     table.add_argument("table")
     table.add_argument("--columns", nargs="*")
@@ -182,7 +225,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("plan", choices=PLANS, metavar="plan", help="one of: %(choices)s")
     run.add_argument("data_dir")
     run.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-    run.add_argument("--state", help="where a stream keeps its tables; reuse it to resume")
+    run.add_argument("--state", help="where a stream or merge keeps its tables; reuse it to resume")
+    run.add_argument("--files-per-batch", type=int, metavar="N", help="the most files in one micro-batch of a stream")
     return parser
 
 
@@ -196,7 +240,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     )
     try:
         arguments.action(spark, arguments)
-    except (CommandError, FileNotFoundError, catalog.TableExistsError, AnalysisException) as error:
+    except (CommandError, FaultyExportsError, FileNotFoundError, catalog.TableExistsError, AnalysisException) as error:
         print(f"twinarm: {error}", file=sys.stderr)
         return 1
     return 0

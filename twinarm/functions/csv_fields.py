@@ -69,8 +69,8 @@ def null_tokens_except(*values: str) -> tuple[str, ...]:
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line is empty or all spaces, and therefore no record."""
-    return F.trim(line) == ""
+    """Whether a line is no record: it holds at most spaces, tabs and control characters, as Spark's reader has it."""
+    return ~line.rlike(r"[^\x00-\x20]")
 
 
 def split_fields(line: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinarm.concurrency import map_concurrently
+from twinarm.functions.csv_fields import DEFAULT_FORMAT, CsvFormat
 from twinarm.operators.cleaning import clean_exposures
 from twinarm.operators.populations import one_row_per_user
 from twinarm.operators.significance import count_arms, with_decision, with_z_test
@@ -36,12 +37,11 @@ class Decision:
     problems: list[str]
 
 
-def _problems(spark: SparkSession, exports: dict[str, Export]) -> list[str]:
+def _problems(spark: SparkSession, exports: dict[str, Export], csv_format: CsvFormat) -> list[str]:
     problems = []
-    for name, profile in zip(exports, profile_exports(spark, list(exports.values()))):
+    for name, profile in zip(exports, profile_exports(spark, list(exports.values()), csv_format)):
         types = column_types(EXPORT_SCHEMAS[name])
-        missing = [column for column, _ in types if column not in profile.export.columns]
-        if problem := f"missing columns: {', '.join(missing)}" if missing else profile.record_problem(types):
+        if problem := profile.missing_problem(types) or profile.record_problem(types):
             problems.append(f"{name}.csv: {problem}")
     return problems
 
@@ -50,32 +50,36 @@ def _row_count(table: BatchTable) -> Column:
     return table.read().agg(F.count("*")).scalar()
 
 
-def decide_from_exports(spark: SparkSession, data_folder: str, work_folder: str) -> Decision:
+def decide_from_exports(
+    spark: SparkSession, data_folder: str, work_folder: str, csv_format: CsvFormat = DEFAULT_FORMAT
+) -> Decision:
     """Load `ab_data.csv` and `countries.csv`, clean and deduplicate them, and test the lift.
 
     The tables `ab_data`, `countries`, `ab_data_clean` and `decision` are kept in `work_folder`, each
     under the fingerprint of the files that it came from. A second run skips the finished steps and
-    redoes those whose files have changed. If either export is faulty, nothing is stored.
+    redoes those whose files or format have changed. If either export is faulty, nothing is stored.
     """
     files = Files(spark)
     entries = {name: files.find(f"{data_folder}/{name}.csv") for name in EXPORT_SCHEMAS}
-    exports = {name: open_export(files, entry) for name, entry in entries.items() if entry}
+    exports = {name: open_export(spark, entry) for name, entry in entries.items() if entry}
+    versions = {name: export.version(csv_format) for name, export in exports.items()}
     loaded = {name: BatchTable(spark, f"{work_folder}/{name}", schema) for name, schema in EXPORT_SCHEMAS.items()}
-    pending = {name: export for name, export in exports.items() if export.fingerprint not in loaded[name]}
+    pending = {name: export for name, export in exports.items() if versions[name] not in loaded[name]}
 
-    problems = [f"{name}.csv: no such file" for name in entries if name not in exports] + _problems(spark, pending)
+    problems = [f"{name}.csv: no such file" for name in entries if name not in exports]
+    problems += _problems(spark, pending, csv_format)
     if problems:
         logger.error("no decision from %s: %s", data_folder, "; ".join(problems))
         return Decision(local_frame(spark, [], DECISION_SCHEMA), problems)
 
     def load(name: str) -> None:
-        rows = read_exports(spark, [exports[name]], column_types(EXPORT_SCHEMAS[name]))
-        loaded[name].replace(exports[name].fingerprint, rows)
+        rows = read_exports(spark, [exports[name]], column_types(EXPORT_SCHEMAS[name]), csv_format)
+        loaded[name].replace(versions[name], rows)
 
     map_concurrently(spark, load, pending)
 
     clean = BatchTable(spark, f"{work_folder}/ab_data_clean", EXPOSURE_SCHEMA)
-    clean.replace(exports["ab_data"].fingerprint, clean_exposures(loaded["ab_data"].read()))
+    clean.replace(versions["ab_data"], clean_exposures(loaded["ab_data"].read()))
 
     users = one_row_per_user(clean.read(), loaded["countries"].read())
     result = with_decision(with_z_test(count_arms(users))).withColumns(
@@ -86,5 +90,5 @@ def decide_from_exports(spark: SparkSession, data_folder: str, work_folder: str)
         }
     )
     decision = BatchTable(spark, f"{work_folder}/decision", DECISION_SCHEMA)
-    decision.replace("+".join(export.fingerprint for export in exports.values()), result)
+    decision.replace("+".join(versions.values()), result)
     return Decision(decision.read(), [])

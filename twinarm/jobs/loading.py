@@ -6,7 +6,7 @@ import csv
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +20,15 @@ from twinarm.functions.csv_fields import DEFAULT_FORMAT, CsvFormat
 from twinarm.session import local_frame
 from twinarm.sources import catalog
 from twinarm.sources.batch_table import BatchTable
-from twinarm.sources.csv_exports import Profile, open_export, profile_exports, read_exports, table_name, walk_exports
+from twinarm.sources.csv_exports import (
+    Profile,
+    column_types,
+    open_export,
+    profile_exports,
+    read_exports,
+    table_name,
+    walk_exports,
+)
 from twinarm.sources.files import Entry, Files
 
 logger = logging.getLogger(__name__)
@@ -95,9 +103,8 @@ def _fail(loads: Sequence[FileLoad], error: Exception) -> None:
 
 def _profile(spark: SparkSession, loads: Sequence[FileLoad], csv_format: CsvFormat) -> None:
     """Profile the files in one job. If that fails, halve them until the unreadable ones are found."""
-    files = Files(spark)
     try:
-        profiles = profile_exports(spark, [open_export(files, load.entry) for load in loads], csv_format)
+        profiles = profile_exports(spark, [open_export(spark, load.entry) for load in loads], csv_format)
     except _FILE_ERRORS as error:
         if len(loads) == 1:
             _fail(loads, error)
@@ -109,20 +116,17 @@ def _profile(spark: SparkSession, loads: Sequence[FileLoad], csv_format: CsvForm
         load.profile = profile
 
 
-def _name_problem(load: FileLoad) -> str | None:
-    if not _TABLE_NAME.fullmatch(load.table):
-        return f"{load.table!r} is not a valid table name"
-    return "Spark does not read files whose name starts with an underscore" if load.entry.is_hidden else None
-
-
-def _load_table(spark: SparkSession, loads: Sequence[FileLoad], schema: str, mode: str, csv_format: CsvFormat) -> None:
+def _load_table(
+    spark: SparkSession, loads: Sequence[FileLoad], schema: str, mode: str, csv_format: CsvFormat, declared: str | None
+) -> None:
     """Check one table's files in order from their profiles, then write what is left in one job."""
     table = loads[0].table
     exists = catalog.table_exists(spark, schema, table)
     types = catalog.read_table(spark, table, schema=schema).dtypes if exists else None
     accepted = []
     for load in loads:
-        wanted = types if types and mode == catalog.APPEND else load.profile.storage_types()
+        own_types = load.profile.storage_types(column_types(declared) if declared else ())
+        wanted = types if types and mode == catalog.APPEND else own_types
         if types and mode == catalog.FAIL:
             load.error = f"table {table} already exists"
         else:
@@ -148,6 +152,7 @@ def load_files(
     mode: str,
     schema: str = catalog.DEFAULT_SCHEMA,
     csv_format: CsvFormat = DEFAULT_FORMAT,
+    types: Mapping[str, str] | None = None,
 ) -> LoadReport:
     """Load each file, in order, into the table named after it.
 
@@ -156,6 +161,7 @@ def load_files(
     Args:
         mode: If the table exists, `replace` swaps its columns and rows for the file's, `append` adds
             the rows by column name without changing its schema, and `fail` refuses the file.
+        types: By table name, columns in DDL whose types are not to be inferred.
 
     Raises:
         ValueError: The mode is unknown. Nothing has been loaded.
@@ -169,14 +175,19 @@ def load_files(
     loads = list(map(FileLoad, entries))
     catalog.create_schema(spark, schema)
     for load in loads:
-        load.error = _name_problem(load)
+        if not _TABLE_NAME.fullmatch(load.table):
+            load.error = f"{load.table!r} is not a valid table name"
     _profile(spark, [load for load in loads if not load.error], csv_format)
 
     by_table = defaultdict(list)
     for load in loads:
         if not load.error:
             by_table[load.table].append(load)
-    map_concurrently(spark, lambda group: _load_table(spark, group, schema, mode, csv_format), by_table.values())
+
+    def load_table(table: str) -> None:
+        _load_table(spark, by_table[table], schema, mode, csv_format, (types or {}).get(table))
+
+    map_concurrently(spark, load_table, by_table)
     return _reported(loads)
 
 
@@ -188,6 +199,7 @@ def load_folder(
     mode: str,
     schema: str = catalog.DEFAULT_SCHEMA,
     csv_format: CsvFormat = DEFAULT_FORMAT,
+    types: Mapping[str, str] | None = None,
 ) -> LoadReport:
     """`load_files` for the `.csv` files directly in a folder, by lowercased name, and then the extra paths.
 
@@ -197,7 +209,7 @@ def load_folder(
     if not in_folder:
         raise FileNotFoundError(f"no .csv files in {data_folder}")
     paths = [entry.path for entry in sorted(in_folder, key=lambda entry: (entry.name.lower(), entry.path))]
-    return load_files(spark, [*paths, *extra_paths], mode=mode, schema=schema, csv_format=csv_format)
+    return load_files(spark, [*paths, *extra_paths], mode=mode, schema=schema, csv_format=csv_format, types=types)
 
 
 def append_new_exports(

@@ -18,7 +18,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 
 from twinarm.llm.batches import batch_function, bounds_of, byte_strings, lists, text_bytes
@@ -61,20 +61,22 @@ class Codec:
         self._token_lengths = pc.binary_length(self._tokens).to_numpy()
         self._packed_ids = lru_cache(CACHED_PIECES)(lambda piece: array("i", merge(piece)).tobytes())
 
-    def encode(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's `ids`, and the `offsets` in its UTF-8 bytes at which they start."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
         content, text_bounds = text_bytes(texts)
         cuts = piece_bounds(content, text_bounds)
         pieces = byte_strings(content, cuts).dictionary_encode()
         packed = list(map(self._packed_ids, pieces.dictionary.to_numpy(zero_copy_only=False)))
         id_bytes, id_bounds = text_bytes(pa.array(packed, pa.binary()))
         encoded = lists(id_bytes.view(np.int32), id_bounds // 4).take(pieces.indices)
+        return lists(encoded.flatten(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
 
-        ids = encoded.flatten().to_numpy()
-        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-        offsets = bounds_of(self._token_lengths[ids])[:-1] - np.repeat(text_bounds[:-1], np.diff(bounds))
-        fields = lists(ids, bounds), lists(offsets.astype(np.int32), bounds)
-        return pa.StructArray.from_arrays(fields, ["ids", "offsets"])
+    def encode_with_offsets(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's `ids`, and the `offsets` in its UTF-8 bytes at which they start."""
+        ids = self.encode(texts)
+        bounds, starts = ids.offsets.to_numpy(), bounds_of(self._token_lengths[ids.flatten().to_numpy()])
+        offsets = starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))
+        return pa.StructArray.from_arrays([ids, lists(offsets.astype(np.int32), bounds)], ["ids", "offsets"])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
@@ -115,17 +117,21 @@ def load_codec(content: bytes) -> Codec:
     return _tokenizers_codec(content) if content.lstrip().startswith(b"{") else _rank_file_codec(content)
 
 
-def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Add the token `ids` of each whole `text`, and the `offsets` in its UTF-8 bytes at which they start.
+def _in_tasks(frame: DataFrame, vocabulary_path: str, method: Callable, returns: str) -> Callable[..., Column]:
+    """A method of the vocabulary's `Codec` as a column function."""
+    vocabulary = frame.sparkSession.sparkContext.broadcast(Path(vocabulary_path).read_bytes())
+    return batch_function(frame.sparkSession, lambda batch: method(load_codec(vocabulary.value), batch), returns)
+
+
+def encode(docs: DataFrame, vocabulary_path: str, *, offsets: bool = True) -> DataFrame:
+    """Add the token `ids` of each whole `text` and, if wanted, the `offsets` in its UTF-8 bytes at which they start.
 
     Null and empty texts get empty arrays. The spelling of a special token is ordinary text. Rows are
     independent, so repeated rows get equal results and an empty table stays empty.
     """
-    spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(Path(vocabulary_path).read_bytes())
-    encoded = batch_function(
-        spark, lambda texts: load_codec(vocabulary.value).encode(texts), "ids array<int>, offsets array<int>"
-    )
+    if not offsets:
+        return docs.withColumn("ids", _in_tasks(docs, vocabulary_path, Codec.encode, "array<int>")("text"))
+    encoded = _in_tasks(docs, vocabulary_path, Codec.encode_with_offsets, "ids array<int>, offsets array<int>")
     return with_fields(docs, encoded("text"))
 
 
@@ -134,7 +140,4 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
 
     Null arrays and null ids give no bytes; an id beyond the vocabulary is an error.
     """
-    spark = encoded.sparkSession
-    vocabulary = spark.sparkContext.broadcast(Path(vocabulary_path).read_bytes())
-    decoded = batch_function(spark, lambda ids: load_codec(vocabulary.value).decode(ids), "binary")
-    return encoded.withColumn("decoded", decoded("ids"))
+    return encoded.withColumn("decoded", _in_tasks(encoded, vocabulary_path, Codec.decode, "binary")("ids"))

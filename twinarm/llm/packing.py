@@ -55,7 +55,7 @@ class Capacity:
         return min(self.tokens, math.isqrt(self.limits[2]))
 
 
-def _cut(ids: pa.Array, end_id: int, longest: int) -> pa.Array:
+def _cut(ids: pa.Array, end_id: int, longest: int, names: list[str]) -> pa.Array:
     sizes = ids.value_lengths().fill_null(0).to_numpy().astype(np.int64) + 1
     tokens = np.insert(ids.flatten().to_numpy().astype("<i4"), np.cumsum(sizes - 1), end_id)
     counts = -(-sizes // longest)
@@ -67,21 +67,30 @@ def _cut(ids: pa.Array, end_id: int, longest: int) -> pa.Array:
     cuts = bounds_of(lengths)
     checksums = np.array([zlib.crc32(tokens[start:end]) for start, end in zip(cuts, cuts[1:])], np.int64)
     fields = piece.astype(np.int32), ends - lengths, lengths, checksums, lists(tokens, cuts)
-    return lists(pa.StructArray.from_arrays(fields, list(_PIECE)), bounds)
+    return lists(pa.StructArray.from_arrays(fields[: len(names)], names), bounds)
 
 
-def cut_into_pieces(encoded: DataFrame, end_id: int, capacity: Capacity = Capacity()) -> DataFrame:
+def cut_into_pieces(
+    encoded: DataFrame, end_id: int, capacity: Capacity = Capacity(), *, with_ids: bool = True
+) -> DataFrame:
     """End each row's `ids` with `end_id` and cut them, if they fit no sequence, into full pieces after a shorter one.
 
     Returns only `doc_id`, `piece` (from 0), `start` (ids before it), `length`, `ids_crc32` (of the ids as
     little-endian 32-bit integers) and `ids`. Null or empty ids give one piece, the end id. Every row is a
     document of its own, even if its `doc_id` is null or repeated.
+
+    Args:
+        with_ids: Without `ids`, the pieces give only a plan, and no token is stored or shuffled.
     """
-    fields = ", ".join(f"{name}: {kind}" for name, kind in _PIECE.items())
+    names = [name for name in _PIECE if with_ids or name != "ids"]
     cut = batch_function(
-        encoded.sparkSession, partial(_cut, end_id=end_id, longest=capacity.longest_piece), f"array<struct<{fields}>>"
+        encoded.sparkSession,
+        partial(_cut, end_id=end_id, longest=capacity.longest_piece, names=names),
+        f"array<struct<{', '.join(f'{name}: {_PIECE[name]}' for name in names)}>>",
     )
-    return encoded.select("doc_id", F.inline(cut("ids")))
+    # In a projection of its own, the cut shares a Python worker with an encoder before it. No array is empty,
+    # and the outer generator only keeps Spark from testing that in a filter, which would cut everything twice.
+    return encoded.select("doc_id", cut("ids").alias("pieces")).select("doc_id", F.inline_outer("pieces"))
 
 
 def _residual_norm(residuals: np.ndarray, demand: np.ndarray, needed: np.ndarray) -> np.ndarray:
@@ -129,9 +138,8 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: Capacity = Capacity(), pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
     """Add a `sequence_id` and a gapless `offset` to every row of `cut_into_pieces`.
 
-    Drop `ids` first if only the plan is wanted; then no token is stored or shuffled. Pieces of equal
-    length are placed by `doc_id` and `piece`. Repeated rows are all placed, and are dealt over the shards
-    like any others, by their place in the stored pieces. No pieces give no rows.
+    Pieces of equal length are placed by `doc_id` and `piece`. Repeated rows are all placed, and are dealt
+    over the shards like any others, by their place in the stored pieces. No pieces give no rows.
     """
     prepare_workers(pieces.sparkSession)
     pieces = staged(pieces.drop("sequence_id", "offset"))

@@ -121,8 +121,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise documents and place their pieces in sequences of at most 1,024 tokens, without moving the tokens."""
-    encoded = bpe.encode(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    return packing.pack(packing.cut_into_pieces(encoded, END_OF_DOCUMENT).drop("ids"))
+    encoded = bpe.encode(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), offsets=False)
+    return packing.pack(packing.cut_into_pieces(encoded, END_OF_DOCUMENT, with_ids=False))
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -50,7 +50,7 @@ def home_countries(countries: DataFrame) -> DataFrame:
     return countries.where(F.isnotnull("user_id")).groupBy("user_id").agg(F.min("country").alias("country"))
 
 
-def one_row_per_user(clean: DataFrame, countries: DataFrame) -> DataFrame:
+def one_row_per_user(clean: DataFrame, countries: DataFrame, *, counted: bool = False) -> DataFrame:
     """Each user's first joined row by timestamp, country, group and converted, nulls last.
 
     A user's joined rows are all combinations of their exposures and their lookup rows, so the
@@ -58,15 +58,15 @@ def one_row_per_user(clean: DataFrame, countries: DataFrame) -> DataFrame:
     own, before its shuffle, and the one-to-one join reuses that partitioning. When no later step
     reads the country, Spark drops the lookup from the plan altogether.
 
-    Exposures without a user id count as one user, who has no country.
+    Exposures without a user id count as one user, who has no country. `counted` adds each user's `clean_rows`.
     """
     # A flag sorts like the arm's name and also determines the page, so neither text is shuffled.
     arm = F.when(F.col("first.is_treated"), TREATMENT).otherwise(CONTROL)
     exposures = (
         clean.withColumn("is_treated", in_arm(TREATMENT))
         .groupBy("user_id")
-        .agg(first_row(("timestamp", "is_treated", "converted")).alias("first"))
-        .select("user_id", "first.timestamp", arm.alias("group"), "first.converted")
+        .agg(first_row(("timestamp", "is_treated", "converted")).alias("first"), F.count("*").alias("clean_rows"))
+        .select("user_id", "first.timestamp", arm.alias("group"), "first.converted", "clean_rows")
     )
     return exposures.join(home_countries(countries).hint("merge"), "user_id", "left").select(
         "user_id",
@@ -76,6 +76,7 @@ def one_row_per_user(clean: DataFrame, countries: DataFrame) -> DataFrame:
         "converted",
         "country",
         session_seconds().alias("session_seconds"),
+        *(["clean_rows"] if counted else []),
     )
 
 

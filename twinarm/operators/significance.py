@@ -76,6 +76,19 @@ def ab_test_result(users: DataFrame) -> DataFrame:
     return with_interval(with_z_test(totals)).select(rows)
 
 
+def findings(users: DataFrame, level: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+    """Whether the new page is `better`, `worse` or `inconclusive`, per country and overall (a null country).
+
+    The users must come with their `clean_rows`. The overall row is there even without any.
+    """
+    sums = [total("clean_rows").alias("clean_rows"), *proportions.summed_arm_totals()]
+    countries = checkpointed(users.groupBy("country").agg(sums[0], *proportions.arm_totals()))
+    totals = countries.where(F.isnotnull("country")).unionByName(countries.agg(*sums), allowMissingColumns=True)
+    direction = F.when(F.col("lift_pct_points") > 0, "better").otherwise("worse")
+    finding = F.when(F.col("p_value") < level, direction).otherwise("inconclusive")
+    return with_z_test(totals).drop("z").withColumn("finding", finding)
+
+
 def country_significance(users: DataFrame) -> DataFrame:
     """The test and interval within each known country that has both arms, adjusted for their number."""
     totals = count_arms(users.where(F.isnotnull("country")), ["country"]).where(proportions.has_both_arms())

@@ -1,4 +1,4 @@
-"""CSV exports: finding them, profiling all of their values, and reading them by their own headers.
+"""CSV exports: writing and finding them, profiling all of their values, and reading them by their own headers.
 
 An export is a file, or a folder of part files that each start with the same header. Its first line
 is the header, and blank lines are no records. Fields missing at the end of a record are null.
@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import csv
 import hashlib
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from twinarm.functions import csv_fields
 from twinarm.functions.csv_fields import DEFAULT_FORMAT, CsvFormat
+from twinarm.scratch import scratch_path
 from twinarm.session import local_frame
 from twinarm.sources.catalog import quoted
 from twinarm.sources.files import Entry, Files, literal_pattern
@@ -28,21 +30,38 @@ _IRREGULAR = "_irregular_record"
 _SURPLUS = "surplus"
 _UNFINISHED = "unfinished"
 
+# Given Unicode non-characters as its separator and quote, Spark's reader hands over whole lines.
+_NO_SEPARATOR, _NO_QUOTE = "\ufdd0\ufdef\ufdd1", "\ufdd2"
+
+# What writers leave beside the parts of a folder.
+_MARKER = re.compile(r"_SUCCESS|_temporary|_(?:started|committed)_[0-9]+|\..*\.crc")
+
 
 @dataclass(frozen=True)
 class Export:
     """An export and its header.
 
     Attributes:
-        header: The fields of the first line as they are written; none if that line is blank.
+        location: Where Spark reads it. That is `path`, unless Spark would pass over a file of that name.
+        header_line: The first line; empty if that is blank.
         fingerprint: Changes whenever one of the export's files does.
     """
 
     path: str
+    location: str
     is_folder: bool
-    header: tuple[str, ...]
+    header_line: str
     fingerprint: str
 
+    @cached_property
+    def header(self) -> tuple[str, ...]:
+        """The header's fields as they are written."""
+        return tuple(next(csv.reader([self.header_line])))
+
+    def version(self, csv_format: CsvFormat) -> str:
+        """A name for what these files hold when they are read in this way."""
+        return hashlib.sha256(f"{self.fingerprint}{csv_format}".encode()).hexdigest()
+
     @property
     def columns(self) -> tuple[str, ...]:
         return tuple(map(csv_fields.column_name, self.header))
@@ -66,9 +85,18 @@ class Profile:
     def records(self) -> int:
         return self.kinds[0].total()
 
-    def storage_types(self) -> list[tuple[str, str]]:
-        """Each header column with the type that fits all of its values."""
-        return [(name, csv_fields.storage_type(self.kinds[place])) for place, name in enumerate(self.export.columns)]
+    def storage_types(self, declared: Iterable[tuple[str, str]] = ()) -> list[tuple[str, str]]:
+        """Each header column with its declared type, or else the one that fits all of its values."""
+        declared = dict(declared)
+        return [
+            (name, declared.get(name) or csv_fields.storage_type(self.kinds[place]))
+            for place, name in enumerate(self.export.columns)
+        ]
+
+    def missing_problem(self, types: Iterable[tuple[str, str]]) -> str | None:
+        """Which of these columns the export lacks, if any."""
+        missing = [name for name, _ in types if name not in self.export.columns]
+        return f"missing columns: {', '.join(missing)}" if missing else None
 
     def header_problem(self) -> str | None:
         """Why the header cannot name the columns of a table, if so."""
@@ -109,26 +137,54 @@ def table_name(path: str) -> str:
     return PurePosixPath(path).stem.lower().translate(str.maketrans(" -", "__"))
 
 
-def _visible(files: Files, folder: str) -> list[Entry]:
-    return [entry for entry in files.children(folder) if not entry.is_hidden]
+def _parts(files: Files, entry: Entry) -> list[Entry]:
+    if not entry.is_folder:
+        return [entry]
+    return [part for part in files.children(entry.path) if not _MARKER.fullmatch(part.name)]
 
 
 def walk_exports(files: Files, folder: str) -> Iterator[Entry]:
-    """Everything under a folder that could be an export: files, and folders of `part-` files."""
-    for entry in _visible(files, folder):
-        inside = _visible(files, entry.path) if entry.is_folder else []
-        if not entry.is_folder or (inside and all(part.name.startswith("part-") for part in inside)):
+    """Everything under a folder that could be an export, whatever its name: files, and folders of `part-` files."""
+    for entry in files.children(folder):
+        parts = _parts(files, entry)
+        is_split = parts and all(part.name.startswith("part-") and not part.is_folder for part in parts)
+        if is_split or not entry.is_folder:
             yield entry
         else:
             yield from walk_exports(files, entry.path)
 
 
-def open_export(files: Files, entry: Entry) -> Export:
-    """Read the header of an export."""
-    parts = _visible(files, entry.path) if entry.is_folder else [entry]
+def open_export(spark: SparkSession, entry: Entry) -> Export:
+    """Read the header of an export. If it has files that Spark would pass over, copy it to where it will not."""
+    files, location = Files(spark), entry.path
+    parts = _parts(files, entry)
+    if any(part.is_hidden for part in parts):
+        folder = scratch_path(spark, "export")
+        copies = [f"{folder}/copy-{part.name.removesuffix('._COPYING_')}" for part in parts]
+        for part, copy in zip(parts, copies):
+            files.copy(part.path, copy)
+        location = files.qualify(folder if entry.is_folder else copies[0])
     line = next((files.first_line(part.path) for part in parts if part.size), "")
-    header = next(csv.reader([line])) if line.strip() else []
-    return Export(entry.path, entry.is_folder, tuple(header), hashlib.sha256(repr(parts).encode()).hexdigest())
+    fingerprint = hashlib.sha256(repr(parts).encode()).hexdigest()
+    return Export(entry.path, location, entry.is_folder, line if line.strip() else "", fingerprint)
+
+
+def write_export(rows: DataFrame, path: str) -> None:
+    """Write a flat table to a new folder of parts, each with the header, that a multi-line load reads back exactly.
+
+    Fields with a comma, quote or line break are quoted, inner quotes are doubled, and a backslash is plain
+    text. Null and empty text are both the empty field, which is quoted if it would be the whole line.
+    """
+    nothing = '""' if len(rows.columns) == 1 else ""
+    rows.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", quoteAll=bool(nothing)).csv(
+        path,
+        header=True,
+        escape='"',
+        emptyValue=nothing,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        lineSep="\n",
+    )
 
 
 def _alike(exports: Iterable[Export]) -> Iterable[list[Export]]:
@@ -136,7 +192,7 @@ def _alike(exports: Iterable[Export]) -> Iterable[list[Export]]:
     groups = defaultdict(list)
     for export in exports:
         if export.header:
-            groups[export.header, export.is_folder].append(export)
+            groups[export.header_line, export.is_folder].append(export)
     return groups.values()
 
 
@@ -145,57 +201,71 @@ def _export_uri(is_folder: bool) -> Column:
     return (F.left(uri, F.length(uri) - F.length("_metadata.file_name") - 1) if is_folder else uri).alias("export_uri")
 
 
-def _scan(spark: SparkSession, exports: Sequence[Export], csv_format: CsvFormat) -> DataFrame:
-    """The records of exports with one header: unquoted `fields`, `has_surplus` and the `export_uri`."""
-    header = exports[0].header
+def _read_fields(
+    spark: SparkSession, exports: Sequence[Export], header: Sequence[str], **options: str | bool
+) -> tuple[DataFrame, list[Column]]:
+    """Spark's own reading of exports that start with these fields, and its columns for them."""
     # Under the header's own names, Spark also checks that every part file starts with that header.
     is_usable = len({name.lower() for name in header} - {"", "_metadata", _IRREGULAR}) == len(header)
-    fields = header if is_usable else [f"field_{place}" for place in range(len(header))]
-    records = spark.read.options(columnPruning=False).csv(
-        [literal_pattern(export.path) for export in exports],
-        schema=StructType([StructField(name, StringType()) for name in (*fields, _IRREGULAR)]),
+    names = header if is_usable else [f"field_{place}" for place in range(len(header))]
+    records = spark.read.options(columnPruning=False, **options).csv(
+        [literal_pattern(export.location) for export in exports],
+        schema=StructType([StructField(name, StringType()) for name in (*names, _IRREGULAR)]),
         header=True,
         enforceSchema=not is_usable,
-        escape='"',
-        multiLine=csv_format.multi_line,
         columnNameOfCorruptRecord=_IRREGULAR,
     )
-    # Spark keeps the text of a record of another width, but does not say whether it is long or short.
-    has_surplus = F.size(csv_fields.split_fields(F.col(_IRREGULAR))) > len(fields)
-    return records.select(
-        F.array(*map(quoted, fields)).alias("fields"),
-        (F.isnotnull(_IRREGULAR) & has_surplus).alias("has_surplus"),
-        _export_uri(exports[0].is_folder),
-    )
+    return records, [F.col(quoted(name)) for name in names]
 
 
-def _export_path() -> Column:
-    return F.url_decode(F.replace("export_uri", F.lit("+"), F.lit("%2B")))
+def _scan(spark: SparkSession, exports: Sequence[Export], csv_format: CsvFormat) -> DataFrame:
+    """The records of exports with one header: the `export_uri`, their `fields` and their `fault`, if any."""
+    first, width = exports[0], len(exports[0].header)
+    if csv_format.multi_line:
+        # Left unset, the character that escapes an escape is NUL, which the reader would then swallow.
+        quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+        records, fields = _read_fields(spark, exports, first.header, multiLine=True, **quoting)
+        # Spark keeps the text of a record of another width, but does not say whether it is long, short or blank.
+        irregular = F.col(_IRREGULAR)
+        fault = F.when(irregular.isNotNull() & (F.size(csv_fields.split_fields(irregular)) > width), _SURPLUS)
+        fields = F.when(irregular.isNull() | ~csv_fields.is_blank(irregular), F.array(*fields))
+        return records.select(_export_uri(first.is_folder), fields.alias("fields"), fault.alias("fault"))
 
+    lines, (line,) = _read_fields(spark, exports, [first.header_line], sep=_NO_SEPARATOR, quote=_NO_QUOTE)
+    split = lines.select(_export_uri(first.is_folder), line, csv_fields.split_fields(line))
+    fault = F.when(csv_fields.ends_inside_quotes(F.col("line")), _UNFINISHED).when(F.size("fields") > width, _SURPLUS)
+    return split.toDF("export_uri", "line", "fields").select("export_uri", "fields", fault.alias("fault"))
 
-def _unfinished_lines(spark: SparkSession, exports: Sequence[Export]) -> Iterator[DataFrame]:
-    """The lines that end inside quotes. Spark's reader would silently cut their records in two."""
-    for is_folder in (False, True):
-        if paths := [literal_pattern(export.path) for export in exports if export.is_folder == is_folder]:
-            lines = spark.read.text(paths).where(csv_fields.ends_inside_quotes(F.col("value")))
-            yield lines.select(_export_uri(is_folder), F.lit(0).alias("place"), F.lit(_UNFINISHED).alias("kind"))
+
+def _text_at(place: int, csv_format: CsvFormat) -> Column:
+    """One of a record's `fields` without its quotes; null if the record is too short."""
+    text = F.get("fields", place)
+    return text if csv_format.multi_line else csv_fields.unquoted(text)
+
+
+def _export_path(exports: Iterable[Export]) -> Column:
+    """The path of the export that `export_uri` stands for."""
+    location = F.url_decode(F.replace("export_uri", F.lit("+"), F.lit("%2B")))
+    copied = (F.when(location == export.location, export.path) for export in exports if export.location != export.path)
+    return F.coalesce(*copied, location)
 
 
 def profile_exports(
     spark: SparkSession, exports: Sequence[Export], csv_format: CsvFormat = DEFAULT_FORMAT
 ) -> list[Profile]:
-    """Classify every value of all the exports in one job. Only counts per column come back."""
+    """Classify every value of all the exports in one job and one pass. Only counts per column come back."""
+
+    def values(group: list[Export]) -> DataFrame:
+        texts = F.array(*(_text_at(place, csv_format) for place in range(len(group[0].header))))
+        cells = F.posexplode(F.when(F.isnotnull("fields"), texts)).alias("place", "value")
+        return _scan(spark, group, csv_format).select("export_uri", "fault", cells)
+
     profiles = {export.path: Profile(export) for export in exports}
-    groups = _alike(profile.export for profile in profiles.values())
-    if groups:
-        records = reduce(DataFrame.unionByName, (_scan(spark, group, csv_format) for group in groups))
-        kind = F.when(F.col("has_surplus"), _SURPLUS).otherwise(csv_fields.value_kind(F.col("value"), csv_format))
-        values = records.select("export_uri", "has_surplus", F.posexplode("fields").alias("place", "value"))
-        findings = [values.select("export_uri", "place", kind.alias("kind"))]
-        if not csv_format.multi_line:
-            findings += _unfinished_lines(spark, [export for group in groups for export in group])
-        counts = reduce(DataFrame.unionByName, findings).groupBy("export_uri", "place", "kind").count()
-        for path, place, kind_name, count in counts.select(_export_path(), "place", "kind", "count").collect():
+    distinct = [profile.export for profile in profiles.values()]
+    if groups := _alike(distinct):
+        kind = F.coalesce("fault", csv_fields.value_kind(F.col("value"), csv_format)).alias("kind")
+        counts = reduce(DataFrame.union, map(values, groups)).groupBy("export_uri", "place", kind).count()
+        for path, place, kind_name, count in counts.select(_export_path(distinct), "place", "kind", "count").collect():
             if kind_name == _SURPLUS:
                 profiles[path].surplus_records = count
             elif kind_name == _UNFINISHED:
@@ -207,8 +277,7 @@ def profile_exports(
 
 def infer_schemas(spark: SparkSession, folder: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
     """One row per header field of every export under a folder, with its type, records and nulls."""
-    files = Files(spark)
-    exports = [open_export(files, entry) for entry in walk_exports(files, folder)]
+    exports = [open_export(spark, entry) for entry in walk_exports(Files(spark), folder)]
     rows = [
         (profile.export.path, place + 1, name, data_type, profile.records, profile.kinds[place][csv_fields.NULL])
         for profile in profile_exports(spark, exports, csv_format)
@@ -229,23 +298,29 @@ def read_exports(
     """Read exports as the declared columns, which each export's own header places.
 
     A column that an export lacks is null, and of repeated ones the first counts. A value that does
-    not fit its type is null, and a record with surplus fields is skipped; `profile_exports` tells
-    beforehand whether either would happen. `path_column` adds the export's path under that name.
+    not fit its type is null, and a record with surplus fields or an open quote is skipped; `profile_exports`
+    tells beforehand whether either would happen. `path_column` adds the export's path under that name.
     """
 
     def read(group: list[Export]) -> DataFrame:
         header = group[0].columns
+        texts = [_text_at(header.index(name), csv_format) if name in header else F.lit(None) for name, _ in types]
         values = [
-            csv_fields.typed_value(F.col("fields")[header.index(name)], data_type, csv_format).alias(name)
+            csv_fields.typed_value(F.col(f"text_{place}"), data_type, csv_format).alias(name)
             if name in header
             else F.lit(None).cast(data_type).alias(name)
-            for name, data_type in types
+            for place, (name, data_type) in enumerate(types)
         ]
-        origin = [_export_path().alias(path_column)] if path_column else []
-        # A generator, unlike a filter, keeps the fields in the scan when a caller only counts rows,
-        # and Spark refuses to scan for the text of irregular records alone.
-        regular = F.explode(F.when(~F.col("has_surplus"), F.array("fields"))).alias("fields")
-        return _scan(spark, group, csv_format).select("export_uri", regular).select(*origin, *values)
+        origin = [_export_path(group).alias(path_column)] if path_column else []
+        # A generator, unlike a filter, splits a line only once. It also keeps the fields in the scan when a
+        # caller only counts rows, and Spark refuses to scan for the text of irregular records alone.
+        regular = F.explode(F.when(F.isnull("fault") & F.isnotnull("fields"), F.array("fields"))).alias("fields")
+        return (
+            _scan(spark, group, csv_format)
+            .select("export_uri", regular)
+            .select("export_uri", *(text.alias(f"text_{place}") for place, text in enumerate(texts)))
+            .select(*origin, *values)
+        )
 
     declared = [(path_column, "string"), *types] if path_column else types
     nothing = spark.range(0).select(*(F.lit(None).cast(data_type).alias(name) for name, data_type in declared))
@@ -261,6 +336,5 @@ def read_csv(
     path_column: str | None = None,
 ) -> DataFrame:
     """`read_exports` by paths and a DDL schema. A path where nothing lies adds no rows."""
-    files = Files(spark)
-    exports = [open_export(files, entry) for entry in map(files.find, paths) if entry]
+    exports = [open_export(spark, entry) for entry in map(Files(spark).find, paths) if entry]
     return read_exports(spark, exports, column_types(schema), csv_format, path_column=path_column)

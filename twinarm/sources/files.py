@@ -26,8 +26,8 @@ class Entry:
 
     @property
     def is_hidden(self) -> bool:
-        """Whether Spark's readers pass over it."""
-        return self.name.startswith(("_", "."))
+        """Whether Spark's readers pass over a file of this name, even one that they are pointed to."""
+        return self.name.startswith(("_", ".")) or self.name.endswith("._COPYING_")
 
 
 def literal_pattern(path: str) -> str:
@@ -75,6 +75,10 @@ class Files:
             reader.readLine(line)
         return line.toString().removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new path."""
+        self._hadoop.fs.FileUtil.copy(*self._locate(source), *self._locate(target), False, False, self._configuration)
+
     def create(self, path: str, content: bytes) -> None:
         """Create a file that appears either whole or not at all."""
         system, location = self._locate(path)
