@@ -19,6 +19,7 @@ from tests.llm.support import ODD_TEXTS, documents, generated, plan_of, prose, s
 from tests.support import assert_rows, shared_tables, tuples
 from twinarm.llm import bpe, plans
 from twinarm.llm.batches import BATCH_BYTES, batch_function, byte_strings, text_bytes
+from twinarm.llm.merging import MergeCache, PairMerger
 from twinarm.llm.pretokenize import piece_bounds
 from twinarm.llm.tables import tokenizer_file
 
@@ -52,6 +53,30 @@ def test_code_points_of_all_planes_are_classed_as_the_library_does():
     assert own_ids("byte_bpe_50k.tiktoken", [text]) == [library_encoding().encode_ordinary(text)]
 
 
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.text("aeht", max_size=80) | st.text("=-\0", min_size=60, max_size=70), min_size=1, max_size=20))
+def test_short_and_long_pieces_with_tied_pairs_merge_as_in_the_library(texts):
+    assert own_ids("byte_bpe_50k.tiktoken", texts) == [library_encoding().encode_ordinary(text) for text in texts]
+
+
+@pytest.mark.parametrize("slot_bits", [1, 16])
+def test_the_cache_spares_merges_and_survives_evictions(slot_bits):
+    vocabulary = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"aab": 257}
+    merger, merged = PairMerger(vocabulary, {(b"a", b"a"): 0, (b"aa", b"b"): 1}, whole_pieces=False), []
+
+    def merge(pieces):
+        merged.append(pieces.to_pylist())
+        return merger.merge(pieces)
+
+    expected = {b"a": [97], b"a\0": [97, 0], b"aaab": [256, 97, 98], b"aab": [257], b"a" * 15: [256] * 7 + [97]}
+    too_long = {b"a" * 16: [256] * 8, b"a" * 15 + b"b": [256] * 7 + [97, 98]}
+    remembering = MergeCache(merge, slot_bits)
+    for _ in range(2):
+        ids = remembering.merge(pa.array([*expected, *too_long]))
+        assert ids.to_pylist() == [*expected.values(), *too_long.values()]
+    assert merged[1] == list(too_long) if slot_bits > 1 else len(too_long) < len(merged[1]) < len(merged[0])
+
+
 def test_other_vocabularies_and_formats():
     name = "byte_bpe_multi_50k.tiktoken"
     assert own_ids(name, TEXTS) == [library_encoding(name).encode_ordinary(text or "") for text in TEXTS]

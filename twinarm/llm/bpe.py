@@ -8,67 +8,36 @@ the job is submitted and broadcast; its size does not depend on the corpus.
 from __future__ import annotations
 
 import base64
-import heapq
 import json
-from array import array
-from collections.abc import Callable, Mapping, Sequence
-from functools import lru_cache, partial
+from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from tokenizers import Tokenizer
 
 from twinarm.llm.batches import batch_function, bounds_of, byte_strings, lists, text_bytes
 from twinarm.llm.columns import with_fields
+from twinarm.llm.merging import MergeCache, PairMerger
 from twinarm.llm.pretokenize import piece_bounds
 
-CACHED_PIECES = 400_000
-
-
-def merge_pairs(ranks: Mapping[bytes, int], piece: bytes) -> list[int]:
-    """Join the neighbours whose bytes have the lowest rank, the leftmost first, until no pair has a rank.
-
-    A heap holds the pairs, so that even a piece of a million bytes takes only n log n steps.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    # For the part that starts at a byte: where it ends, or 0 once it is merged away, and where the one before starts.
-    end_of, before = [*range(1, size + 1), 0], list(range(-1, size))
-    pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        middle = end_of[start]
-        if not middle or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], before[end] = end, 0, start
-        if start and (rank := rank_of(piece[before[start] : end])) is not None:
-            heapq.heappush(pairs, (rank, before[start], end))
-        if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-            heapq.heappush(pairs, (rank, start, end_of[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
-
 
 class Codec:
-    """Encodes and decodes batches, given each id's bytes and a way to merge one piece."""
+    """Encodes and decodes batches by one vocabulary."""
 
-    def __init__(self, tokens: Mapping[int, bytes], merge: Callable[[bytes], Sequence[int]]) -> None:
-        self._tokens = pa.array([tokens.get(token_id, b"") for token_id in range(max(tokens) + 1)], pa.binary())
+    def __init__(self, merger: PairMerger) -> None:
+        self._tokens = merger.tokens
         self._token_lengths = pc.binary_length(self._tokens).to_numpy()
-        self._packed_ids = lru_cache(CACHED_PIECES)(lambda piece: array("i", merge(piece)).tobytes())
+        self._cache = MergeCache(merger.merge)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         content, text_bounds = text_bytes(texts)
         cuts = piece_bounds(content, text_bounds)
         pieces = byte_strings(content, cuts).dictionary_encode()
-        packed = list(map(self._packed_ids, pieces.dictionary.to_numpy(zero_copy_only=False)))
-        id_bytes, id_bounds = text_bytes(pa.array(packed, pa.binary()))
-        encoded = lists(id_bytes.view(np.int32), id_bounds // 4).take(pieces.indices)
+        encoded = self._cache.merge(pieces.dictionary).take(pieces.indices)
         return lists(encoded.flatten(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
 
     def encode_with_offsets(self, texts: pa.Array) -> pa.StructArray:
@@ -88,27 +57,33 @@ def _rank_file_codec(content: bytes) -> Codec:
     """Read lines of a token in base64 and its rank, which is also its id."""
     fields = content.split()
     ranks = dict(zip(map(base64.b64decode, fields[0::2]), map(int, fields[1::2]), strict=True))
-    return Codec({rank: token for token, rank in ranks.items()}, partial(merge_pairs, ranks))
+    merges = {
+        (token[:cut], token[cut:]): rank
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    }
+    return Codec(PairMerger(ranks, merges, whole_pieces=True))
 
 
 def _tokenizers_codec(content: bytes) -> Codec:
-    """Read a file of the `tokenizers` library, whose own model then merges the pieces."""
+    """Read a file of the `tokenizers` library, which lists its merges by rank."""
     definition = json.loads(content)
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if definition.get("normalizer") or not is_plain or splitter.get("add_prefix_space"):
         raise ValueError("only byte-level tokenizers that neither normalise nor add a space are supported")
-    tokenizer = Tokenizer.from_buffer(content)
+    if "merges" not in model or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))):
+        raise ValueError("only BPE without dropout and without marks on its tokens is supported")
 
     # Such files spell a printable byte as itself, and the others in order as the code points from 256.
     unprintable = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-    spelling = {byte: 256 + place for place, byte in enumerate(unprintable)}
-    reading = {point: byte for byte, point in spelling.items()}
-    vocabulary, tokenize = tokenizer.get_vocab(with_added_tokens=False), tokenizer.model.tokenize
-    return Codec(
-        {token_id: token.translate(reading).encode("latin-1") for token, token_id in vocabulary.items()},
-        lambda piece: [token.id for token in tokenize(piece.decode("latin-1").translate(spelling))],
-    )
+    reading = dict(enumerate(unprintable, 256))
+    tokens = {spelling: spelling.translate(reading).encode("latin-1") for spelling in model["vocab"]}
+    vocabulary = {tokens[spelling]: token_id for spelling, token_id in model["vocab"].items()}
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    merges = {(tokens[left], tokens[right]): rank for rank, (left, right) in enumerate(pairs)}
+    return Codec(PairMerger(vocabulary, merges, whole_pieces=bool(model.get("ignore_merges"))))
 
 
 @lru_cache(maxsize=1)
