@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinarm.llm.batches import batch_function
+from twinarm.llm.columns import spare_name
 from twinarm.llm.components import connected_components
 from twinarm.llm.minhash import SKETCH, CirculantMinHash, shingle_sets
-from twinarm.operators.joins import join_dimension
+from twinarm.operators.joins import fits_broadcast, join_dimension
 from twinarm.scratch import staged, temporary_path
 
 
@@ -179,11 +180,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the row with the smallest `doc_id` of each group, unchanged, and all rows without an id.
 
-    Of several rows with one id, at most one stays: the one whose text sorts first.
+    Of several rows with one id, at most one stays: the one whose text sorts first. Only such rows are ranked.
+    The others are not shuffled at all if the ids that lose a row measure small enough to be broadcast.
     """
-    kept = near_duplicate_groups(docs, similarity).where("kept").select("doc_id").distinct()
-    rows = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
+    key, groups = spare_name(), near_duplicate_groups(docs, similarity).where(F.isnotnull("doc_id"))
+    ids = groups.groupBy(F.col("doc_id").alias(key)).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    losing = staged(ids.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
+    losing, is_listed = F.broadcast(losing) if fits_broadcast(losing) else losing, F.col("doc_id") == F.col(key)
+
+    repeated = docs.join(losing.where("kept"), is_listed, "left_semi").select(F.struct("*").alias("row"))
     # Spark applies a limit on the rank before the shuffle too, so a much repeated row does not flood a task.
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    survivors = rows.withColumn("rank", rank).where(F.col("rank") == 1).join(kept, "doc_id")
-    return survivors.select("row.*").union(docs.where(F.isnull("doc_id")))
+    rank = F.row_number().over(Window.partitionBy("row.doc_id").orderBy("row.text"))
+    firsts = repeated.withColumn("rank", rank).where(F.col("rank") == 1).select("row.*")
+    return docs.join(losing, is_listed, "left_anti").union(firsts)
