@@ -24,7 +24,7 @@ from twinarm.llm.batches import batch_function
 from twinarm.llm.columns import spare_name
 from twinarm.llm.components import connected_components
 from twinarm.llm.minhash import SKETCH, CirculantMinHash, shingle_sets
-from twinarm.operators.joins import fits_broadcast, join_dimension
+from twinarm.operators.joins import fits_broadcast, join_dimension, narrowed_to
 from twinarm.scratch import staged, temporary_path
 
 
@@ -146,9 +146,12 @@ def _class_components(docs: DataFrame, classes: DataFrame, similarity: Similarit
     links = _confirmed(_pairs_with_centres(candidates, similarity, folder), sets, similarity)
     clouds = connected_components(links, f"{folder}/clouds")
 
-    prefixes = _prefixes(sets.join(_unsettled(candidates, clouds, folder), "id"), similarity, folder)
-    pairs = _pairs_across_components(staged(prefixes, f"{folder}/prefixes"), similarity, folder)
-    bridges = _confirmed(pairs, sets, similarity).select("a_component", "b_component").toDF("a", "b")
+    unsettled = staged(_unsettled(candidates, clouds, folder), f"{folder}/unsettled")
+    prefixes = staged(_prefixes(join_dimension(sets, unsettled, ["id"]), similarity, folder), f"{folder}/prefixes")
+    pairs = staged(_pairs_across_components(prefixes, similarity, folder), f"{folder}/pairs")
+    paired = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{folder}/paired")
+    bridges = _confirmed(pairs, narrowed_to(sets, paired), similarity)
+    bridges = bridges.select("a_component", "b_component").toDF("a", "b")
     in_clouds = _with_component(classes, clouds).select("set_digest", F.col("component").alias("id"))
     return _with_component(in_clouds, connected_components(bridges, f"{folder}/bridges"))
 
