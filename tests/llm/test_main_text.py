@@ -49,6 +49,19 @@ def test_articles_of_five_layouts_come_out_exactly(frame):
         assert (row.url, row.text, row.host) == (row.url, row.article, "clash")
 
 
+def test_a_template_is_cleared_however_small_its_share_of_the_host(frame):
+    layouts = ("untitled", "table", "anonymous")
+    rare = [page for layout in layouts for page in site(layout, 12)]
+    others = [
+        (f"https://{layout}.example.org/news/{number}", f"<article><p>{prose(number, 8)}</article>", prose(number, 8))
+        for layout in layouts
+        for number in range(1_300)
+    ]
+    rows = extract_main_text(frame(rare + others, PAGES)).collect()
+    assert len(rows) == len(rare + others)
+    assert [row.url for row in rows if row.text != row.article] == []
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_site_s_tree_clears_layouts_that_declare_nothing(layout):
     ((_, page, article),) = site(layout, 1)
@@ -57,10 +70,10 @@ def test_only_the_site_s_tree_clears_layouts_that_declare_nothing(layout):
 
 def test_importance_is_the_entropy_of_layouts_and_texts(frame):
     pages = [("http://A.example.org:80/", f"<div>same</div>{f'<p>{text}' * (1 + (text > 'b'))}", "") for text in "abcd"]
-    (row,) = learn_site_trees(frame(pages, PAGES)).collect()
-    nodes = sorted((node.chars, round(node.presentation, 2), round(node.content, 2)) for node in row.tree)
+    tree = learn_site_trees(frame(pages, PAGES)).collect()
+    nodes = sorted((node.chars, round(node.presentation, 2), round(node.content, 2)) for node in tree)
     fixed_text, paragraphs, notice, root = (0, 0, 0), (1.5, 0, 1), (4, 0, 0.14), (5.5, 0.5, 1)
-    assert (row.host, nodes) == ("a.example.org", [fixed_text, paragraphs, notice, root])
+    assert ({node.host for node in tree}, nodes) == ({"a.example.org"}, [fixed_text, paragraphs, notice, root])
 
 
 @pytest.mark.parametrize(

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from twinarm.llm.batches import batch_function
 from twinarm.llm.columns import spare_name
 from twinarm.llm.dom import PROSE, Block, Element, Page
-from twinarm.llm.site_style import ADVERT_NAMES, host_of, learn_site_trees, read_placed_page, text_key
-from twinarm.operators.joins import join_dimension
+from twinarm.llm.site_style import ADVERT_NAMES, host_of, learn_site_trees, node_keys, read_placed_page, text_key
+from twinarm.operators.joins import join_dimension, salted_join
+from twinarm.scratch import staged, temporary_path
 
 # Text is noise below this share of the importance of the article's best text.
 MIN_IMPORTANCE = 0.3
@@ -169,26 +170,46 @@ def main_text(html: str | None, tree: dict[int, Node]) -> str:
     return "\n".join(text for text, content in left if content >= least)
 
 
-def _extract(htmls: pa.Array, hosts: pa.Array, trees: pa.Array) -> pa.Array:
-    sites, texts = {}, []
-    for place, (html, host) in enumerate(zip(htmls.to_pylist(), hosts.to_pylist())):
-        if host not in sites:
-            sites[host] = {entry.pop("node"): Node(**entry) for entry in trees[place].as_py() or ()}
-        texts.append(main_text(html, sites[host]))
+def _extract(htmls: pa.Array, trees: pa.Array) -> pa.Array:
+    texts = [
+        main_text(html, {entry.pop("node"): Node(**entry) for entry in tree.as_py() or ()})
+        for html, tree in zip(htmls.to_pylist(), trees)
+    ]
     return pa.array(texts, pa.string())
 
 
+def _page_digest() -> Column:
+    """Identifies a page by its `url` and `html`, so alike in every scan; null if either is."""
+    return F.unhex(F.sha2(F.concat(F.sha2("url", 256), "html"), 256))
+
+
+def _page_trees(pages: DataFrame, trees: DataFrame) -> DataFrame:
+    """Per distinct `page`, the part of its site's `tree` that it lies on, which is no larger than the page's own."""
+    spark = pages.sparkSession
+    keys_of = batch_function(
+        spark, lambda htmls: pa.array(map(node_keys, htmls.to_pylist()), pa.list_(pa.int64())), "array<bigint>"
+    )
+    hosted = pages.select(_page_digest().alias("page"), host_of(F.col("url")).alias("host"), "html").dropna()
+    with temporary_path(spark, "page-keys") as path:
+        keys = staged(hosted.select("page", "host", keys_of("html").alias("nodes")), path)
+        return staged(
+            join_dimension(keys.select("page", "host", F.explode("nodes").alias("node")), trees, ["host", "node"])
+            .groupBy("page")
+            .agg(F.collect_set(F.struct("node", *Node._fields)).alias("tree"))
+        )
+
+
 def extract_main_text(pages: DataFrame, trees: DataFrame | None = None) -> DataFrame:
     """Add the main `text` of each page (`url`, `html`), judged by `trees` or else by trees learnt from these pages.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by
     line feeds. Null or empty HTML gives an empty text. A page without a host is judged on its own. Repeated
     rows get equal results, and since importance is relative, a site of nothing but copies keeps its article.
-    An empty table stays empty. The trees are broadcast if they measure small; otherwise busy hosts are salted.
+    An empty table stays empty. Each page looks up its own nodes: the trees are broadcast for that if they
+    measure small, and otherwise the nodes of busy hosts are salted.
     """
-    host, tree = spare_name(), spare_name()
-    trees = learn_site_trees(pages) if trees is None else trees
-    trees = trees.select(F.col("host").alias(host), F.col("tree").alias(tree))
-    joined = join_dimension(pages.withColumn(host, host_of(F.col("url"))), trees, [host], "left")
-    text = batch_function(pages.sparkSession, _extract, "string")("html", host, tree)
-    return joined.withColumn("text", text).drop(host, tree)
+    page, tree = spare_name(), spare_name()
+    own_trees = _page_trees(pages, learn_site_trees(pages) if trees is None else trees).toDF(page, tree)
+    joined = salted_join(pages.withColumn(page, _page_digest()), own_trees, [page], "left", right_is_aggregated=True)
+    text = batch_function(pages.sparkSession, _extract, "string")("html", tree)
+    return joined.withColumn("text", text).drop(page, tree)

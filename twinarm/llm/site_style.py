@@ -6,7 +6,7 @@ presentation is as important as its layouts are varied, and its content as its t
 their pages; both are entropies.
 
 The merge is an aggregation by node that starts in the tasks that parse the pages, so no task ever holds
-a host's pages, however many there are.
+a host's pages, however many there are. Nor does any hold a host's tree, which is stored node by node.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ from twinarm.llm.batches import batch_function
 from twinarm.llm.dom import PROSE, Block, Page, read_page
 from twinarm.scratch import staged, temporary_path
 
-# A node is part of its site's tree if this share of the pages has it.
-MIN_SUPPORT = 0.01
-
 # A text is part of the template if its node has it on this share of its pages, and on at least so many.
 FIXED_TEXT_SHARE = 0.8
 FIXED_TEXT_PAGES = 4
@@ -66,6 +63,12 @@ def read_placed_page(html: str | None) -> Page:
     return page
 
 
+def node_keys(html: str | None) -> list[int]:
+    """The distinct keys of a page's elements and texts, which is all that the page can ask of its site's tree."""
+    page = read_placed_page(html)
+    return list({*(element.key for element in page.elements), *map(text_key, page.blocks)})
+
+
 def _observe(html: str | None) -> list[tuple[int, bool, int, int]]:
     """What one page adds to the tree: each node's layout with the characters below it, and its distinct texts."""
     page = read_placed_page(html)
@@ -107,11 +110,11 @@ def _importances(features: DataFrame) -> DataFrame:
     )
 
 
-def learn_site_trees(pages: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """Merge all pages (`url`, `html`) into one row per `host`, whose `tree` lists its nodes and its fixed texts.
+def learn_site_trees(pages: DataFrame) -> DataFrame:
+    """Merge all pages (`url`, `html`) into one row per `host` and `node`, with `chars`, `presentation` and `content`.
 
-    A node that fewer than two pages or `min_support` of them have is particular to these, hence fully
-    important, and needs no entry. So a tree is at most `1 / min_support` times the size of a mean page's.
+    A fixed text is a node of no importance. A node that only one page has is particular to it, hence fully
+    important, and needs no row. All others have one, however small their share of the host's pages.
     """
     spark = pages.sparkSession
     observe = batch_function(
@@ -128,18 +131,11 @@ def learn_site_trees(pages: DataFrame, min_support: float = MIN_SUPPORT) -> Data
     with temporary_path(spark, "site-trees") as folder:
         features = staged(features, f"{folder}/features")
         nodes = staged(_importances(features).where(F.col("pages") > 1), f"{folder}/nodes")
-        sites = nodes.where(F.col("node") == 0).select("host", F.col("pages").alias("site_pages"))
         zero = F.lit(0).cast("float")
         fixed_texts = (
             features.where(F.col("is_text") & (F.col("pages") >= FIXED_TEXT_PAGES))
             .join(nodes.select("host", "node", F.col("pages").alias("node_pages")), ["host", "node"])
             .where(F.col("pages") >= FIXED_TEXT_SHARE * F.col("node_pages"))
-            .select("host", "feature", "pages", zero, zero, zero)
-        )
-        return staged(
-            nodes.union(fixed_texts)
-            .join(sites, "host")
-            .where(F.col("pages") >= min_support * F.col("site_pages"))
-            .groupBy("host")
-            .agg(F.collect_list(F.struct("node", "chars", "presentation", "content")).alias("tree"))
+            .select("host", "feature", zero, zero, zero)
         )
+        return staged(nodes.drop("pages").union(fixed_texts))
