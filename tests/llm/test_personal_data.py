@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_native, described, documents, generated, prose, sha256, with_clashes
@@ -71,6 +72,27 @@ def test_contexts_of_seeds_lead_to_identifiers_that_no_rule_knows(spark):
     assert learnt_values(find_personal_data(docs, keep=["text"])) == first_step | {"555-030-9999"}
 
 
+@pytest.mark.parametrize(
+    ("others", "is_telling"),
+    [(["me too, at last " * 1_000], True), (["me at last " * 1_000], False), (["me at last"] * 1_000, True)],
+    ids=["common words", "common phrase", "copied text"],
+)
+def test_a_pattern_is_judged_by_how_often_distinct_texts_have_its_phrase(spark, others, is_telling):
+    numbers = {f"555-020-{number:04}" for number in range(8)} | {"555-030-9999"}
+    found = find_personal_data(documents(spark, contact_texts() + others), keep=["text"])
+    assert learnt_values(found) == (numbers if is_telling else set())
+
+
+def test_phrases_are_counted_once_wherever_they_occur(spark, frame):
+    fillers = ["", "me", "12", "555-020-0001", "a@b.example", "user123", "me again"]
+    docs = documents(spark, [None, "", *[f"Call {filler}, NOW" for filler in fillers] * 2])
+    edges = [("call # now", "555-020-0001", 1), ("call @ now", "a@b.example", 1), ("call @ now", "user123", 1)]
+    graph = frame(edges, "pattern string, identifier string, mentions bigint")
+    expected = [("*", 21), ("call", 7), ("call me", 2), ("call now", 3), ("call _ now", 5)]
+    wanted = frame([("now call",), *((phrase,) for phrase, _ in expected)], "phrase string")
+    assert_rows(personal_data._phrase_counts(docs, graph, wanted), expected)
+
+
 def test_odd_rows_are_kept_and_overlapping_spans_are_redacted_once(spark):
     harmless = [*ODD_TEXTS, "1" * 100_000, "a" * 100_000 + "@", "1 " * 50_000]
     texts = [*harmless, *["😀 10.0.0.1@a.example, +1 555 010 0000"] * 2]

@@ -6,7 +6,7 @@ over which confidence is passed back and forth (Agichtein and Gravano, "Snowball
 good as its identifiers, and an identifier as good as its best pattern. So a number that no rule knows is
 found by its context, and the other contexts that it appears in are learnt in turn.
 
-All counts cover the whole corpus. The graph holds distinct pairs, so a copied text is evidence only once.
+All counts cover the distinct texts of the whole corpus, so a copied text is evidence only once.
 Frequent patterns and identifiers are counted before the shuffle and joined as stored tables, whose large
 partitions adaptive execution splits.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from twinarm.functions.arithmetic import total
 from twinarm.llm.columns import let
 from twinarm.llm.spans import Detector, find_all, slices, span, without_values
+from twinarm.operators.joins import narrowed_to
 from twinarm.scratch import staged, temporary_path
 
 LEARNT_KIND = "contextual"
@@ -30,6 +31,12 @@ _CONTEXT_CHARS = 48
 _WORD = r"\p{L}++"
 _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?"
 
+# A word, or a number with all that follows it up to the next word.
+_TOKEN = rf"{_WORD}|[0-9]\P{{L}}*+"
+
+# The phrase that every word is counted under, to tell the size of the corpus.
+_ANY_WORD = "*"
+
 # Dates, ranges of years, decimal numbers and versions. They count against a pattern and are never reported.
 _IMPERSONAL = (
     r"^(?:[12][0-9]{3}[-/.][01]?[0-9][-/.][0-3]?[0-9](?:[ t][0-9]{1,2})?|[0-3]?[0-9][-/.][0-3]?[0-9][-/.][12][0-9]{3}"
@@ -127,33 +134,64 @@ def _mentions(text: Column, found: Column) -> Column:
 
 
 def _scan(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each row's mentions of seeds and candidates. All hold a digit or an at sign, so other texts are passed over."""
-    text, row = F.col("text"), F.monotonically_increasing_id()
+    """Each row's mentions of seeds and candidates, and a `digest` that it shares with its copies.
+
+    All mentions hold a digit or an at sign, so other texts are passed over.
+    """
+    text, row, digest = F.col("text"), F.monotonically_increasing_id(), F.unhex(F.sha2("text", 256))
     found = let(find_all(text, RULES), lambda seeds: F.concat(seeds, _CANDIDATES.find_outside(text, seeds)))
     mentions = F.when(text.rlike("[0-9@]"), let(found, lambda spans: _mentions(text, spans))).otherwise(F.array())
-    return docs.select(row.alias("row"), F.struct(*keep).alias("kept"), mentions.alias("mentions"))
+    return docs.select(row, digest, F.struct(*keep), mentions).toDF("row", "digest", "kept", "mentions")
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_WORD), 0)).alias("word"))
-    return words.groupBy(F.lower("word").alias("word")).count()
+def _phrase(pattern: Column) -> Column:
+    """A pattern's words, with `_` for its place if that lies between them."""
+    return F.translate(F.btrim(pattern, F.lit("#@ ")), "#@", "__")
 
 
-def _telling_patterns(graph: DataFrame, words: DataFrame, mentions: int, trust: Bootstrapping) -> DataFrame:
-    """The patterns whose words go with identifiers far more often than by chance, with their number of `identifiers`.
+def _phrase_counts(docs: DataFrame, graph: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `occurrences` in the distinct texts of each `phrase` that is wanted, and perhaps of others.
 
-    A pattern occurs no more often than its rarest word, so word counts are enough to bound that from below.
+    As in a pattern, words follow each other whatever else than letters lies between. The place in "call _ now"
+    is filled by one word, number or mention. Mentions that are not one token are known from the graph.
     """
-    by_chance = mentions / max(words.agg(total("count")).first()[0], 1)
-    return (
+    texts = docs.select("text").distinct()
+    tokens = texts.select(F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0).alias("tokens"))
+    triples = F.inline(F.arrays_zip(*(F.slice("tokens", start, F.size("tokens")) for start in (1, 2, 3))))
+    first, second, third = map(F.col, names := ("first", "second", "third"))
+
+    def is_word(token: Column) -> Column:
+        return token >= "A"
+
+    pair = F.concat(first, F.lit(" "), F.when(is_word(second), second).otherwise(third))
+    phrases = F.array(F.lit(_ANY_WORD), first, pair, F.concat(first, F.lit(" _ "), third))
+    in_texts = tokens.select(triples.alias(*names)).where(is_word(first)).select(F.explode(phrases), F.lit(1))
+    is_enclosed = F.col("pattern").rlike(" [#@] ") & (F.regexp_count("identifier", F.lit(_TOKEN)) != 1)
+    around_mentions = graph.where(is_enclosed).select(_phrase(F.col("pattern")), "mentions")
+    found = narrowed_to(in_texts.union(around_mentions).toDF("phrase", "occurrences"), wanted)
+    return found.groupBy("phrase").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def _telling_patterns(docs: DataFrame, graph: DataFrame, mentions: int, trust: Bootstrapping, folder: str) -> DataFrame:
+    """The patterns whose phrase goes with identifiers far more often than by chance, and their number of `identifiers`.
+
+    A pattern that could not be trusted even if all of its identifiers were seeds is not looked for.
+    """
+    patterns = (
         graph.groupBy("pattern")
         .agg(F.count("*").alias("identifiers"), F.sum("mentions").alias("mentions"))
         .where(F.col("identifiers") >= trust.min_confidence * (F.col("identifiers") + trust.doubt))
-        .withColumn("word", F.explode(F.regexp_extract_all("pattern", F.lit(_WORD), 0)))
-        .join(words, "word")
-        .where(F.col("mentions") >= min(trust.min_lift * by_chance, trust.ample_share) * F.col("count"))
+        .withColumn("phrase", _phrase(F.col("pattern")))
+    )
+    patterns = staged(patterns, f"{folder}/candidates")
+    wanted = patterns.select("phrase").union(docs.sparkSession.range(1, numPartitions=1).select(F.lit(_ANY_WORD)))
+    counts = staged(_phrase_counts(docs, graph, wanted), f"{folder}/phrases")
+    words = counts.where(F.col("phrase") == _ANY_WORD).agg(total("occurrences")).first()[0]
+    least_share = min(trust.min_lift * (mentions / max(words, 1)), trust.ample_share)
+    return (
+        patterns.join(counts, "phrase", "left")
+        .where(F.col("mentions") >= least_share * F.zeroifnull("occurrences"))
         .select("pattern", "identifiers")
-        .distinct()
     )
 
 
@@ -190,14 +228,16 @@ def find_personal_data(
     with temporary_path(docs.sparkSession, "personal-data") as folder:
         scanned = staged(_scan(docs, keep), f"{folder}/scanned")
         mentions = scanned.select("row", F.inline("mentions"))
+        originals = scanned.where(F.size("mentions") > 0).select("digest", "mentions").dropDuplicates(["digest"])
+        evidence = staged(originals.select(F.inline("mentions")).drop("start", "end"), f"{folder}/evidence")
         is_seed = F.col("kind") != LEARNT_KIND
         graph = (
-            mentions.withColumn("pattern", F.explode("patterns"))
+            evidence.withColumn("pattern", F.explode("patterns"))
             .groupBy("pattern", "identifier")
             .agg(F.count("*").alias("mentions"), F.bool_or(is_seed).alias("is_seed"))
         )
-        graph, words = staged(graph, f"{folder}/graph"), staged(_word_counts(docs), f"{folder}/words")
-        patterns = staged(_telling_patterns(graph, words, mentions.count(), trust), f"{folder}/patterns")
+        graph = staged(graph, f"{folder}/graph")
+        patterns = staged(_telling_patterns(docs, graph, evidence.count(), trust, folder), f"{folder}/patterns")
 
         learnt = (
             mentions.where(~is_seed)
