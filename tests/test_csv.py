@@ -6,12 +6,15 @@ import csv
 import io
 import random
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, tuples, write_files
 from twinarm.functions.csv_fields import NULL_TOKENS, CsvFormat, column_name, column_names, split_fields, unquoted
+from twinarm.scratch import scratch_path
 from twinarm.sources.csv_exports import infer_schemas, read_csv, table_name, write_export
 from twinarm.sources.shop_exports import read_lookup_exports, read_visit_details
 
@@ -129,3 +132,15 @@ def test_an_export_of_one_column_keeps_its_empty_and_blank_values(spark, frame,
     values = [(None,), (" ",), ("a",), ("\r\n",)]
     write_export(frame(values, "note string").coalesce(1), f"{tmp_path}/t.csv")
     assert_rows(read_csv(spark, [f"{tmp_path}/t.csv"], "note string", CsvFormat(multi_line=True)), values)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_files_with_hidden_names_are_read_where_they_lie(spark, tmp_path, multi_line):
+    alone = ["_x.csv", "_X.CSV", ".a b+%20[1]{é}.c v%", "y.csv._COPYING_", "plain.csv"]
+    parts = ["parts.csv/_part-0", "parts.csv/part-1"]
+    write_files(tmp_path, {name: f"name\n{name}\n" for name in alone + parts} | {"parts.csv/_empty": ""})
+    paths = [f"{tmp_path}/{name}" for name in (*alone, "parts.csv")]
+    rows = read_csv(spark, paths, "name string", CsvFormat(multi_line=multi_line), path_column="path")
+    assert_rows(rows, [(f"file:{tmp_path}/{name.partition('/')[0]}", name) for name in alone + parts])
+    scratch = Path(urlparse(scratch_path(spark, "probe")).path).parent
+    assert not list(scratch.rglob("*_x.csv"))

@@ -21,7 +21,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from twinarm.functions import csv_fields
 from twinarm.functions.csv_fields import DEFAULT_FORMAT, CsvFormat
-from twinarm.scratch import scratch_path
 from twinarm.session import local_frame
 from twinarm.sources.catalog import quoted
 from twinarm.sources.files import Entry, Files, literal_pattern
@@ -29,6 +28,7 @@ from twinarm.sources.files import Entry, Files, literal_pattern
 _IRREGULAR = "_irregular_record"
 _SURPLUS = "surplus"
 _UNFINISHED = "unfinished"
+_VIEW = "viewfs://"
 
 # Given Unicode non-characters as its separator and quote, Spark's reader hands over whole lines.
 _NO_SEPARATOR, _NO_QUOTE = "\ufdd0\ufdef\ufdd1", "\ufdd2"
@@ -45,6 +45,7 @@ class Export:
         location: Where Spark reads it. That is `path`, unless Spark would pass over a file of that name.
         header_line: The first line; empty if that is blank.
         fingerprint: Changes whenever one of the export's files does.
+        links: If it is not read at `path`, the name of each file under `location` and the URI that it stands for.
     """
 
     path: str
@@ -52,6 +53,7 @@ class Export:
     is_folder: bool
     header_line: str
     fingerprint: str
+    links: tuple[tuple[str, str], ...] = ()
 
     @cached_property
     def header(self) -> tuple[str, ...]:
@@ -62,6 +64,10 @@ class Export:
         """A name for what these files hold when they are read in this way."""
         return hashlib.sha256(f"{self.fingerprint}{csv_format}".encode()).hexdigest()
 
+    @property
+    def is_read_as_folder(self) -> bool:
+        return self.is_folder or bool(self.links)
+
     @property
     def columns(self) -> tuple[str, ...]:
         return tuple(map(csv_fields.column_name, self.header))
@@ -155,18 +161,20 @@ def walk_exports(files: Files, folder: str) -> Iterator[Entry]:
 
 
 def open_export(spark: SparkSession, entry: Entry) -> Export:
-    """Read the header of an export. If it has files that Spark would pass over, copy it to where it will not."""
-    files, location = Files(spark), entry.path
+    """Read the header of an export. If it has files that Spark would pass over, give them names that it will not.
+
+    The names are links in a Hadoop view file system, so tasks read the files where they lie and nothing is copied.
+    """
+    files, location, links = Files(spark), entry.path, ()
     parts = _parts(files, entry)
     if any(part.is_hidden for part in parts):
-        folder = scratch_path(spark, "export")
-        copies = [f"{folder}/copy-{part.name.removesuffix('._COPYING_')}" for part in parts]
-        for part, copy in zip(parts, copies):
-            files.copy(part.path, copy)
-        location = files.qualify(folder if entry.is_folder else copies[0])
+        suffixes = [PurePosixPath(part.name.removesuffix("._COPYING_")).suffix for part in parts]
+        links = tuple((f"part-{place}{suffixes[place]}", files.uri(part.path)) for place, part in enumerate(parts))
+        # Hadoop caches a view by its name, so other links need another name.
+        location = f"{_VIEW}{hashlib.sha256(repr(links).encode()).hexdigest()}"
     line = next((files.first_line(part.path) for part in parts if part.size), "")
     fingerprint = hashlib.sha256(repr(parts).encode()).hexdigest()
-    return Export(entry.path, location, entry.is_folder, line if line.strip() else "", fingerprint)
+    return Export(entry.path, location, entry.is_folder, line if line.strip() else "", fingerprint, links)
 
 
 def write_export(rows: DataFrame, path: str) -> None:
@@ -192,7 +200,7 @@ def _alike(exports: Iterable[Export]) -> Iterable[list[Export]]:
     groups = defaultdict(list)
     for export in exports:
         if export.header:
-            groups[export.header_line, export.is_folder].append(export)
+            groups[export.header_line, export.is_read_as_folder].append(export)
     return groups.values()
 
 
@@ -201,6 +209,16 @@ def _export_uri(is_folder: bool) -> Column:
     return (F.left(uri, F.length(uri) - F.length("_metadata.file_name") - 1) if is_folder else uri).alias("export_uri")
 
 
+def _sources(exports: Iterable[Export]) -> tuple[list[str], dict[str, str]]:
+    """The paths that Spark reads the exports at, and the reader's options that define the links among them."""
+    paths, mounts = [], {}
+    for export in exports:
+        paths += [f"{export.location}/{name}" for name, _ in export.links] or [export.location]
+        view = export.location.removeprefix(_VIEW)
+        mounts |= {f"fs.viewfs.mounttable.{view}.link./{name}": uri for name, uri in export.links}
+    return paths, mounts
+
+
 def _read_fields(
     spark: SparkSession, exports: Sequence[Export], header: Sequence[str], **options: str | bool
 ) -> tuple[DataFrame, list[Column]]:
@@ -208,8 +226,9 @@ def _read_fields(
     # Under the header's own names, Spark also checks that every part file starts with that header.
     is_usable = len({name.lower() for name in header} - {"", "_metadata", _IRREGULAR}) == len(header)
     names = header if is_usable else [f"field_{place}" for place in range(len(header))]
-    records = spark.read.options(columnPruning=False, **options).csv(
-        [literal_pattern(export.location) for export in exports],
+    paths, mounts = _sources(exports)
+    records = spark.read.options(columnPruning=False, **mounts, **options).csv(
+        [literal_pattern(path) for path in paths],
         schema=StructType([StructField(name, StringType()) for name in (*names, _IRREGULAR)]),
         header=True,
         enforceSchema=not is_usable,
@@ -229,10 +248,10 @@ def _scan(spark: SparkSession, exports: Sequence[Export], csv_format: CsvFormat)
         irregular = F.col(_IRREGULAR)
         fault = F.when(irregular.isNotNull() & (F.size(csv_fields.split_fields(irregular)) > width), _SURPLUS)
         fields = F.when(irregular.isNull() | ~csv_fields.is_blank(irregular), F.array(*fields))
-        return records.select(_export_uri(first.is_folder), fields.alias("fields"), fault.alias("fault"))
+        return records.select(_export_uri(first.is_read_as_folder), fields.alias("fields"), fault.alias("fault"))
 
     lines, (line,) = _read_fields(spark, exports, [first.header_line], sep=_NO_SEPARATOR, quote=_NO_QUOTE)
-    split = lines.select(_export_uri(first.is_folder), line, csv_fields.split_fields(line))
+    split = lines.select(_export_uri(first.is_read_as_folder), line, csv_fields.split_fields(line))
     fault = F.when(csv_fields.ends_inside_quotes(F.col("line")), _UNFINISHED).when(F.size("fields") > width, _SURPLUS)
     return split.toDF("export_uri", "line", "fields").select("export_uri", "fields", fault.alias("fault"))
 
@@ -246,8 +265,8 @@ def _text_at(place: int, csv_format: CsvFormat) -> Column:
 def _export_path(exports: Iterable[Export]) -> Column:
     """The path of the export that `export_uri` stands for."""
     location = F.url_decode(F.replace("export_uri", F.lit("+"), F.lit("%2B")))
-    copied = (F.when(location == export.location, export.path) for export in exports if export.location != export.path)
-    return F.coalesce(*copied, location)
+    linked = (F.when(location == export.location, export.path) for export in exports if export.links)
+    return F.coalesce(*linked, location)
 
 
 def profile_exports(

@@ -56,6 +56,10 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def uri(self, path: str) -> str:
+        """A path as a URI, in which spaces and the like are escaped."""
+        return self._path(path).toUri().toString()
+
     def find(self, path: str) -> Entry | None:
         """Describe what is at `path`, if anything."""
         system, location = self._locate(path)
@@ -75,10 +79,6 @@ class Files:
             reader.readLine(line)
         return line.toString().removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
 
-    def copy(self, source: str, target: str) -> None:
-        """Copy a file to a new path."""
-        self._hadoop.fs.FileUtil.copy(*self._locate(source), *self._locate(target), False, False, self._configuration)
-
     def create(self, path: str, content: bytes) -> None:
         """Create a file that appears either whole or not at all."""
         system, location = self._locate(path)
