@@ -15,6 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -114,6 +115,30 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def executed_steps(frame: DataFrame, name: str) -> Iterator[JavaObject]:
+    """Run a frame and yield the steps of its final plan that have `name` in theirs."""
+    frame.collect()
+    pending = [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        if name in step.nodeName():
+            yield step
+        if step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        else:
+            pending += [step.children().apply(place) for place in range(step.children().size())]
+
+
+def groups_per_task(frame: DataFrame) -> float:
+    """Run a frame, and return how many groups the average task of its fullest aggregation held."""
+    return max(
+        step.metrics().apply("numOutputRows").value() / max(1, step.execute().getNumPartitions())
+        for step in executed_steps(frame, "Aggregate")
+    )
+
+
 def rows_scanned(frame: DataFrame) -> int:
     """Run a frame that needs no shuffle, and return how many rows its scans handed on before any filter."""
     frame.collect()

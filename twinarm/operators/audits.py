@@ -11,6 +11,7 @@ from twinarm.functions.arithmetic import rounded_ratio, total
 from twinarm.functions.assignment import ARMS, assignment_counts, in_arm
 from twinarm.functions.proportions import arm_totals, has_both_arms
 from twinarm.functions.rows import labelled_rows
+from twinarm.operators.grouping import user_by_user
 from twinarm.operators.populations import rows_per_user
 
 
@@ -80,12 +81,12 @@ def duplicate_audit(totals: DataFrame) -> DataFrame:
 
 def repeated_ids(table: DataFrame) -> DataFrame:
     """The non-null user ids with several rows: how many, and how many different ones."""
-    copies = table.where(F.isnotnull("user_id")).groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    return (
-        copies.groupBy("user_id")
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
-    )
+
+    def count_rows(rows: DataFrame) -> DataFrame:
+        copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return copies.groupBy("user_id").agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+
+    return user_by_user(count_rows, table.where(F.isnotnull("user_id"))).where(F.col("row_count") > 1)
 
 
 def duplicate_ids(clean: DataFrame, countries: DataFrame) -> DataFrame:
