@@ -52,3 +52,9 @@ def test_repeated_ids_are_found_in_small_tasks(clean, countries):
     repeated = audits.duplicate_ids(clean, countries)
     assert groups_per_task(repeated) <= ROWS_PER_TASK
     assert_rows(repeated, [("ab_data_clean", 0, REPEATS + 1, 2), ("countries", 0, 2, 2), ("countries", 1, 2, 2)])
+
+
+def test_the_lookup_is_reconciled_in_small_tasks(clean, countries):
+    coverage = audits.lookup_coverage(clean, countries)
+    assert groups_per_task(coverage) <= ROWS_PER_TASK
+    assert_rows(coverage, [("single", *[USERS - 2] * 4), ("conflicting", 2, REPEATS + 2, 4, 2 * (REPEATS + 2))])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from twinarm.functions.assignment import CONTROL, TREATMENT, in_arm, page_of_arm
 from twinarm.functions.durations import session_seconds
 from twinarm.functions.rows import first_row
+from twinarm.operators.grouping import user_by_user
 from twinarm.operators.joins import salted_join
 
 # Which of a user's exposures stands for them. The duration compares as text.
@@ -92,11 +93,12 @@ def rows_per_user(clean: DataFrame, countries: DataFrame) -> DataFrame:
     )
     lookup_rows, named = F.count_if(~F.col("is_exposure")), F.count("country")
     one_country = (named == 0) | ((named == lookup_rows) & (F.min("country") == F.max("country")))
-    counts = both.groupBy("user_id").agg(
+    measures = (
         F.count_if("is_exposure").alias("clean_rows"),
         lookup_rows.alias("lookup_rows"),
         one_country.alias("one_country"),
     )
+    counts = user_by_user(lambda rows: rows.groupBy("user_id").agg(*measures), both)
     matches = F.when(F.isnull("user_id"), 0).otherwise(F.col("lookup_rows"))
     return counts.withColumns(
         {
