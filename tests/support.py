@@ -139,6 +139,12 @@ def groups_per_task(frame: DataFrame) -> float:
     )
 
 
+def bytes_shuffled(frame: DataFrame) -> int:
+    """Run a frame, and return the uncompressed size of all its shuffles."""
+    shuffles = (step for step in executed_steps(frame, "Exchange") if step.nodeName() == "Exchange")
+    return sum(step.metrics().apply("dataSize").value() for step in shuffles)
+
+
 def rows_scanned(frame: DataFrame) -> int:
     """Run a frame that needs no shuffle, and return how many rows its scans handed on before any filter."""
     frame.collect()

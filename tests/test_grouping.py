@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_rows, groups_per_task
-from twinarm.operators import audits, grouping
+from tests.support import assert_rows, bytes_shuffled, groups_per_task
+from twinarm.operators import audits, grouping, reports
 
 USERS = 100_000
 REPEATS = 30_000
 ROWS_PER_TASK = 5_000
 
+# Enough for one exposure and one lookup row to be shuffled once.
+BYTES_PER_USER = 100
+
 
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
@@ -58,3 +61,13 @@ def test_the_lookup_is_reconciled_in_small_tasks(clean, countries):
     coverage = audits.lookup_coverage(clean, countries)
     assert groups_per_task(coverage) <= ROWS_PER_TASK
     assert_rows(coverage, [("single", *[USERS - 2] * 4), ("conflicting", 2, REPEATS + 2, 4, 2 * (REPEATS + 2))])
+
+
+def test_the_reports_shared_join_shuffles_narrow_rows_once(clean, countries):
+    moments = reports.joined_moments(clean, countries, ["country"])
+    assert bytes_shuffled(moments) <= USERS * BYTES_PER_USER
+    assert groups_per_task(moments) <= ROWS_PER_TASK
+    sizes = {"US": (USERS + REPEATS) // 2, "UK": REPEATS // 2 + 1}
+    expected = [(country, "control", rows, 0, 0) for country, rows in sizes.items()]
+    expected += [(country, "treatment", rows, rows, 100) for country, rows in sizes.items()]
+    assert_rows(reports.conversion(moments, ["country"]), expected)

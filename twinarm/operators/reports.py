@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from twinarm.functions.arithmetic import WHOLE_NUMBER, quotient, rounded_ratio
 from twinarm.functions.durations import MICROS_PER_SECOND, exact_micros
+from twinarm.operators.grouping import user_by_user
 from twinarm.operators.populations import lookup_weights
 
 _ARM_AND_OUTCOME = ("group", "converted")
@@ -50,17 +51,17 @@ def _added_up(moments: DataFrame, by: Sequence[str], times: Column | None = None
 
 
 def _own_moments(rows: DataFrame) -> DataFrame:
-    """Each exposure as the moments of itself alone."""
+    """Each exposure, given its `micros`, as the moments of itself alone."""
     micros = F.col("micros")
     high, low = quotient(micros, F.lit(_BASE)), micros % _BASE
     terms = dict(zip(("micros", *_SQUARE_PARTS), (micros, high * high, high * low, low * low)))
-    return rows.withColumn("micros", exact_micros()).withColumns(
+    return rows.withColumns(
         {
             "shortest": micros,
             "longest": micros,
             "weight": F.lit(1),
             "timed": F.when(micros.isNotNull(), 1),
-            **{name: term.cast("decimal(18,0)") for name, term in terms.items()},
+            **{name: term.cast(WHOLE_NUMBER) for name, term in terms.items()},
         }
     )
 
@@ -70,18 +71,31 @@ def duration_moments(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     These are their `weight`, and the range, count, sum and sum of squares of their durations in microseconds.
     """
-    return _added_up(_own_moments(rows.withColumnRenamed("weight", "times")), by, F.col("times"))
+    timed = rows.withColumnRenamed("weight", "times").withColumn("micros", exact_micros())
+    return _added_up(_own_moments(timed), by, F.col("times"))
 
 
 def joined_moments(clean: DataFrame, countries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The `duration_moments` of the exposures inner-joined to the lookup, from one scan of each.
+    """The `duration_moments` of the exposures inner-joined to the lookup.
 
-    Both sides are summarised per user before they are shuffled, so even the busiest user brings a
-    handful of rows to the join, and one with many rows on both sides costs their sum and not their product.
+    Moments are several times as wide as the exposure that they describe, so they are formed after the join.
+    The lookup is counted per user before it, and a busy user's exposures are summarised too, so one with
+    many rows on both sides costs their sum and not their product.
     """
-    per_user = _added_up(_own_moments(clean), ["user_id"])
-    lookup = lookup_weights(countries, by).withColumnRenamed("weight", "times")
-    return _added_up(per_user.join(lookup.hint("merge"), "user_id"), by, F.col("times"))
+
+    def with_times(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        weights = lookup_weights(lookup, by).withColumnRenamed("weight", "times")
+        return rows.join(weights.hint("merge"), "user_id").drop("user_id")
+
+    def join_first(exposures: DataFrame, lookup: DataFrame) -> DataFrame:
+        return _added_up(_own_moments(with_times(exposures, lookup)), [*by, "times"])
+
+    def summarise_first(exposures: DataFrame, lookup: DataFrame) -> DataFrame:
+        return with_times(_added_up(_own_moments(exposures), ["user_id"]), lookup)
+
+    timed = clean.select("user_id", *_ARM_AND_OUTCOME, exact_micros().alias("micros"))
+    identified = (rows.where(F.isnotnull("user_id")) for rows in (timed, countries.select("user_id", *by)))
+    return _added_up(user_by_user(join_first, *identified, for_busy=summarise_first), by, F.col("times"))
 
 
 def _sample_deviation() -> Column:
