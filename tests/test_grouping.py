@@ -14,6 +14,8 @@ ROWS_PER_TASK = 5_000
 # Enough for one exposure and one lookup row to be shuffled once.
 BYTES_PER_USER = 100
 
+SESSION_STATS = [("control", 0, 60, 60, 60, 0), ("treatment", 1, 1800.5, 1800.5, 1800.5, 0)]
+
 
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
@@ -71,3 +73,9 @@ def test_the_reports_shared_join_shuffles_narrow_rows_once(clean, countries):
     expected = [(country, "control", rows, 0, 0) for country, rows in sizes.items()]
     expected += [(country, "treatment", rows, rows, 100) for country, rows in sizes.items()]
     assert_rows(reports.conversion(moments, ["country"]), expected)
+
+
+def test_session_stats_by_country_shuffle_narrow_rows_once(clean, countries):
+    stats = reports.session_stats(reports.joined_moments(clean, countries, ["country"]), ["country"])
+    assert bytes_shuffled(stats) <= USERS * BYTES_PER_USER
+    assert_rows(stats, [(country, *row) for row in SESSION_STATS for country in ("UK", "US")], ordered=True)
