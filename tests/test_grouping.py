@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_rows, bytes_shuffled, groups_per_task
-from twinarm.operators import audits, grouping, reports
+from twinarm.operators import audits, grouping, reports, sensitivity
 
 USERS = 100_000
 REPEATS = 30_000
@@ -79,3 +79,10 @@ def test_session_stats_by_country_shuffle_narrow_rows_once(clean, countries):
     stats = reports.session_stats(reports.joined_moments(clean, countries, ["country"]), ["country"])
     assert bytes_shuffled(stats) <= USERS * BYTES_PER_USER
     assert_rows(stats, [(country, *row) for row in SESSION_STATS for country in ("UK", "US")], ordered=True)
+
+
+def test_users_are_clustered_in_small_tasks(clean):
+    tested = sensitivity.clustered_conversion_test(clean)
+    assert groups_per_task(tested) <= ROWS_PER_TASK
+    rows_per_arm = USERS // 2 + REPEATS
+    assert_rows(tested, [(USERS + 1, rows_per_arm, rows_per_arm, 0, rows_per_arm, 100, 0, None, None)])

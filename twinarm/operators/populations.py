@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from twinarm.functions.assignment import CONTROL, TREATMENT, in_arm, page_of_arm
 from twinarm.functions.durations import session_seconds
+from twinarm.functions.proportions import arm_totals
 from twinarm.functions.rows import first_row
 from twinarm.operators.grouping import user_by_user
 from twinarm.operators.joins import salted_join
@@ -108,6 +109,12 @@ def rows_per_user(clean: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def arm_totals_per_user(clean: DataFrame) -> DataFrame:
+    """Per user id, the `arm_totals` of its exposures. Null ids form one row."""
+    outcomes = clean.select("user_id", "group", "converted")
+    return user_by_user(lambda rows: rows.groupBy("user_id").agg(*arm_totals()), outcomes)
+
+
 def arm_outcomes(users: DataFrame, arm: str) -> DataFrame:
     """The outcome of every user in one arm."""
     return users.where(in_arm(arm)).select("user_id", "converted")

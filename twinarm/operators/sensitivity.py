@@ -15,7 +15,7 @@ from twinarm.functions.assignment import ARMS, CONTROL, TREATMENT, arm_of_page,
 from twinarm.functions.distributions import normal_p_value
 from twinarm.functions.proportions import ARM_TOTALS, arm_totals, lift, rate, size, summed_arm_totals
 from twinarm.functions.rows import first_row, labelled_rows
-from twinarm.operators.populations import EXPOSURE_ORDER
+from twinarm.operators.populations import EXPOSURE_ORDER, arm_totals_per_user
 from twinarm.operators.significance import SIGNIFICANCE_LEVEL, with_z_test
 
 # What one user adds to each of the arm totals.
@@ -65,7 +65,7 @@ def clustered_conversion_test(clean: DataFrame) -> DataFrame:
     first visit discards data. The delta method does neither (Deng, Knoblich and Lu, KDD 2018). A
     user seen in both arms is one cluster, and so are all exposures without an id.
     """
-    per_user = clean.groupBy("user_id").agg(*arm_totals())
+    per_user = arm_totals_per_user(clean)
     # The variance is a quadratic form in a user's four totals, so their products are all that is needed.
     pairs = list(combinations_with_replacement(ARM_TOTALS, 2))
     sums = per_user.agg(
