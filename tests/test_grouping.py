@@ -86,3 +86,10 @@ def test_users_are_clustered_in_small_tasks(clean):
     assert groups_per_task(tested) <= ROWS_PER_TASK
     rows_per_arm = USERS // 2 + REPEATS
     assert_rows(tested, [(USERS + 1, rows_per_arm, rows_per_arm, 0, rows_per_arm, 100, 0, None, None)])
+
+
+def test_users_in_both_arms_are_found_in_small_tasks(clean):
+    crossing = clean.where("user_id = 3").selectExpr("2L", "timestamp", "group", "converted")
+    found = audits.cross_arm_users(clean.union(crossing))
+    assert groups_per_task(found) <= ROWS_PER_TASK
+    assert_rows(found, [(0, REPEATS // 2 + 1, REPEATS // 2, 0, REPEATS // 2), (2, 1, 1, 0, 1)])

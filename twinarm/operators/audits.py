@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from twinarm.functions.arithmetic import rounded_ratio, total
 from twinarm.functions.assignment import ARMS, assignment_counts, in_arm
-from twinarm.functions.proportions import arm_totals, has_both_arms
+from twinarm.functions.proportions import has_both_arms
 from twinarm.functions.rows import labelled_rows
 from twinarm.operators.grouping import user_by_user
-from twinarm.operators.populations import rows_per_user
+from twinarm.operators.populations import arm_totals_per_user, rows_per_user
 
 
 def assignment_audit(exposures: DataFrame) -> DataFrame:
@@ -123,9 +123,7 @@ def lookup_coverage(clean: DataFrame, countries: DataFrame) -> DataFrame:
 def cross_arm_users(clean: DataFrame) -> DataFrame:
     """The users with clean exposures in both arms, with their rows and conversions in each."""
     return (
-        clean.where(F.isnotnull("user_id"))
-        .groupBy("user_id")
-        .agg(*arm_totals())
+        arm_totals_per_user(clean.where(F.isnotnull("user_id")))
         .where(has_both_arms())
         .withColumnsRenamed({f"{arm}_users": f"{arm}_rows" for arm in ARMS})
     )
