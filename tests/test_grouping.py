@@ -93,3 +93,9 @@ def test_users_in_both_arms_are_found_in_small_tasks(clean):
     found = audits.cross_arm_users(clean.union(crossing))
     assert groups_per_task(found) <= ROWS_PER_TASK
     assert_rows(found, [(0, REPEATS // 2 + 1, REPEATS // 2, 0, REPEATS // 2), (2, 1, 1, 0, 1)])
+
+
+def test_session_stats_shuffle_narrow_rows_once(clean, countries):
+    stats = reports.session_stats(reports.joined_moments(clean, countries))
+    assert bytes_shuffled(stats) <= USERS * BYTES_PER_USER
+    assert_rows(stats, SESSION_STATS, ordered=True)
