@@ -13,7 +13,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, tuples, write_files
-from twinarm.functions.csv_fields import NULL_TOKENS, CsvFormat, column_name, column_names, split_fields, unquoted
+from twinarm.functions.csv_fields import (
+    NULL_TOKENS,
+    CsvFormat,
+    column_name,
+    column_names,
+    split_fields,
+    unquoted,
+    value_kind,
+)
 from twinarm.scratch import scratch_path
 from twinarm.sources.csv_exports import infer_schemas, read_csv, table_name, write_export
 from twinarm.sources.shop_exports import read_lookup_exports, read_visit_details
@@ -144,3 +152,16 @@ def test_files_with_hidden_names_are_read_where_they_lie(spark, tmp_path, multi_
     assert_rows(rows, [(f"file:{tmp_path}/{name.partition('/')[0]}", name) for name in alone + parts])
     scratch = Path(urlparse(scratch_path(spark, "probe")).path).parent
     assert not list(scratch.rglob("*_x.csv"))
+
+
+def test_values_that_look_like_plain_text_keep_their_kind(frame):
+    spellings = {
+        "number": ["inf", "Infinity  ", " INF", "-1e-3"],
+        "boolean": ["true", "FALSE"],
+        "date and time": ["2025-01-02 10:00:00"],
+        "integer beyond 64 bits": ["9" * 19],
+        "text": ["info", "true ", "trues", "treatment", "-1:58.3", "1:58", ":", "é", "2025-02-30 10:00:00"],
+    }
+    expected = [(text, kind) for kind, texts in spellings.items() for text in texts]
+    fields = frame([row[:1] for row in expected], "field string")
+    assert_rows(fields.select("field", value_kind(F.col("field"))), expected)

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_rows, bytes_shuffled, groups_per_task
 from twinarm.operators import audits, grouping, reports, sensitivity
+from twinarm.operators.populations import weighted_outcomes
 
 USERS = 100_000
 REPEATS = 30_000
@@ -99,3 +100,9 @@ def test_session_stats_shuffle_narrow_rows_once(clean, countries):
     stats = reports.session_stats(reports.joined_moments(clean, countries))
     assert bytes_shuffled(stats) <= USERS * BYTES_PER_USER
     assert_rows(stats, SESSION_STATS, ordered=True)
+
+
+def test_outcomes_are_weighted_in_small_tasks_and_unmatched_ones_can_stay(clean, countries):
+    weights = weighted_outcomes(clean, countries, ["country"], "left").groupBy("country").sum("weight")
+    assert groups_per_task(weights) <= ROWS_PER_TASK
+    assert_rows(weights, [("US", USERS + REPEATS), ("UK", REPEATS + 2), (None, REPEATS)])

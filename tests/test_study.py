@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
 from tests.support import NOTED_EXPORTS, Stopped, assert_rows, stop_at_commit, write_files
@@ -10,6 +12,7 @@ from twinarm.functions.csv_fields import CsvFormat
 from twinarm.jobs.analysis import USER_RESULTS
 from twinarm.jobs.reporting import REPORTS
 from twinarm.jobs.study import FaultyExportsError, run_study
+from twinarm.operators import populations
 from twinarm.sources.catalog import read_table
 
 EXACT = CsvFormat(null_tokens=("",), multi_line=True)
@@ -41,3 +44,17 @@ def test_faulty_exports_are_all_reported_and_nothing_is_stored(spark, schema, tm
     with pytest.raises(FaultyExportsError, match="102 lines end inside quotes.*missing columns: country"):
         run_study(spark, str(tmp_path), schema)
     assert spark.catalog.listTables(schema) == []
+
+
+def test_a_study_deduplicates_its_users_once_for_all_steps(spark, schema, tmp_path):
+    write_files(tmp_path, NOTED_EXPORTS)
+    with mock.patch.object(populations, "first_row", wraps=populations.first_row) as deduplication:
+        run_study(spark, str(tmp_path), schema, EXACT)
+    assert deduplication.call_count == 1
+
+    stored = read_table(spark, "users", schema=schema).columns
+    assert stored == ["user_id", "timestamp", "group", "landing_page", "converted", "country", "session_seconds"]
+    assert_rows(
+        read_table(spark, "dedup_sensitivity", schema=schema).select("population", "control_users", "treatment_users"),
+        [("clean", 50, 51), ("inner", 1, 1), ("joined", 50, 51), ("users", 50, 50)],
+    )

@@ -142,9 +142,15 @@ def value_kind(field: Column, csv_format: CsvFormat = DEFAULT_FORMAT) -> Column:
     def fits(data_type: str) -> Column:
         return _converted(field, data_type, csv_format).isNotNull()
 
+    # Patterns are slow, and most text needs none: digits, signs, points and spaces all sort before a colon,
+    # and the only words that are values are infinity and the booleans.
+    may_be_value = field.startswith("i") | field.startswith("I") | F.octet_length(field).isin(len("true"), len("false"))
+    integer_kind = F.when(field.try_cast("bigint").isNotNull(), INTEGER).otherwise(WIDE_INTEGER)
     return (
         F.when(_is_null(field, csv_format), NULL)
-        .when(_matches(field, _INTEGER), F.when(fits("bigint"), INTEGER).otherwise(WIDE_INTEGER))
+        .when((field >= ":") & ~may_be_value, TEXT)
+        .when(_matches(field, _INTEGER), integer_kind)
+        .when(field.contains(":") & ~field.contains("-"), TEXT)
         .when(fits("double"), NUMBER)
         .when(fits("boolean"), BOOLEAN)
         .when(fits("timestamp_ntz"), DATE_TIME)

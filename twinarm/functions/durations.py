@@ -6,6 +6,8 @@ written as minutes and seconds (`mm:ss.s`).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def exact_micros(column: str = "timestamp") -> Column:
 
 def session_seconds(column: str = "timestamp") -> Column:
     """`exact_seconds` in floating point."""
-    return exact_seconds(column).cast("double")
+    return (exact_micros(column) * F.lit(1 / Decimal(MICROS_PER_SECOND))).cast("double")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from twinarm.operators import audits, charts, independence, models, revenue, significance, summaries
-from twinarm.operators.populations import one_row_per_user
+from twinarm.operators.populations import USER_COUNTS, one_row_per_user
 from twinarm.scratch import checkpointed, staged, temporary_path
 from twinarm.sources.catalog import save_table, save_tables
 
@@ -26,13 +26,18 @@ USER_RESULTS = {
 }
 
 
-def run_user_level_analysis(clean: DataFrame, countries: DataFrame, schema: str) -> DataFrame:
+def run_user_level_analysis(
+    clean: DataFrame, countries: DataFrame, schema: str, *, users: DataFrame | None = None
+) -> DataFrame:
     """Replace the `users` table, its audits and every result about it; return a one-row headline.
 
-    Users are deduplicated once and stored, so all results describe the same users.
+    Users are deduplicated once and stored, so all results describe the same users. A caller who has the
+    `one_row_per_user` of these tables already can pass it as `users`.
     """
+    if users is None:
+        users = one_row_per_user(clean, countries)
     totals = checkpointed(audits.preparation_totals(clean, countries))
-    users = save_table(one_row_per_user(clean, countries), schema, "users")
+    users = save_table(users.drop(*USER_COUNTS), schema, "users")
     builders = {
         **{name: partial(build, users) for name, build in USER_RESULTS.items()},
         "population_counts": partial(audits.population_counts, totals),

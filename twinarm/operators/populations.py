@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinarm.functions.assignment import CONTROL, TREATMENT, in_arm, page_of_arm
 from twinarm.functions.durations import session_seconds
-from twinarm.functions.proportions import arm_totals
+from twinarm.functions.proportions import ARM_TOTALS, arm_totals
 from twinarm.functions.rows import first_row
 from twinarm.operators.grouping import user_by_user
 from twinarm.operators.joins import salted_join
@@ -22,6 +22,9 @@ from twinarm.operators.joins import salted_join
 # Which of a user's exposures stands for them. The duration compares as text.
 EXPOSURE_ORDER = ("timestamp", "group", "converted")
 
+# What a user's one row stands for: their rows in each table, and the arm totals of their exposures.
+USER_COUNTS = ("clean_rows", "lookup_rows", *ARM_TOTALS)
+
 
 def with_countries(clean: DataFrame, countries: DataFrame, how: str) -> DataFrame:
     """One row per pair of an exposure and a lookup row of the same user.
@@ -37,19 +40,27 @@ def lookup_weights(countries: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def weighted_outcomes(clean: DataFrame, countries: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
-    """`with_countries` for counting: per user, arm, outcome and `by` of the lookup, its `weight` in rows.
+    """`with_countries` for counting: rows of user, arm, outcome and `by` of the lookup, each with its `weight`.
 
-    Both sides are counted before they are shuffled, so even the busiest user brings a handful of
-    rows to the join, and one with many rows on both sides costs their sum and not their product.
+    The lookup is counted per user before the join, and so are a busy user's exposures, so one with many
+    rows on both sides costs their sum and not their product.
     """
-    outcomes = clean.groupBy("user_id", "group", "converted").count()
-    joined = outcomes.join(lookup_weights(countries, by).hint("merge"), "user_id", how)
-    return joined.withColumn("weight", F.col("count") * F.coalesce("weight", F.lit(1))).drop("count")
+
+    def weighted(outcomes: DataFrame, lookup: DataFrame) -> DataFrame:
+        return outcomes.join(lookup_weights(lookup, by).hint("merge"), "user_id", how).fillna(1, "weight")
+
+    def count_first(outcomes: DataFrame, lookup: DataFrame) -> DataFrame:
+        joined = weighted(outcomes.groupBy(*outcomes.columns).count(), lookup)
+        return joined.withColumn("weight", F.col("count") * F.col("weight")).drop("count")
+
+    sides = clean.select("user_id", "group", "converted"), countries.select("user_id", *by)
+    return user_by_user(weighted, *sides, for_busy=count_first)
 
 
-def home_countries(countries: DataFrame) -> DataFrame:
-    """One row per user of the lookup, with the first of their countries in byte order."""
-    return countries.where(F.isnotnull("user_id")).groupBy("user_id").agg(F.min("country").alias("country"))
+def home_countries(countries: DataFrame, *measures: Column) -> DataFrame:
+    """One row per user of the lookup, with the first of their countries in byte order, and any `measures`."""
+    located = countries.where(F.isnotnull("user_id"))
+    return located.groupBy("user_id").agg(F.min("country").alias("country"), *measures)
 
 
 def one_row_per_user(clean: DataFrame, countries: DataFrame, *, counted: bool = False) -> DataFrame:
@@ -60,17 +71,20 @@ def one_row_per_user(clean: DataFrame, countries: DataFrame, *, counted: bool =
     own, before its shuffle, and the one-to-one join reuses that partitioning. When no later step
     reads the country, Spark drops the lookup from the plan altogether.
 
-    Exposures without a user id count as one user, who has no country. `counted` adds each user's `clean_rows`.
+    Exposures without a user id count as one user, who has no country. `counted` adds the `USER_COUNTS`,
+    of which `lookup_rows` is null for a user whom the lookup lacks.
     """
     # A flag sorts like the arm's name and also determines the page, so neither text is shuffled.
     arm = F.when(F.col("first.is_treated"), TREATMENT).otherwise(CONTROL)
+    first = first_row(("timestamp", "is_treated", "converted"))
     exposures = (
         clean.withColumn("is_treated", in_arm(TREATMENT))
         .groupBy("user_id")
-        .agg(first_row(("timestamp", "is_treated", "converted")).alias("first"), F.count("*").alias("clean_rows"))
-        .select("user_id", "first.timestamp", arm.alias("group"), "first.converted", "clean_rows")
+        .agg(first.alias("first"), F.count("*").alias("clean_rows"), *arm_totals())
+        .select("user_id", "first.timestamp", arm.alias("group"), "first.converted", "clean_rows", *ARM_TOTALS)
     )
-    return exposures.join(home_countries(countries).hint("merge"), "user_id", "left").select(
+    homes = home_countries(countries, F.count("*").alias("lookup_rows"))
+    return exposures.join(homes.hint("merge"), "user_id", "left").select(
         "user_id",
         "timestamp",
         "group",
@@ -78,7 +92,7 @@ def one_row_per_user(clean: DataFrame, countries: DataFrame, *, counted: bool =
         "converted",
         "country",
         session_seconds().alias("session_seconds"),
-        *(["clean_rows"] if counted else []),
+        *(USER_COUNTS if counted else ()),
     )
 
 

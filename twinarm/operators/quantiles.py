@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinarm.functions.arithmetic import total
 from twinarm.functions.durations import exact_seconds
 from twinarm.operators.running import with_running_sums
 from twinarm.scratch import checkpointed
@@ -21,10 +22,13 @@ from twinarm.scratch import checkpointed
 def session_histogram(users: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
     """One row per group and exact `seconds`, with `measures` and the number of `timed` users.
 
-    Users without a readable duration form a row with null seconds and no timed users.
+    Users without a readable duration form a row with null seconds and no timed users. Each distinct text
+    is parsed only once, and the spellings of one length are then added up, so `measures` are counts or sums.
     """
-    cells = users.withColumn("seconds", exact_seconds()).groupBy(*by, "seconds")
-    return checkpointed(cells.agg(F.count("seconds").alias("timed"), *measures))
+    texts = users.groupBy(*by, "timestamp").agg(F.count("*").alias("timed"), *measures)
+    sums = (F.sum(name).alias(name) for name in texts.columns if name not in (*by, "timestamp", "timed"))
+    cells = texts.withColumn("seconds", exact_seconds()).groupBy(*by, "seconds")
+    return checkpointed(cells.agg(total(F.when(F.isnotnull("seconds"), F.col("timed"))).alias("timed"), *sums))
 
 
 def ranked(histogram: DataFrame, by: Sequence[str]) -> DataFrame:

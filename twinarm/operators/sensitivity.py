@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from twinarm.functions.arithmetic import standardised, total
 from twinarm.functions.assignment import ARMS, CONTROL, TREATMENT, arm_of_page, in_arm, page_matches_arm
 from twinarm.functions.distributions import normal_p_value
-from twinarm.functions.proportions import ARM_TOTALS, arm_totals, lift, rate, size, summed_arm_totals
+from twinarm.functions.proportions import ARM_TOTALS, lift, rate, size, summed_arm_totals
 from twinarm.functions.rows import first_row, labelled_rows
-from twinarm.operators.populations import EXPOSURE_ORDER, arm_totals_per_user
+from twinarm.operators.populations import EXPOSURE_ORDER, arm_totals_per_user, one_row_per_user
 from twinarm.operators.significance import SIGNIFICANCE_LEVEL, with_z_test
 
 # What one user adds to each of the arm totals.
@@ -40,21 +40,24 @@ def _test_variants(per_user: DataFrame, label: str, variants: dict[str, Contribu
     return with_z_test(totals.select(labelled_rows(label, rows)))
 
 
-def dedup_sensitivity(clean: DataFrame, countries: DataFrame) -> DataFrame:
-    """The test on the `clean` rows, their `inner` and left (`joined`) join, and the distinct `users`."""
-    exposures = clean.groupBy("user_id").agg(*arm_totals(), first_row(EXPOSURE_ORDER).alias("first"))
-    lookup = countries.groupBy("user_id").agg(F.count("*").alias("matches"))
+def dedup_sensitivity(clean: DataFrame, countries: DataFrame, *, users: DataFrame | None = None) -> DataFrame:
+    """The test on the `clean` rows, their `inner` and left (`joined`) join, and the distinct `users`.
+
+    A caller who has the counted `one_row_per_user` of these tables already can pass it as `users`.
+    """
+    if users is None:
+        users = one_row_per_user(clean, countries, counted=True)
 
     def every_row(times: Column) -> Contribution:
         return {name: F.col(name) * times for name in ARM_TOTALS}
 
     populations = {
         "clean": every_row(F.lit(1)),
-        "inner": every_row(F.col("matches")),
-        "joined": every_row(F.coalesce("matches", F.lit(1))),
-        "users": _one_user(F.col("first.group"), F.col("first.converted")),
+        "inner": every_row(F.col("lookup_rows")),
+        "joined": every_row(F.coalesce("lookup_rows", F.lit(1))),
+        "users": _one_user(F.col("group"), F.col("converted")),
     }
-    tested = _test_variants(exposures.join(lookup.hint("merge"), "user_id", "left"), "population", populations)
+    tested = _test_variants(users, "population", populations)
     return tested.withColumn("significant", F.coalesce(F.col("p_value") < SIGNIFICANCE_LEVEL, F.lit(False)))
 
 

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
+from itertools import starmap
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -274,17 +275,22 @@ def profile_exports(
 ) -> list[Profile]:
     """Classify every value of all the exports in one job and one pass. Only counts per column come back."""
 
-    def values(group: list[Export]) -> DataFrame:
+    def values(group_no: int, group: list[Export]) -> DataFrame:
         texts = F.array(*(_text_at(place, csv_format) for place in range(len(group[0].header))))
         cells = F.posexplode(F.when(F.isnotnull("fields"), texts)).alias("place", "value")
-        return _scan(spark, group, csv_format).select("export_uri", "fault", cells)
+        # A URI is far longer than most values, so they carry it only if their group does not tell their export.
+        uri = F.col("export_uri") if len(group) > 1 else F.lit("").alias("export_uri")
+        return _scan(spark, group, csv_format).select(F.lit(group_no).alias("group_no"), uri, "fault", cells)
 
     profiles = {export.path: Profile(export) for export in exports}
     distinct = [profile.export for profile in profiles.values()]
-    if groups := _alike(distinct):
+    if groups := list(_alike(distinct)):
         kind = F.coalesce("fault", csv_fields.value_kind(F.col("value"), csv_format)).alias("kind")
-        counts = reduce(DataFrame.union, map(values, groups)).groupBy("export_uri", "place", kind).count()
-        for path, place, kind_name, count in counts.select(_export_path(distinct), "place", "kind", "count").collect():
+        cells = reduce(DataFrame.union, starmap(values, enumerate(groups)))
+        counts = cells.groupBy("group_no", "export_uri", "place", kind).count()
+        located = counts.select("group_no", _export_path(distinct), "place", "kind", "count")
+        for group_no, own_path, place, kind_name, count in located.collect():
+            path = own_path or groups[group_no][0].path
             if kind_name == _SURPLUS:
                 profiles[path].surplus_records = count
             elif kind_name == _UNFINISHED:
