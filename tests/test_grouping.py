@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_rows, bytes_shuffled, groups_per_task
 from twinarm.operators import audits, grouping, reports, sensitivity
 from twinarm.operators.populations import weighted_outcomes
+from twinarm.scratch import staged
 
 USERS = 100_000
 REPEATS = 30_000
@@ -42,6 +43,13 @@ def countries(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def stored(clean, countries, tmp_path_factory):
+    """Both tables as files. Spark can group a range of one split without a shuffle, which would hide its size."""
+    folder = tmp_path_factory.mktemp("stored")
+    return staged(clean, str(folder / "clean")), staged(countries, str(folder / "countries"))
+
+
 def test_busy_users_and_the_null_id_are_kept_out_of_the_other_users_tasks(clean):
     placed = grouping.user_by_user(
         lambda rows: rows.selectExpr("spark_partition_id() AS task"),
@@ -82,6 +90,12 @@ def test_session_stats_by_country_shuffle_narrow_rows_once(clean, countries):
     assert_rows(stats, [(country, *row) for row in SESSION_STATS for country in ("UK", "US")], ordered=True)
 
 
+def test_session_stats_by_country_of_stored_tables_shuffle_narrow_rows_once(stored):
+    stats = reports.session_stats(reports.joined_moments(*stored, ["country"]), ["country"])
+    assert 0 < bytes_shuffled(stats) <= USERS * BYTES_PER_USER
+    assert_rows(stats, [(country, *row) for row in SESSION_STATS for country in ("UK", "US")], ordered=True)
+
+
 def test_users_are_clustered_in_small_tasks(clean):
     tested = sensitivity.clustered_conversion_test(clean)
     assert groups_per_task(tested) <= ROWS_PER_TASK
