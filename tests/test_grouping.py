@@ -116,6 +116,12 @@ def test_session_stats_shuffle_narrow_rows_once(clean, countries):
     assert_rows(stats, SESSION_STATS, ordered=True)
 
 
+def test_session_stats_of_stored_tables_shuffle_narrow_rows_once(stored):
+    stats = reports.session_stats(reports.joined_moments(*stored))
+    assert 0 < bytes_shuffled(stats) <= USERS * BYTES_PER_USER
+    assert_rows(stats, SESSION_STATS, ordered=True)
+
+
 def test_outcomes_are_weighted_in_small_tasks_and_unmatched_ones_can_stay(clean, countries):
     weights = weighted_outcomes(clean, countries, ["country"], "left").groupBy("country").sum("weight")
     assert groups_per_task(weights) <= ROWS_PER_TASK
